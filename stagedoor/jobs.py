@@ -90,3 +90,216 @@ def tickets_for_show(spark: SparkSession, folder: str, show_name: str | None = N
         show_name, show_date = _show_key(spark, folder, like_show_id)
     listed = reports.tickets_for_show(read_venue(spark, folder), show_name, show_date)
     return snapshot(listed, snapshot_name)
+
+
+# ---------------------------------------------------------------- loading and integrity
+
+def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
+    from stagedoor.session import scratch_location
+
+    return out or scratch_location(spark, purpose)
+
+
+def load_venue_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load, validate and quarantine the six stored tables; see :mod:`stagedoor.sources.load`."""
+    from stagedoor.sources.load import load_venue_tables as load
+
+    return load(spark, folder, _out(spark, out, "venue-load"))
+
+
+def validate_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.operators.integrity import validate_columns as run
+
+    return run(read_venue(spark, folder))
+
+
+def duplicate_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.operators.integrity import duplicate_primary_keys as run
+
+    return run(read_venue(spark, folder))
+
+
+def orphan_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.operators.integrity import orphan_foreign_keys as run
+
+    return run(read_venue(spark, folder))
+
+
+def _write_venue(v, out: str) -> None:
+    import os
+
+    from stagedoor.sources.store import write_table
+
+    for name, df in v.tables().items():
+        write_table(df, os.path.join(out, name))
+
+
+def cascade_delete(spark: SparkSession, folder: str, table_name: str = "halls", keys=(13,),
+                   out: str | None = None) -> DataFrame:
+    """Delete ``keys`` from ``table_name`` and every row referring to them.
+
+    The remaining six tables are written to ``out`` (a new location, never the
+    input); the deleted rows are written to ``out/deleted`` and returned as
+    (table_name, id).
+    """
+    import os
+
+    from stagedoor.operators.integrity import cascade_delete as run
+    from stagedoor.sources.store import write_table
+
+    out = _out(spark, out, "cascade-delete")
+    deleted, remaining = run(read_venue(spark, folder), table_name, keys)
+    write_table(deleted, os.path.join(out, "deleted"))
+    _write_venue(remaining, out)
+    return spark.read.parquet(os.path.join(out, "deleted"))
+
+
+def cascade_update(spark: SparkSession, folder: str, table_name: str = "halls", mapping=None,
+                   out: str | None = None, on_collision: str = "report") -> DataFrame:
+    """Change primary keys of ``table_name`` and every reference to them.
+
+    ``mapping`` maps old to new keys (default: hall 13 becomes hall 1013).  The
+    updated tables are written to ``out``.  A colliding change is refused as a
+    whole: with ``on_collision="raise"`` it raises
+    :class:`~stagedoor.operators.integrity.KeyCollision`; otherwise the refusal
+    naming the colliding keys is written to ``out/refusal`` and no rows are
+    returned.
+    """
+    import os
+
+    from stagedoor.operators.integrity import KeyCollision, cascade_update as run
+    from stagedoor.sources.store import write_table
+
+    out = _out(spark, out, "cascade-update")
+    mapping = dict(mapping or {13: 1013})
+    schema = "table_name string, id bigint, column_name string, old_value bigint, new_value bigint"
+    try:
+        changes, updated = run(read_venue(spark, folder), table_name, mapping)
+    except KeyCollision as refusal:
+        if on_collision == "raise":
+            raise
+        spark.createDataFrame([(refusal.table, k, str(refusal)) for k in refusal.keys],
+                              "table_name string, colliding_key bigint, message string") \
+            .write.mode("overwrite").json(os.path.join(out, "refusal"))
+        return spark.createDataFrame([], schema)
+    write_table(changes, os.path.join(out, "changes"))
+    _write_venue(updated, out)
+    return spark.read.parquet(os.path.join(out, "changes"))
+
+
+# ---------------------------------------------------------------- ids, sign-ups and bookings
+
+def assign_ids(spark: SparkSession, folder: str, last_id: int | None = None) -> DataFrame:
+    """Number all sign-up requests in request_seq order above the last client id."""
+    from stagedoor.operators.ids import assign_ids as number, max_id
+
+    if last_id is None:
+        last_id = max_id(read_table(spark, folder, "patrons"), "client_id")
+    requests = read_table(spark, folder, "registrations").select("request_seq")
+    return number(requests, ["request_seq"], last_id, "new_id")
+
+
+def register_clients(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Register all sign-up requests; accepted ones become clients with new ids.
+
+    Appends accepted clients to ``out/patrons``, keeps rejected requests in
+    ``out/rejected_registrations`` and records the last client id.
+    """
+    import os
+
+    from stagedoor.operators.booking import register_clients as judge
+    from stagedoor.operators.ids import max_id
+    from stagedoor.sources.store import record_last_id, write_table
+
+    out = _out(spark, out, "registrations")
+    last = max_id(read_table(spark, folder, "patrons"), "client_id")
+    outcomes = judge(read_table(spark, folder, "registrations"), last)
+    accepted = outcomes.where(F.col("status") == "accepted")
+    write_table(accepted.select("client_id", "name", "surname", F.col("age").cast("smallint").alias("age"), "email"),
+                os.path.join(out, "patrons"), mode="append")
+    write_table(outcomes.where(F.col("status") == "rejected").drop("client_id"),
+                os.path.join(out, "rejected_registrations"), mode="append")
+    new_last = accepted.agg(F.max("client_id")).first()[0]
+    record_last_id(spark, out, "patrons", new_last if new_last is not None else last)
+    return outcomes.select("request_seq", "status", "reason", "client_id")
+
+
+def _write_booking(spark: SparkSession, out: str, outcomes: DataFrame, last_ticket: int, as_of,
+                   rejected_name: str) -> None:
+    import os
+
+    from stagedoor.operators.booking import audit_log
+    from stagedoor.sources.store import last_issued_id, record_last_id, write_table
+
+    accepted = outcomes.where(F.col("status") == "accepted")
+    write_table(accepted.select("ticket_id", "seat_id", "show_id", "client_id"),
+                os.path.join(out, "tickets"), mode="append")
+    last_log = last_issued_id(spark, out, "logs") or 0
+    logs = audit_log(outcomes, as_of, include_rejected=False, last_log_id=last_log)
+    write_table(logs, os.path.join(out, "logs"), mode="append")
+    write_table(outcomes.where(F.col("status") == "rejected"), os.path.join(out, rejected_name), mode="append")
+    new_last = accepted.agg(F.max("ticket_id")).first()[0]
+    record_last_id(spark, out, "tickets", new_last if new_last is not None else last_ticket)
+    record_last_id(spark, out, "logs", last_log + 2 * accepted.count())
+
+
+def book_tickets_by_id(spark: SparkSession, folder: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Run the double-booking guard over all id-based requests as one batch.
+
+    Appends accepted tickets and two audit rows per ticket under ``out``, keeps
+    refused requests with their reason and records the last ticket id.
+    """
+    from stagedoor.operators.booking import book_by_id
+    from stagedoor.operators.ids import max_id
+
+    out = _out(spark, out, "bookings-by-id")
+    v = read_venue(spark, folder)
+    last = max_id(v.tickets, "ticket_id")
+    outcomes = book_by_id(read_table(spark, folder, "ticket_requests"), v, last)
+    _write_booking(spark, out, outcomes, last, as_of, "rejected_ticket_requests")
+    return outcomes.select("request_seq", "status", "reason", "ticket_id")
+
+
+def resolve_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.operators.booking import resolve_natural_keys as resolve
+
+    return resolve(read_table(spark, folder, "booking_requests"), read_venue(spark, folder))
+
+
+def book_tickets_by_name(spark: SparkSession, folder: str, out: str | None = None, as_of=None,
+                         on_error: str = "keep") -> DataFrame:
+    """Book by-name requests: look up buyer, performance and seat, then guard.
+
+    With ``on_error="raise"`` the batch fails before any write when a request
+    is refused; otherwise refused requests are kept with their reason.
+    """
+    from stagedoor.operators.booking import book_by_name
+    from stagedoor.operators.ids import max_id
+
+    out = _out(spark, out, "bookings-by-name")
+    v = read_venue(spark, folder)
+    last = max_id(v.tickets, "ticket_id")
+    outcomes = book_by_name(read_table(spark, folder, "booking_requests"), v, last)
+    if on_error == "raise":
+        refused = outcomes.where(F.col("status") == "rejected").select("request_seq", "reason").limit(20).collect()
+        if refused:
+            raise ValueError(f"booking batch refused; first refusals: {[tuple(r) for r in refused]}")
+    _write_booking(spark, out, outcomes, last, as_of, "rejected_booking_requests")
+    return outcomes
+
+
+def audit_log_for_outcomes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, include_rejected: bool = False,
+                           last_log_id: int = 0, out: str | None = None) -> DataFrame:
+    """Audit trail of the id-based booking batch, appended to ``out/logs``."""
+    import os
+
+    from stagedoor.operators.booking import audit_log, book_by_id
+    from stagedoor.operators.ids import max_id
+    from stagedoor.sources.store import write_table
+
+    out = _out(spark, out, "audit-log")
+    v = read_venue(spark, folder)
+    outcomes = book_by_id(read_table(spark, folder, "ticket_requests"), v, max_id(v.tickets, "ticket_id"))
+    logs = audit_log(outcomes, as_of, include_rejected, last_log_id)
+    write_table(logs, os.path.join(out, "logs"), mode="append")
+    return spark.read.parquet(os.path.join(out, "logs"))
