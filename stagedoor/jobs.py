@@ -303,3 +303,22 @@ def audit_log_for_outcomes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     logs = audit_log(outcomes, as_of, include_rejected, last_log_id)
     write_table(logs, os.path.join(out, "logs"), mode="append")
     return spark.read.parquet(os.path.join(out, "logs"))
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_bookings(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Book the id-based request feed as a stream until the available files are read.
+
+    ``source`` defaults to the ``ticket_requests`` table in ``folder``; the
+    guard reads the stored tables of ``folder``.  Returns the outcomes.
+    """
+    from stagedoor.sources.tables import stream_path
+    from stagedoor.streaming.bookings import booking_outcomes, request_stream, start_booking_stream
+
+    out = _out(spark, out, "booking-stream")
+    stream = request_stream(spark, source or stream_path(folder, "ticket_requests"), max_files_per_trigger)
+    query = start_booking_stream(stream, read_venue(spark, folder), out)
+    query.awaitTermination()
+    return booking_outcomes(spark, out)

@@ -14,6 +14,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Path for streaming table ``name`` from ``folder``.
+
+    A file stream source takes folders or glob patterns, not a single file;
+    the one-character class makes the path a pattern matching exactly the
+    table's file or folder.
+    """
+    return os.path.join(folder, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
