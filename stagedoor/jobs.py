@@ -322,3 +322,232 @@ def stream_bookings(spark: SparkSession, folder: str, out: str | None = None, so
     query = start_booking_stream(stream, read_venue(spark, folder), out)
     query.awaitTermination()
     return booking_outcomes(spark, out)
+
+
+# ---------------------------------------------------------------- data quality
+
+def double_booked_seats(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import double_booked_seats as run
+
+    return run(read_venue(spark, folder))
+
+
+def wrong_hall_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import wrong_hall_tickets as run
+
+    return run(read_venue(spark, folder))
+
+
+def namesake_clients(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import namesake_clients as run
+
+    return run(read_venue(spark, folder))
+
+
+def shared_email_clients(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import shared_email_clients as run
+
+    return run(read_venue(spark, folder))
+
+
+def ambiguous_show_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import ambiguous_show_keys as run
+
+    return run(read_venue(spark, folder))
+
+
+def title_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import title_spelling_variants as run
+
+    return run(read_venue(spark, folder))
+
+
+def seat_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import seat_count_mismatches as run
+
+    return run(read_venue(spark, folder))
+
+
+def unsold_performances(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import unsold_performances as run
+
+    return run(read_venue(spark, folder))
+
+
+def hall_schedule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import hall_schedule_conflicts as run
+
+    return run(read_venue(spark, folder))
+
+
+def duplicate_registration_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.quality import duplicate_registration_candidates as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "registrations"))
+
+
+# ---------------------------------------------------------------- occupancy
+
+def show_occupancy_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import show_occupancy_rate as run
+
+    return run(read_venue(spark, folder))
+
+
+def hall_utilization_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import hall_utilization_by_month as run
+
+    return run(read_venue(spark, folder))
+
+
+def weekday_slot_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import weekday_slot_occupancy as run
+
+    return run(read_venue(spark, folder))
+
+
+def price_tier_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import price_tier_occupancy as run
+
+    return run(read_venue(spark, folder))
+
+
+def sold_out_performances(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import sold_out_performances as run
+
+    return run(read_venue(spark, folder))
+
+
+def free_seats_per_show(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from stagedoor.plans.occupancy import free_seats_per_show as run
+
+    return run(read_venue(spark, folder), as_of)
+
+
+def free_seat_blocks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, min_size: int = 2) -> DataFrame:
+    from stagedoor.plans.occupancy import free_seat_blocks as run
+
+    return run(read_venue(spark, folder), as_of, min_size)
+
+
+def show_demand_vs_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import show_demand_vs_capacity as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "ticket_requests"))
+
+
+def hall_layout_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import hall_layout_summary as run
+
+    return run(read_venue(spark, folder))
+
+
+# ---------------------------------------------------------------- revenue
+
+def revenue_by_show_date(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.revenue import revenue_by_show_date as run
+
+    return run(read_venue(spark, folder))
+
+
+def revenue_by_hall(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.revenue import revenue_by_hall as run
+
+    return run(read_venue(spark, folder))
+
+
+def cumulative_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.revenue import cumulative_revenue as run
+
+    return run(read_venue(spark, folder))
+
+
+def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.revenue import revenue_rollup as run
+
+    return run(read_venue(spark, folder))
+
+
+def monthly_title_rank(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    from stagedoor.plans.revenue import monthly_title_rank as run
+
+    return run(read_venue(spark, folder), k)
+
+
+def top_clients_by_spend(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    from stagedoor.plans.revenue import top_clients_by_spend as run
+
+    return run(read_venue(spark, folder), k)
+
+
+def ticket_fact_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the flat ticket facts partitioned by year and month; return them."""
+    from stagedoor.plans.revenue import read_ticket_facts, ticket_facts, write_ticket_facts
+
+    out = _out(spark, out, "ticket-facts")
+    write_ticket_facts(ticket_facts(read_venue(spark, folder)), out)
+    return read_ticket_facts(spark, out)
+
+
+# ---------------------------------------------------------------- request feed
+
+def booking_rejection_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.demand import booking_rejection_summary as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "ticket_requests"))
+
+
+def client_request_success(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.demand import client_request_success as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "ticket_requests"))
+
+
+def booking_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.demand import booking_lead_time as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "ticket_requests"))
+
+
+def out_of_order_requests(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.demand import out_of_order_requests as run
+
+    return run(read_table(spark, folder, "ticket_requests"))
+
+
+def seat_contention(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.demand import seat_contention as run
+
+    return run(read_table(spark, folder, "ticket_requests"))
+
+
+def request_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.demand import request_cohort_retention as run
+
+    return run(read_table(spark, folder, "ticket_requests"))
+
+
+# ---------------------------------------------------------------- buyers and titles
+
+def client_ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.clients import client_ticket_history as run
+
+    return run(read_venue(spark, folder))
+
+
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.clients import repeat_buyers as run
+
+    return run(read_venue(spark, folder))
+
+
+def buyer_age_profile_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.clients import buyer_age_profile_by_title as run
+
+    return run(read_venue(spark, folder))
+
+
+def performance_length_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.clients import performance_length_by_title as run
+
+    return run(read_venue(spark, folder))

@@ -19,30 +19,39 @@ from stagedoor.session import ensure_checkpoint_dir
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def assign_ids(rows: DataFrame, order_by: list[str], last_id, id_col: str = "new_id",
-               num_partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` = last_id + 1, + 2, ... following ``order_by``.
+def range_blocks(rows: DataFrame, order_by: list[str], num_partitions: int | None = None) -> DataFrame:
+    """``rows`` cut into ordered blocks, checkpointed, with ``_part`` and ``_index``.
 
-    ``order_by`` must order the rows totally (ties would be numbered in an
-    arbitrary order).  ``last_id`` may be an int or ``None`` (taken as 0).  The
-    numbering does not depend on how ``rows`` is partitioned or split into
-    files.
+    Block ``_part`` holds a contiguous range of ``order_by``; ``_index`` is a
+    row's position inside its block (0-based).  Blocks are numbered in order.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    columns = rows.columns
     numbered = (
         rows.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    located = numbered.select(
-        *columns,
+    return numbered.select(
+        *rows.columns,
         F.shiftright("_pos", _INDEX_BITS).alias("_part"),
         F.col("_pos").bitwiseAND((1 << _INDEX_BITS) - 1).alias("_index"),
     )
+
+
+def assign_ids(rows: DataFrame, order_by: list[str], last_id, id_col: str = "new_id",
+               num_partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = last_id + 1, + 2, ... following ``order_by``.
+
+    ``order_by`` must order the rows totally (ties would be numbered in an
+    arbitrary order).  ``last_id`` may be an int or ``None`` (taken as 0).  The
+    numbering does not depend on how ``rows`` is partitioned or split into
+    files.
+    """
+    columns = rows.columns
+    located = range_blocks(rows, order_by, num_partitions)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         located.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
