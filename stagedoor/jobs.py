@@ -551,3 +551,18 @@ def performance_length_by_title(spark: SparkSession, folder: str) -> DataFrame:
     from stagedoor.plans.clients import performance_length_by_title as run
 
     return run(read_venue(spark, folder))
+
+
+def report_suite_run(spark: SparkSession, folder: str, out: str | None = None, as_of=DEFAULT_AS_OF,
+                     show_name: str | None = None, show_date=None,
+                     like_show_id: int = DEFAULT_LIST_SHOW_ID) -> DataFrame:
+    """Run the ten reports and the per-show ticket list at one ``as_of``.
+
+    Each result is written as its own table under ``out``; returns
+    (report_name, rows).
+    """
+    from stagedoor.plans.suite import run_suite
+
+    if show_name is None or show_date is None:
+        show_name, show_date = _show_key(spark, folder, like_show_id)
+    return run_suite(spark, read_venue(spark, folder), _out(spark, out, "report-suite"), as_of, show_name, show_date)
