@@ -566,3 +566,60 @@ def report_suite_run(spark: SparkSession, folder: str, out: str | None = None, a
     if show_name is None or show_date is None:
         show_name, show_date = _show_key(spark, folder, like_show_id)
     return run_suite(spark, read_venue(spark, folder), _out(spark, out, "report-suite"), as_of, show_name, show_date)
+
+
+def _feed_job(spark: SparkSession, folder: str, out: str | None, source: str | None,
+              max_files_per_trigger: int | None, handler_cls, purpose: str) -> str:
+    from stagedoor.sources.tables import stream_path
+    from stagedoor.streaming.bookings import request_stream
+    from stagedoor.streaming.feed import run_feed_stream
+
+    out = _out(spark, out, purpose)
+    stream = request_stream(spark, source or stream_path(folder, "ticket_requests"), max_files_per_trigger)
+    run_feed_stream(spark, stream, handler_cls(out), out)
+    return out
+
+
+def stream_dedup_requests(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the request feed into a clean copy holding each request once."""
+    import os
+
+    from stagedoor.streaming.feed import FEED_COLUMNS, DedupFeed, read_result
+
+    out = _feed_job(spark, folder, out, source, max_files_per_trigger, DedupFeed, "feed-dedup")
+    return read_result(spark, os.path.join(out, "requests"), FEED_COLUMNS)
+
+
+def stream_requests_hourly(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream hourly request and client counts, updating hours when late rows arrive."""
+    import os
+
+    from stagedoor.streaming.feed import HourlyCounts, read_result
+
+    out = _feed_job(spark, folder, out, source, max_files_per_trigger, HourlyCounts, "feed-hourly")
+    return read_result(spark, os.path.join(out, "hourly"), ["window_start", "window_end", "requests", "clients"])
+
+
+def stream_show_demand_sliding(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream per-performance demand over sliding one-hour windows."""
+    import os
+
+    from stagedoor.streaming.feed import SlidingDemand, read_result
+
+    out = _feed_job(spark, folder, out, source, max_files_per_trigger, SlidingDemand, "feed-sliding")
+    return read_result(spark, os.path.join(out, "sliding"), ["show_id", "window_start", "requests"])
+
+
+def stream_client_sessions(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream booking sessions per client (30 minutes of silence closes a session)."""
+    import os
+
+    from stagedoor.streaming.feed import ClientSessions, read_result
+
+    out = _feed_job(spark, folder, out, source, max_files_per_trigger, ClientSessions, "feed-sessions")
+    return read_result(spark, os.path.join(out, "sessions"),
+                       ["client_id", "session_start", "session_end", "requests", "shows"])
