@@ -623,3 +623,35 @@ def stream_client_sessions(spark: SparkSession, folder: str, out: str | None = N
     out = _feed_job(spark, folder, out, source, max_files_per_trigger, ClientSessions, "feed-sessions")
     return read_result(spark, os.path.join(out, "sessions"),
                        ["client_id", "session_start", "session_end", "requests", "shows"])
+
+
+# ---------------------------------------------------------------- sketches and clusters
+
+def approx_distinct_buyers_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.sketches import approx_distinct_buyers_per_title as run
+
+    return run(read_venue(spark, folder))
+
+
+def approx_daily_distinct_requesters(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.sketches import approx_daily_distinct_requesters as run
+
+    return run(read_table(spark, folder, "ticket_requests"))
+
+
+def approx_price_quantiles_by_hall(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.sketches import approx_price_quantiles_by_hall as run
+
+    return run(read_venue(spark, folder))
+
+
+def heavy_hitter_shows(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+    from stagedoor.plans.sketches import heavy_hitter_shows as run
+
+    return run(read_table(spark, folder, "ticket_requests"), share)
+
+
+def client_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.identity import client_identity_clusters as run
+
+    return run(read_venue(spark, folder))
