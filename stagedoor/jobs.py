@@ -655,3 +655,26 @@ def client_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     from stagedoor.plans.identity import client_identity_clusters as run
 
     return run(read_venue(spark, folder))
+
+
+# ---------------------------------------------------------------- predictions
+
+def sellout_prediction(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Chance that each upcoming performance sells out."""
+    from stagedoor.plans.forecasting import sellout_prediction as run
+
+    return run(read_venue(spark, folder), as_of)
+
+
+def client_segments(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    """Behavioural segments of buyers."""
+    from stagedoor.plans.forecasting import client_segments as run
+
+    return run(read_venue(spark, folder), k)
+
+
+def title_demand_forecast(spark: SparkSession, folder: str, cutoff=DEFAULT_AS_OF) -> DataFrame:
+    """Tickets expected per title and month after ``cutoff``."""
+    from stagedoor.plans.forecasting import title_demand_forecast as run
+
+    return run(read_venue(spark, folder), cutoff)
