@@ -5,6 +5,9 @@ Every stream first removes redeliveries: micro-batch ``N`` keeps the rows whose
 tagged ``batch_id=N``.  Results are then recomputed only for the parts of the
 result a batch can change (the days, or client buckets, its rows fall in), from
 the de-duplicated rows, and those result partitions are replaced as a whole.
+Time-keyed results are partitioned by calendar month: a micro-batch of a live
+feed touches the current month (and, for late rows, the one before), so only
+those months are recomputed, and each partition is written by one task.
 Late rows therefore count wherever they belong however late they arrive, and a
 replayed micro-batch rewrites the same partitions with the same rows.
 """
@@ -38,7 +41,10 @@ def keep_new_requests(batch: DataFrame, batch_id: int, target: str, partition_by
     if earlier is not None:
         seen = earlier.where((F.col("batch_id") < batch_id) & (F.col("request_seq") >= lowest)).select("request_seq")
         rows = rows.join(seen, "request_seq", "left_anti")
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), target, [*partition_by, "batch_id"])
+    tagged = rows.withColumn("batch_id", F.lit(batch_id))
+    if partition_by:
+        tagged = tagged.repartition(*partition_by)
+    replace_partitions(tagged, target, [*partition_by, "batch_id"])
     stored = spark.read.parquet(target).where(F.col("batch_id") == batch_id)
     return stored
 
@@ -64,24 +70,34 @@ class DedupFeed:
         keep_new_requests(batch.select(*FEED_COLUMNS), batch_id, self.target, [])
 
 
+def _month(col: str) -> F.Column:
+    return F.trunc(F.to_date(col), "month")
+
+
+def _shift_month(day, months: int):
+    index = day.year * 12 + day.month - 1 + months
+    return day.replace(year=index // 12, month=index % 12 + 1, day=1)
+
+
 class HourlyCounts:
-    """Requests and distinct clients per hour of request time, upserted by day."""
+    """Requests and distinct clients per hour of request time, upserted by month."""
 
     def __init__(self, out: str):
         self.feed = os.path.join(out, "requests")
         self.result = os.path.join(out, "hourly")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEED_COLUMNS).withColumn("day", F.to_date("requested_at"))
-        stored = keep_new_requests(rows, batch_id, self.feed, ["day"])
+        rows = batch.select(*FEED_COLUMNS).withColumn("month", _month("requested_at"))
+        stored = keep_new_requests(rows, batch_id, self.feed, ["month"])
         if stored is None:
             return
-        days = _touched(stored, "day")
-        if not days:
+        months = _touched(stored, "month")
+        if not months:
             return
         spark = batch.sparkSession
-        affected = spark.read.parquet(self.feed).where(F.col("day").isin(days))
-        replace_partitions(hourly_counts(affected).withColumn("day", F.to_date("window_start")), self.result, ["day"])
+        affected = spark.read.parquet(self.feed).where(F.col("month").isin(months))
+        counted = hourly_counts(affected).withColumn("month", _month("window_start"))
+        replace_partitions(counted.repartition("month"), self.result, ["month"])
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -111,30 +127,29 @@ def sliding_demand(rows: DataFrame) -> DataFrame:
 
 
 class SlidingDemand:
-    """Requests per performance over sliding windows, upserted by window day."""
+    """Requests per performance over sliding windows, upserted by month of window start."""
 
     def __init__(self, out: str):
         self.feed = os.path.join(out, "requests")
         self.result = os.path.join(out, "sliding")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEED_COLUMNS).withColumn("day", F.to_date("requested_at"))
-        stored = keep_new_requests(rows, batch_id, self.feed, ["day"])
+        rows = batch.select(*FEED_COLUMNS).withColumn("month", _month("requested_at"))
+        stored = keep_new_requests(rows, batch_id, self.feed, ["month"])
         if stored is None:
             return
-        days = _touched(stored, "day")
-        if not days:
+        months = _touched(stored, "month")
+        if not months:
             return
-        # A window starting late on day d - 1 reaches into day d, and one starting
-        # late on day d reaches into d + 1.
-        import datetime as dt
-
-        window_days = sorted({d + dt.timedelta(days=k) for d in days for k in (-1, 0)})
-        needed = sorted({d + dt.timedelta(days=k) for d in window_days for k in (0, 1)})
+        # A window starting late in month m - 1 reaches into month m, and one
+        # starting late in month m reaches into m + 1.
+        window_months = sorted({_shift_month(m, k) for m in months for k in (-1, 0)})
+        needed = sorted({_shift_month(m, k) for m in window_months for k in (0, 1)})
         spark = batch.sparkSession
-        affected = spark.read.parquet(self.feed).where(F.col("day").isin(needed))
-        counted = sliding_demand(affected).withColumn("day", F.to_date("window_start"))
-        replace_partitions(counted.where(F.col("day").isin(window_days)), self.result, ["day"])
+        affected = spark.read.parquet(self.feed).where(F.col("month").isin(needed))
+        counted = sliding_demand(affected).withColumn("month", _month("window_start"))
+        replace_partitions(counted.where(F.col("month").isin(window_months)).repartition("month"),
+                           self.result, ["month"])
 
 
 class ClientSessions:
@@ -158,7 +173,7 @@ class ClientSessions:
         affected = spark.read.parquet(self.feed).where(F.col("bucket").isin(buckets))
         sessions = sessionize(affected, self.gap).withColumn(
             "bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)))
-        replace_partitions(sessions, self.result, ["bucket"])
+        replace_partitions(sessions.repartition("bucket"), self.result, ["bucket"])
 
 
 def run_feed_stream(spark: SparkSession, source: DataFrame, handler, out: str, available_now: bool = True) -> None:
