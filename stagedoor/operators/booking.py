@@ -21,6 +21,7 @@ from stagedoor.functions.text import folded
 from stagedoor.functions.time import parse_as_of
 from stagedoor.model import Venue
 from stagedoor.operators.ids import assign_ids
+from stagedoor.session import ensure_checkpoint_dir
 
 # Audit-log messages, as the booking system writes them.
 LOG_ATTEMPT = "Attempt to add new ticket."
@@ -63,8 +64,12 @@ def guard_seats(candidates: DataFrame, sold: DataFrame) -> DataFrame:
 
     The sold pairs are first narrowed to the pairs requested, so that a small
     batch against a large ticket table scans the tickets once against a small
-    build side instead of shuffling them.
+    build side instead of shuffling them.  The candidates feed three branches
+    of the plan, so they are materialized once in the shared checkpoint folder
+    rather than recomputed (scan, de-duplication and lookups) for each branch.
     """
+    ensure_checkpoint_dir(candidates.sparkSession)
+    candidates = candidates.checkpoint(eager=True)
     valid = candidates.where(F.col("reason").isNull()).select("request_seq", *PAIR)
     requested = valid.select(*PAIR).distinct()
     taken = sold.select(*PAIR).join(requested, PAIR, "left_semi").distinct()

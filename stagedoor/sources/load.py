@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stagedoor.model import PRIMARY_KEY, REFERENCES, SCHEMAS, STORED_TABLES
 from stagedoor.operators.integrity import first_failure
-from stagedoor.sources.store import record_last_id, write_table
+from stagedoor.sources.store import record_last_ids, write_table
 from stagedoor.sources.tables import read_table
 
 
@@ -53,17 +53,21 @@ def load_venue_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """
     loaded: dict[str, DataFrame] = {}
     summary = []
+    last_ids = []
     for name in STORED_TABLES:
         raw = read_table(spark, folder, name)
+        key = PRIMARY_KEY[name]
         judged = judge_rows(name, raw, loaded).persist(StorageLevel.MEMORY_AND_DISK)
         columns = [f.name for f in SCHEMAS[name].fields]
         target = os.path.join(out, name)
         write_table(judged.where(F.col("reason").isNull()).select(*columns), target)
         write_table(judged.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine", name))
+        ok = F.col("reason").isNull()
+        stats = judged.agg(F.count_if(ok).alias("loaded"), F.count_if(~ok).alias("rejected"),
+                           F.max(F.when(ok, F.col(key))).alias("last")).first()
         judged.unpersist()
         loaded[name] = spark.read.parquet(target)
-        stats = loaded[name].agg(F.count(F.lit(1)).alias("n"), F.max(PRIMARY_KEY[name]).alias("last")).first()
-        rejected = spark.read.parquet(os.path.join(out, "quarantine", name)).count()
-        record_last_id(spark, out, name, stats.last)
-        summary.append((name, raw.count(), stats.n, rejected))
+        last_ids.append((name, stats.last))
+        summary.append((name, raw.count(), stats.loaded, stats.rejected))
+    record_last_ids(spark, out, last_ids)
     return spark.createDataFrame(summary, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")

@@ -48,8 +48,13 @@ def read_or_none(spark: SparkSession, location: str) -> DataFrame | None:
 
 def record_last_id(spark: SparkSession, store: str, table: str, last_id: int | None) -> None:
     """Store the last id issued for ``table`` (ids are never reused after deletes)."""
-    row = spark.createDataFrame([(table, last_id)], "table_name string, last_id bigint")
-    replace_partitions(row, os.path.join(store, "last_ids"), ["table_name"])
+    record_last_ids(spark, store, [(table, last_id)])
+
+
+def record_last_ids(spark: SparkSession, store: str, ids: list[tuple[str, int | None]]) -> None:
+    """Store the last ids issued for several tables in one write."""
+    rows = spark.createDataFrame(ids, "table_name string, last_id bigint").coalesce(1)
+    replace_partitions(rows, os.path.join(store, "last_ids"), ["table_name"])
 
 
 def last_issued_id(spark: SparkSession, store: str, table: str) -> int | None:
