@@ -100,11 +100,12 @@ def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
     return out or scratch_location(spark, purpose)
 
 
-def load_venue_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def load_venue_tables(spark: SparkSession, folder: str, out: str | None = None,
+                      database: str | None = None) -> DataFrame:
     """Load, validate and quarantine the six stored tables; see :mod:`stagedoor.sources.load`."""
     from stagedoor.sources.load import load_venue_tables as load
 
-    return load(spark, folder, _out(spark, out, "venue-load"))
+    return load(spark, folder, _out(spark, out, "venue-load"), database)
 
 
 def validate_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,25 @@ def judge_rows(name: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Data
     return judged.select(*[f.name for f in SCHEMAS[name].fields], F.coalesce(*checks).alias("reason"))
 
 
-def load_venue_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def register_tables(spark: SparkSession, out: str, database: str) -> None:
+    """Expose the loaded tables as catalog tables ``database.<table>`` over ``out``.
+
+    Earlier registrations are replaced; the tables stay external, so dropping
+    one removes only its catalog entry.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in STORED_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        spark.catalog.createTable(f"{database}.{name}", path=os.path.join(out, name), source="parquet")
+
+
+def load_venue_tables(spark: SparkSession, folder: str, out: str, database: str | None = None) -> DataFrame:
     """Load the six stored tables from ``folder`` into ``out``, parents first.
 
     Writes ``out/<table>`` (typed accepted rows, replacing earlier loads),
     ``out/quarantine/<table>`` (rejected rows with ``reason``) and
-    ``out/last_ids``.  Returns one row per table: table_name, rows_read,
+    ``out/last_ids``; with ``database`` the tables are also registered in the
+    catalog.  Returns one row per table: table_name, rows_read,
     rows_loaded, rows_rejected.
     """
     loaded: dict[str, DataFrame] = {}
@@ -70,4 +83,6 @@ def load_venue_tables(spark: SparkSession, folder: str, out: str) -> DataFrame:
         last_ids.append((name, stats.last))
         summary.append((name, raw.count(), stats.loaded, stats.rejected))
     record_last_ids(spark, out, last_ids)
+    if database:
+        register_tables(spark, out, database)
     return spark.createDataFrame(summary, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")

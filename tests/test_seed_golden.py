@@ -121,3 +121,24 @@ def test_cascade_update_refuses_collision(spark, seed, scratch_dir):
     changes = jobs.cascade_update(spark, seed, "halls", {2: 20}, out=os.path.join(scratch_dir, "z")).collect()
     assert sorted({r.table_name for r in changes}) == ["halls", "seats", "shows"]
     assert sum(r.table_name == "seats" for r in changes) == 12
+
+
+def test_snapshot_ignores_later_sales(spark, seed, scratch_dir):
+    import shutil
+
+    copy = os.path.join(scratch_dir, "venue")
+    shutil.copytree(seed, copy)
+    first = jobs.tickets_for_show(spark, copy, "Beta", "2021-07-25", snapshot_name="beta_list")
+    assert first.count() == 9
+    # Sell seat 26 for Beta after the snapshot was taken.
+    spark.createDataFrame([(31, 26, 2, 25)], SCHEMAS["tickets"]).write.mode("append").parquet(
+        os.path.join(copy, "tickets.parquet"))
+    assert spark.table("beta_list").count() == 9
+    assert jobs.tickets_for_show(spark, copy, "Beta", "2021-07-25", snapshot_name="beta_list").count() == 10
+    assert spark.table("beta_list").count() == 10
+
+
+def test_loaded_tables_are_registered(spark, seed, scratch_dir):
+    jobs.load_venue_tables(spark, seed, out=os.path.join(scratch_dir, "db"), database="venue_seed")
+    assert spark.table("venue_seed.tickets").count() == 30
+    assert spark.sql("SELECT count(*) FROM venue_seed.seats JOIN venue_seed.halls USING (hall_id)").first()[0] == 36
