@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", dest="as_of", help="reporting instant, e.g. '2025-06-01 00:00:00'")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
-    parser.add_argument("--save", help="write the result as Parquet to this location")
+    parser.add_argument("--save", help="write the result as Parquet to this new location")
     args = parser.parse_args(argv)
 
     spark = venue_session(args.master)
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     result = fn(spark, args.folder, **kwargs)
     if args.save:
-        result.write.mode("overwrite").parquet(args.save)
+        result.write.mode("errorifexists").parquet(args.save)
     else:
         result.show(args.show, truncate=False)
 

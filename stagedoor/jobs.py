@@ -181,7 +181,7 @@ def cascade_update(spark: SparkSession, folder: str, table_name: str = "halls",
             raise
         spark.createDataFrame([(refusal.table, k, str(refusal)) for k in refusal.keys],
                               "table_name string, colliding_key bigint, message string") \
-            .write.mode("overwrite").json(os.path.join(out, "refusal"))
+            .write.mode("errorifexists").json(os.path.join(out, "refusal"))
         return spark.createDataFrame([], schema)
     write_table(changes, os.path.join(out, "changes"))
     _write_venue(updated, out)

@@ -59,8 +59,8 @@ def run_suite(spark: SparkSession, v: Venue, out: str, as_of, show_name: str, sh
     for name, df in suite_reports(v, as_of, show_name, show_date).items():
         target = os.path.join(out, name)
         if name in ORDERED:
-            write_table(_with_position(df, ORDERED[name]).orderBy("position"), target)
+            write_table(_with_position(df, ORDERED[name]).orderBy("position"), target, mode="overwrite")
         else:
-            write_table(df, target)
+            write_table(df, target, mode="overwrite")
         counts.append((name, spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "report_name string, rows bigint")

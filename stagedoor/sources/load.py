@@ -73,8 +73,9 @@ def load_venue_tables(spark: SparkSession, folder: str, out: str, database: str
         judged = judge_rows(name, raw, loaded).persist(StorageLevel.MEMORY_AND_DISK)
         columns = [f.name for f in SCHEMAS[name].fields]
         target = os.path.join(out, name)
-        write_table(judged.where(F.col("reason").isNull()).select(*columns), target)
-        write_table(judged.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine", name))
+        write_table(judged.where(F.col("reason").isNull()).select(*columns), target, mode="overwrite")
+        write_table(judged.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine", name),
+                    mode="overwrite")
         ok = F.col("reason").isNull()
         stats = judged.agg(F.count_if(ok).alias("loaded"), F.count_if(~ok).alias("rejected"),
                            F.max(F.when(ok, F.col(key))).alias("last")).first()

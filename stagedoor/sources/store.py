@@ -23,7 +23,13 @@ def snapshot(df: DataFrame, name: str) -> DataFrame:
     return frozen
 
 
-def write_table(df: DataFrame, location: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_table(df: DataFrame, location: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet.
+
+    By default the location must not hold a table yet; jobs whose result is
+    meant to replace an earlier one pass ``mode="overwrite"`` explicitly.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
