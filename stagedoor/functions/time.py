@@ -51,3 +51,49 @@ def month_start(day: Column | str) -> Column:
     """First day of the month of ``day``."""
     day = F.col(day) if isinstance(day, str) else day
     return F.trunc(day, "month")
+
+
+_EPOCH_DATE = dt.date(1970, 1, 1)
+_DAY = 86_400_000_000
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a TIMESTAMP_NTZ, read off its fields.
+
+    Built from the date, hour, minute and second fields, so the session time
+    zone never enters: Spark's own timestamp arithmetic resolves wall times
+    that fall into a daylight-saving gap of the session zone.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DATE)).cast("long")
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return days * _DAY + minutes * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """TIMESTAMP_NTZ for microseconds since 1970-01-01 00:00:00 (inverse of :func:`wall_micros`)."""
+    days = F.floor(micros / _DAY)
+    rest = micros - days * _DAY
+    day = F.date_add(F.lit(_EPOCH_DATE), days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(rest / 3_600_000_000).cast("int"), F.floor((rest % 3_600_000_000) / 60_000_000).cast("int"),
+        (rest % 60_000_000).cast("decimal(16,6)") / 1_000_000)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock (no time zone involved)."""
+    return wall_micros(end) - wall_micros(start)
+
+
+def floor_time(ts: Column | str, seconds: int) -> Column:
+    """Start of the ``seconds``-long slot (aligned to 1970-01-01) holding ``ts``, as TIMESTAMP_NTZ."""
+    step = seconds * 1_000_000
+    return from_wall_micros(F.floor(wall_micros(ts) / step) * step)
+
+
+def shift_time(ts: Column | str, seconds: Column | int) -> Column:
+    """``ts`` moved by ``seconds`` on the wall clock."""
+    amount = F.lit(seconds) if isinstance(seconds, int) else seconds
+    return from_wall_micros(wall_micros(ts) + amount.cast("long") * 1_000_000)

@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _micros(col: str) -> F.Column:
-    return F.unix_micros(F.col(col).cast("timestamp"))
+from stagedoor.functions.time import wall_micros
 
 
 def sessionize(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -28,7 +26,7 @@ def sessionize(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     rows = (requests.where(F.col("client_id").isNotNull())
             .dropDuplicates(["request_seq"])
             .select("request_seq", "client_id", "show_id", "requested_at",
-                    F.to_date("requested_at").alias("_day"), _micros("requested_at").alias("_t")))
+                    F.to_date("requested_at").alias("_day"), wall_micros("requested_at").alias("_t")))
     by_day = Window.partitionBy("client_id", "_day").orderBy("_t", "request_seq")
     opens = F.coalesce((F.col("_t") - F.lag("_t").over(by_day)) >= gap, F.lit(True))
     local = rows.withColumn("_local", F.sum(opens.cast("int")).over(by_day))

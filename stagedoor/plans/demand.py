@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagedoor.functions.time import month_start
+from stagedoor.functions.time import micros_between, month_start
 from stagedoor.model import Venue
 from stagedoor.operators.booking import guard_seats, id_lookup_failures
 from stagedoor.operators.ids import range_blocks
@@ -47,7 +47,7 @@ def client_request_success(v: Venue, requests: DataFrame) -> DataFrame:
 
 def booking_lead_time(v: Venue, requests: DataFrame) -> DataFrame:
     """How many days before the performance's midnight requests are sent, per title."""
-    micros = F.unix_micros(F.col("show_date").cast("timestamp")) - F.unix_micros(F.col("requested_at").cast("timestamp"))
+    micros = micros_between("requested_at", F.col("show_date").cast("timestamp_ntz"))
     lead = (
         unique_requests(requests).select("show_id", "requested_at")
         .join(v.shows.select("show_id", "show_name", "show_date"), "show_id")
@@ -74,7 +74,7 @@ def out_of_order_requests(requests: DataFrame) -> DataFrame:
     carried = (blocks.groupBy("_part").agg(F.max("requested_at").alias("_block_max"))
                .select("_part", F.max("_block_max").over(previous).alias("_before")))
     latest = F.greatest("_local_max", "_before")
-    late_by = (F.unix_micros(latest.cast("timestamp")) - F.unix_micros(F.col("requested_at").cast("timestamp"))) / 1e6
+    late_by = micros_between(F.col("requested_at"), latest) / 1e6
     return (local.join(F.broadcast(carried), "_part")
             .where(latest > F.col("requested_at"))
             .select("request_seq", "requested_at", late_by.alias("lateness_seconds")))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stagedoor.functions.time import floor_time, shift_time
 from stagedoor.operators.sessions import sessionize
 from stagedoor.sources.store import read_or_none, replace_partitions
 
@@ -102,11 +103,10 @@ class HourlyCounts:
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
     """window_start, window_end, requests, clients per whole hour of requested_at."""
-    start = F.date_trunc("hour", F.col("requested_at").cast("timestamp")).cast("timestamp_ntz")
+    start = floor_time("requested_at", 3600)
     return (rows.dropDuplicates(["request_seq"]).groupBy(start.alias("window_start"))
             .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("client_id").alias("clients"))
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                    "requests", "clients"))
+            .select("window_start", shift_time("window_start", 3600).alias("window_end"), "requests", "clients"))
 
 
 WINDOW_SECONDS = 3600
@@ -115,14 +115,12 @@ SLIDE_SECONDS = 900
 
 def sliding_demand(rows: DataFrame) -> DataFrame:
     """show_id, window_start, requests over one-hour windows starting every 15 minutes."""
-    seconds = F.floor(F.unix_micros(F.col("requested_at").cast("timestamp")) / 1_000_000)
-    last_start = F.floor(seconds / SLIDE_SECONDS) * SLIDE_SECONDS
     offsets = F.sequence(F.lit(0), F.lit(WINDOW_SECONDS // SLIDE_SECONDS - 1))
     starts = (rows.dropDuplicates(["request_seq"])
-              .select("show_id", "request_seq", F.explode(offsets).alias("_k"), last_start.alias("_last"))
+              .select("show_id", "request_seq", F.explode(offsets).alias("_k"),
+                      floor_time("requested_at", SLIDE_SECONDS).alias("_last"))
               .select("show_id", "request_seq",
-                      F.timestamp_seconds(F.col("_last") - F.col("_k") * SLIDE_SECONDS).cast("timestamp_ntz")
-                      .alias("window_start")))
+                      shift_time("_last", -F.col("_k") * SLIDE_SECONDS).alias("window_start")))
     return starts.groupBy("show_id", "window_start").agg(F.count(F.lit(1)).alias("requests"))
 
 
