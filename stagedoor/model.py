@@ -125,6 +125,8 @@ class Venue:
     shows: DataFrame
     patrons: DataFrame
     tickets: DataFrame
+    #: True when repeated copies of patron and ticket rows were already removed.
+    copies_removed: bool = False
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -133,17 +135,36 @@ class Venue:
         return replace(self, **{name: df})
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "copies_removed"}
 
     @property
     def unique_patrons(self) -> DataFrame:
         """Patrons with repeated copies of a client row counted once."""
-        return self.patrons.dropDuplicates(["client_id"])
+        return self.patrons if self.copies_removed else self.patrons.dropDuplicates(["client_id"])
 
     @property
     def unique_tickets(self) -> DataFrame:
         """Tickets with repeated copies of a ticket row counted once."""
-        return self.tickets.dropDuplicates(["ticket_id"])
+        return self.tickets if self.copies_removed else self.tickets.dropDuplicates(["ticket_id"])
+
+    def snapshot(self, location: str) -> "Venue":
+        """The six tables written once under ``location`` (a new folder), copies removed.
+
+        Jobs that run many plans over the same tables use this so that every
+        plan sees one input state and the de-duplicating shuffles run once.
+        The copy is Parquet, so later reads keep column pruning, filter
+        pushdown and size statistics.
+        """
+        import os
+
+        spark = self.halls.sparkSession
+        tables = {**self.tables(), "patrons": self.unique_patrons, "tickets": self.unique_tickets}
+        frozen = {}
+        for name, df in tables.items():
+            path = os.path.join(location, name)
+            df.write.mode("errorifexists").parquet(path)
+            frozen[name] = spark.read.parquet(path)
+        return Venue(**frozen, copies_removed=True)
 
 
 def empty_frame(spark: SparkSession, table: str) -> DataFrame:

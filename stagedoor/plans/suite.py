@@ -1,7 +1,9 @@
 """Running the ten reports and the per-show ticket list as one suite.
 
-All reports are planned over the same table DataFrames, whose file listings
-are fixed when they are created, so every report sees one input state.  Each
+The six tables are first written once (copies removed) to a new folder below
+the shared checkpoint folder, so every report sees one input state, even if
+files change while the suite runs, and the de-duplicating shuffles run once,
+not per report.  Each
 report is written as its own table under the output location, replacing an
 earlier run.  Ordered reports carry a ``position`` column (1 = first), numbered
 in parallel, so that their order survives being written as several files.
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from stagedoor.model import Venue
 from stagedoor.operators.ids import assign_ids
 from stagedoor.plans import reports
+from stagedoor.session import scratch_location
 from stagedoor.sources.store import write_table
 
 # Reports whose rows are ordered, with their ordering columns.
@@ -56,6 +59,7 @@ def _with_position(df: DataFrame, order) -> DataFrame:
 def run_suite(spark: SparkSession, v: Venue, out: str, as_of, show_name: str, show_date) -> DataFrame:
     """Write every report under ``out`` and return (report_name, rows)."""
     counts = []
+    v = v.snapshot(scratch_location(spark, "suite-inputs"))
     for name, df in suite_reports(v, as_of, show_name, show_date).items():
         target = os.path.join(out, name)
         if name in ORDERED:
