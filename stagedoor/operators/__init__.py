@@ -1,0 +1 @@
+"""Distributed building blocks: ids, integrity checks, booking, sessions, components."""

@@ -1,8 +1,8 @@
 """A small venue with the shape of the original demo data, built in code.
 
 Three halls with three priced rows each, four performances (one title twice),
-thirty buyers and twenty-nine tickets; the names, emails and titles are made up
-for the tests.
+thirty buyers and twenty-nine tickets; the names, emails (on invented ``.test``
+domains) and titles are made up for the tests.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ SHOWS = [
 ]
 AGES = [18, 32, 28, 15, 16, 21, 17, 18, 45, 60, 18, 28, 29, 37, 30, 28, 15, 21, 25, 45, 60, 25, 30, 35, 40, 20,
         22, 32, 42, 51]
-GMAIL = {3, 5, 8, 15, 17, 18, 19, 20, 21}
-O2 = {2, 30}
+MAILBOX = {3, 5, 8, 15, 17, 18, 19, 20, 21}
+SKRZYNKA = {2, 30}
 # client/show/seat of tickets 1..29
 TICKETS = """1/1/1 2/2/19 3/2/20 4/1/2 5/3/31 6/3/35 7/1/3 8/4/31 9/4/35 10/4/32 11/1/7 12/1/9 13/1/12 14/1/14
 15/1/17 16/1/18 17/2/28 18/2/25 19/2/22 20/2/30 21/1/4 22/1/11 23/1/13 24/1/15 2/1/5 26/2/21 27/2/23 28/2/24
@@ -34,8 +34,8 @@ TICKETS = """1/1/1 2/2/19 3/2/20 4/1/2 5/3/31 6/3/35 7/1/3 8/4/31 9/4/35 10/4/32
 
 def _email(i: int) -> str:
     if i in (20, 21):
-        return "c19@gmail.com"
-    domain = "gmail.com" if i in GMAIL else "o2.pl" if i in O2 else "wp.pl"
+        return "c19@mailbox.test"
+    domain = "mailbox.test" if i in MAILBOX else "skrzynka.test" if i in SKRZYNKA else "poczta.test"
     return f"c{i}@{domain}"
 
 

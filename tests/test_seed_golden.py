@@ -22,12 +22,12 @@ def seed(spark):
     folder = tempfile.mkdtemp(prefix="stagedoor-seed-")
     rows = seed_rows()
     write_seed(spark, folder, rows)
-    signup = spark.createDataFrame([(1, "N31", "S31", 35, "c31@wp.pl")], SCHEMAS["registrations"])
+    signup = spark.createDataFrame([(1, "N31", "S31", 35, "c31@poczta.test")], SCHEMAS["registrations"])
     client = register_clients(signup, 30).first()
     assert (client.status, client.client_id) == ("accepted", 31)
-    rows["patrons"].append((31, "N31", "S31", 35, "c31@wp.pl"))
+    rows["patrons"].append((31, "N31", "S31", 35, "c31@poczta.test"))
     write_seed(spark, folder, rows)
-    request = spark.createDataFrame([(1, "N31", "S31", "c31@wp.pl", "Alpha", dt.date(2021, 7, 21), 10)],
+    request = spark.createDataFrame([(1, "N31", "S31", "c31@poczta.test", "Alpha", dt.date(2021, 7, 21), 10)],
                                     SCHEMAS["booking_requests"])
     booked = book_by_name(request, read_venue(spark, folder), 29).first()
     assert (booked.status, booked.ticket_id, booked.show_id, booked.seat_id) == ("accepted", 30, 1, 10)
@@ -83,7 +83,7 @@ def test_clients_reports(spark, seed):
     assert tie == ["N10 S10", "N5 S5", "N8 S8"]
     assert {r.age: r.people_amount for r in jobs.young_clients_by_age(spark, seed).collect()} == {
         15: 2, 16: 1, 17: 1, 18: 3}
-    assert [tuple(r) for r in jobs.email_domain_counts(spark, seed, suffix="wp.pl").collect()] == [(20, "wp.pl")]
+    assert [tuple(r) for r in jobs.email_domain_counts(spark, seed, suffix="poczta.test").collect()] == [(20, "poczta.test")]
 
 
 def test_tickets_for_show_snapshot(spark, seed):
