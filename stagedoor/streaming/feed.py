@@ -114,14 +114,19 @@ SLIDE_SECONDS = 900
 
 
 def sliding_demand(rows: DataFrame) -> DataFrame:
-    """show_id, window_start, requests over one-hour windows starting every 15 minutes."""
+    """show_id, window_start, requests over one-hour windows starting every 15 minutes.
+
+    Requests are first counted per performance and quarter hour; each quarter
+    hour then adds its count to the four windows that contain it, so only the
+    per-slot counts are spread and shuffled, not the requests.
+    """
     offsets = F.sequence(F.lit(0), F.lit(WINDOW_SECONDS // SLIDE_SECONDS - 1))
-    starts = (rows.dropDuplicates(["request_seq"])
-              .select("show_id", "request_seq", F.explode(offsets).alias("_k"),
-                      floor_time("requested_at", SLIDE_SECONDS).alias("_last"))
-              .select("show_id", "request_seq",
-                      shift_time("_last", -F.col("_k") * SLIDE_SECONDS).alias("window_start")))
-    return starts.groupBy("show_id", "window_start").agg(F.count(F.lit(1)).alias("requests"))
+    slots = (rows.dropDuplicates(["request_seq"])
+             .groupBy("show_id", floor_time("requested_at", SLIDE_SECONDS).alias("_slot"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    spread = slots.select("show_id", "_n", "_slot", F.explode(offsets).alias("_k")).select(
+        "show_id", "_n", shift_time("_slot", -F.col("_k") * SLIDE_SECONDS).alias("window_start"))
+    return spread.groupBy("show_id", "window_start").agg(F.sum("_n").cast("bigint").alias("requests"))
 
 
 class SlidingDemand:
