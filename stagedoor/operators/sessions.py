@@ -1,11 +1,12 @@
 """Sessions: bursts of a client's requests separated by a minimum silence.
 
 A client's requests sorted by time form one session until the gap to the
-previous request reaches ``gap_seconds``.  To keep one very active client from
-landing on a single task, sessions are first cut within each (client, day),
-where the rows are ordered; then only the per-day sessions (a handful of rows
-per client and day) are stitched across midnight, and the rows follow their
-stitched session into the final aggregate.
+previous request reaches ``gap_seconds``.  To keep one very active client (say,
+the box office during a sale opening) from landing on a single task, sessions
+are first cut within each (client, hour), where the rows are ordered; then only
+those per-hour pieces (a few rows per client and hour) are stitched across hour
+boundaries, and the rows follow their stitched session into the final
+aggregate.
 """
 
 from __future__ import annotations
@@ -13,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagedoor.functions.time import wall_micros
+from stagedoor.functions.time import floor_time, wall_micros
+
+#: Length of the slices in which sessions are first cut.
+SLICE_SECONDS = 3600
 
 
 def sessionize(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
@@ -26,18 +30,18 @@ def sessionize(requests: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     rows = (requests.where(F.col("client_id").isNotNull())
             .dropDuplicates(["request_seq"])
             .select("request_seq", "client_id", "show_id", "requested_at",
-                    F.to_date("requested_at").alias("_day"), wall_micros("requested_at").alias("_t")))
-    by_day = Window.partitionBy("client_id", "_day").orderBy("_t", "request_seq")
-    opens = F.coalesce((F.col("_t") - F.lag("_t").over(by_day)) >= gap, F.lit(True))
-    local = rows.withColumn("_local", F.sum(opens.cast("int")).over(by_day))
-    pieces = local.groupBy("client_id", "_day", "_local").agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"))
+                    floor_time("requested_at", SLICE_SECONDS).alias("_slice"), wall_micros("requested_at").alias("_t")))
+    by_slice = Window.partitionBy("client_id", "_slice").orderBy("_t", "request_seq")
+    opens = F.coalesce((F.col("_t") - F.lag("_t").over(by_slice)) >= gap, F.lit(True))
+    local = rows.withColumn("_local", F.sum(opens.cast("int")).over(by_slice))
+    pieces = local.groupBy("client_id", "_slice", "_local").agg(F.min("_t").alias("_start"), F.max("_t").alias("_end"))
     by_client = Window.partitionBy("client_id").orderBy("_start")
     joins_previous = (F.col("_start") - F.lag("_end").over(by_client)) < gap
     stitched = pieces.withColumn(
         "_session", F.sum(F.when(joins_previous, 0).otherwise(1)).over(by_client)
-    ).select("client_id", "_day", "_local", "_session")
+    ).select("client_id", "_slice", "_local", "_session")
     return (
-        local.join(stitched, ["client_id", "_day", "_local"])
+        local.join(stitched, ["client_id", "_slice", "_local"])
         .groupBy("client_id", "_session")
         .agg(F.min("requested_at").alias("session_start"), F.max("requested_at").alias("session_end"),
              F.count(F.lit(1)).alias("requests"), F.countDistinct("show_id").alias("shows"))
