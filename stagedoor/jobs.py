@@ -437,6 +437,12 @@ def show_demand_vs_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return run(read_venue(spark, folder), read_table(spark, folder, "ticket_requests"))
 
 
+def seat_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    from stagedoor.plans.occupancy import seat_sell_through as run
+
+    return run(read_venue(spark, folder))
+
+
 def hall_layout_summary(spark: SparkSession, folder: str) -> DataFrame:
     from stagedoor.plans.occupancy import hall_layout_summary as run
 

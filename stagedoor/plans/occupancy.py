@@ -140,6 +140,28 @@ def show_demand_vs_capacity(v: Venue, requests: DataFrame) -> DataFrame:
     )
 
 
+def seat_sell_through(v: Venue) -> DataFrame:
+    """How often each seat is sold across the performances of its hall.
+
+    One row per seat whose hall has performances: seat_id, hall_id, row_id,
+    seat_number, performances (shows in the seat's hall), times_sold (those
+    performances with a ticket on the seat; repeats and double bookings count
+    once) and sell_through = times_sold / performances.  Sales are counted from
+    distinct (show, seat) pairs, never by pairing seats with performances.
+    """
+    per_hall = v.shows.groupBy("hall_id").agg(F.count(F.lit(1)).alias("performances"))
+    sold = (sold_pairs(v)
+            .join(v.shows.select("show_id", "hall_id"), "show_id")
+            .join(v.seats.select("seat_id", "hall_id"), ["seat_id", "hall_id"])
+            .groupBy("seat_id").agg(F.count(F.lit(1)).alias("times_sold")))
+    return (v.seats.select("seat_id", "hall_id", "row_id", "seat_number")
+            .join(per_hall, "hall_id")
+            .join(sold, "seat_id", "left")
+            .select("seat_id", "hall_id", "row_id", "seat_number", "performances",
+                    F.coalesce("times_sold", F.lit(0)).cast("bigint").alias("times_sold"))
+            .withColumn("sell_through", F.col("times_sold") / F.col("performances")))
+
+
 def hall_layout_summary(v: Venue) -> DataFrame:
     """Rows used, capacity, highest seat number and price range of each hall."""
     seats = v.seats.select("hall_id", "row_id", "seat_number").join(
@@ -241,3 +263,13 @@ SELECT h.hall_id, h.hall_name, coalesce(st.rows_used, 0) AS seat_rows_used, coal
        st.max_seat_number, st.min_price, st.max_price
 FROM halls h LEFT JOIN st ON h.hall_id = st.hall_id
 """
+
+SEAT_SELL_THROUGH_SQL = """
+WITH per_hall AS (SELECT hall_id, count(*) AS performances FROM shows GROUP BY hall_id),
+sold AS (SELECT se.seat_id, count(*) AS n FROM (SELECT DISTINCT show_id, seat_id FROM tickets) t
+         JOIN shows s ON t.show_id = s.show_id JOIN seats se ON t.seat_id = se.seat_id AND se.hall_id = s.hall_id
+         GROUP BY se.seat_id)
+SELECT se.seat_id, se.hall_id, se.row_id, se.seat_number, p.performances, coalesce(sold.n, 0) AS times_sold,
+       coalesce(sold.n, 0) / p.performances AS sell_through
+FROM seats se JOIN per_hall p ON se.hall_id = p.hall_id LEFT JOIN sold ON sold.seat_id = se.seat_id
+"""

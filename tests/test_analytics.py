@@ -26,6 +26,7 @@ CASES = [
     ("free_seat_blocks", occupancy.FREE_SEAT_BLOCKS_SQL, False),
     ("show_demand_vs_capacity", occupancy.SHOW_DEMAND_VS_CAPACITY_SQL, False),
     ("hall_layout_summary", occupancy.HALL_LAYOUT_SUMMARY_SQL, False),
+    ("seat_sell_through", occupancy.SEAT_SELL_THROUGH_SQL, False),
     ("revenue_by_show_date", revenue.REVENUE_BY_SHOW_DATE_SQL, False),
     ("revenue_by_hall", revenue.REVENUE_BY_HALL_SQL, False),
     ("cumulative_revenue", revenue.CUMULATIVE_REVENUE_SQL, False),
