@@ -1,11 +1,16 @@
-"""Connected components of a membership graph, by iterated minimum labels.
+"""Connected components of a membership graph.
 
 Nodes belong to groups (for example, clients sharing an email).  Two nodes are
 connected when they share a group, directly or through a chain of groups.  The
-edges are never expanded into node pairs: each round sends every node's label to
-its groups (a grouped ``min``) and every group's label back to its nodes, so the
-work per round is linear in the memberships and a huge group costs no more than
-its member count.  Labels are checkpointed each round to keep the plan short.
+edges are never expanded into node pairs, so a huge group costs no more than its
+member count.
+
+Each round contracts the graph: every component joins the one with the smallest
+label that it shares a group with, chains of such joins are shortened, and the
+memberships are rewritten between the components that are left.  Components at
+least about halve in number each round, so a chain of n links takes about log2(n)
+rounds; the loop ends when nothing joins any more.  Every round is checkpointed,
+which keeps the plan short and survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -16,24 +21,25 @@ from pyspark.sql import functions as F
 from stagedoor.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """Smallest node id of each node's component.
 
     ``nodes``: ``node`` (distinct ids).  ``memberships``: ``node``, ``group``.
-    Returns ``node``, ``component``.  Raises if the labels have not settled
-    after ``max_rounds`` rounds.
+    Returns ``node``, ``component``.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint(eager=True)
-    edges = memberships.select("node", "group").distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("component").alias("_g"))
-        pulled = edges.join(group_min, "group").groupBy("node").agg(F.min("_g").alias("_n"))
-        updated = (labels.join(pulled, "node", "left")
-                   .select("node", F.least("component", F.coalesce("_n", "component")).alias("component"),
-                           (F.col("_n") < F.col("component")).alias("_moved"))
-                   .checkpoint(eager=True))
-        labels = updated.select("node", "component")
-        if updated.where(F.col("_moved")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    edges = memberships.select(F.col("node").alias("part"), "group").distinct().checkpoint()
+    labels = edges.select(F.col("part").alias("node"), F.col("part").alias("component")).distinct()
+    while True:
+        smallest = edges.groupBy("group").agg(F.min("part").alias("low"))
+        joins = edges.join(smallest, "group").groupBy("part").agg(F.min("low").alias("into")).checkpoint()
+        if joins.where("into < part").isEmpty():
+            break
+        for _ in range(2):
+            onward = joins.select(F.col("part").alias("into"), F.col("into").alias("next"))
+            joins = joins.join(onward, "into").select("part", F.col("next").alias("into"))
+        joins = joins.checkpoint()
+        labels = (labels.join(joins.withColumnRenamed("part", "component"), "component")
+                  .select("node", F.col("into").alias("component")).checkpoint())
+        edges = edges.join(joins, "part").select(F.col("into").alias("part"), "group").distinct().checkpoint()
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
