@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stagedoor.llm import chat, simhash, url_rules, vector_search
+from stagedoor.llm import contamination, mixing, simhash, url_rules, vector_search
 from stagedoor.session import ensure_checkpoint_dir
 
 #: Which sites' pages may be used: verdict, host, beginning of the path.
@@ -16,6 +17,13 @@ PAGE_RULES = [
     ("block", "com", "/de/"),
 ]
 
+BULK_SOURCE = "src0"
+#: Weights among siblings in the tree of domains, languages and sources; others have 1.
+MIX_WEIGHTS = {
+    ("crawl",): 1.0, ("partner",): 2.0,
+    ("crawl", "en"): 4.0, ("partner", "en"): 3.0, ("partner", "fr"): 1.5,
+}
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
@@ -35,3 +43,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"), width=4, max_bits=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, and of which items."""
+    return contamination.benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Adds ``domain``: the bulk crawl (source ``src0``) or a partner's feed (all others)."""
+    return docs.withColumn("domain", F.when(F.col("source") == BULK_SOURCE, "crawl").otherwise("partner"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a training mix takes, and in which epoch."""
+    docs = with_domain(_table(spark, folder, "documents"))
+    mixed = mixing.mix_sources(docs, ["domain", "lang", "source"], MIX_WEIGHTS, share=0.9, epochs=2, seed=17)
+    return mixed.select("doc_id", "domain", "lang", "source", "mix_tokens", "mix_epoch")

@@ -21,6 +21,8 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_PLAIN = _LOWER.copy()
+_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 _FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -87,8 +89,12 @@ def _split(first: int, rows: int, data: np.ndarray, bounds: np.ndarray) -> Words
     return Words(first, rows, data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds))
 
 
-def blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = BLOCK_BYTES) -> Iterator[Words]:
-    """Blocks of whole texts; a null text is empty.  ``lower`` turns A-Z to a-z."""
+def blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, plain: bool = False,
+           size: int = BLOCK_BYTES) -> Iterator[Words]:
+    """Blocks of whole texts; a null text is empty.
+
+    ``lower`` turns A-Z to a-z; ``plain`` does so too and turns ASCII signs to blanks.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -101,7 +107,7 @@ def blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, size: int = B
     while low < len(texts):
         high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + size, "right")) - 1)
         data = held[bounds[low]: bounds[high]]
-        yield _split(low, high - low, _LOWER[data] if lower else data, bounds[low: high + 1] - bounds[low])
+        yield _split(low, high - low, _PLAIN[data] if plain else _LOWER[data] if lower else data, bounds[low: high + 1] - bounds[low])
         low = high
 
 
