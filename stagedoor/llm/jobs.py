@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm import contamination, mixing, simhash, url_rules, vector_search
+from stagedoor.llm import contamination, labelled, mixing, quality, simhash, toxicity, url_rules, vector_search
 from stagedoor.session import ensure_checkpoint_dir
 
 #: Which sites' pages may be used: verdict, host, beginning of the path.
@@ -17,6 +17,7 @@ PAGE_RULES = [
     ("block", "com", "/de/"),
 ]
 
+LEAST_QUALITY = 0.3
 BULK_SOURCE = "src0"
 #: Weights among siblings in the tree of domains, languages and sources; others have 1.
 MIX_WEIGHTS = {
@@ -60,3 +61,21 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = with_domain(_table(spark, folder, "documents"))
     mixed = mixing.mix_sources(docs, ["domain", "lang", "source"], MIX_WEIGHTS, share=0.9, epochs=2, seed=17)
     return mixed.select("doc_id", "domain", "lang", "source", "mix_tokens", "mix_epoch")
+
+
+def _judged(scores: DataFrame, held_out: Column, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out for testing."""
+    docs, held_out = _table(spark, folder, "documents"), labelled.remainder("doc_id", 5) == 0
+    field = quality.learn_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    return _judged(quality.score_quality(docs, field), held_out, LEAST_QUALITY)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out for testing."""
+    docs, held_out = _table(spark, folder, "documents"), labelled.remainder("doc_id", 3) == 1
+    models = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
+    return _judged(toxicity.score_toxicity(docs, models), held_out, 0.7)
