@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm import contamination, labelled, mixing, quality, simhash, toxicity, url_rules, vector_search
+from stagedoor.llm import contamination, labelled, mixing, quality, repeats, simhash, toxicity, url_rules, vector_search
 from stagedoor.session import ensure_checkpoint_dir
 
 #: Which sites' pages may be used: verdict, host, beginning of the path.
@@ -79,3 +79,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = _table(spark, folder, "documents"), labelled.remainder("doc_id", 3) == 1
     models = toxicity.learn_toxicity(docs, _table(spark, folder, "labels").where(~held_out))
     return _judged(toxicity.score_toxicity(docs, models), held_out, 0.7)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have: word counts and a digest."""
+    cleaned = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -114,10 +114,10 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple, float],
     ends = F.broadcast(ends.select(*[F.col(n).alias(f"{n}_") for n in names], F.col("_slice").alias("_end"), "_before"))
     placed = ranked.join(ends, [ranked[n].eqNullSafe(ends[f"{n}_"]) for n in names], "left")
     columns = docs.columns
-    whole = placed.where("_whole > 0").select(*columns, F.explode(F.sequence(F.lit(0), F.col("_whole") - 1)).alias("mix_epoch"))
-    early = placed.where("_rest > 0 and _slice < _end").select(*columns, F.col("_whole").alias("mix_epoch"))
+    times = F.col("_whole") + F.coalesce(((F.col("_rest") > 0) & (F.col("_slice") < F.col("_end"))).cast("int"), F.lit(0))
+    early = placed.where(times > 0).select(*columns, F.explode(F.sequence(F.lit(0), times - 1)).alias("mix_epoch"))
     running = F.coalesce(F.sum("mix_tokens").over(
         Window.partitionBy(*names).orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last = (placed.where("_rest > 0 and _slice = _end").withColumn("_running", running)
             .where("_before + _running < _rest").select(*columns, F.col("_whole").alias("mix_epoch")))
-    return whole.unionAll(early).unionAll(last)
+    return early.unionAll(last)

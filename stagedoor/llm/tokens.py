@@ -60,6 +60,7 @@ class Words:
     starts: np.ndarray    # of each word in data
     ends: np.ndarray
     offsets: np.ndarray   # of each text's first word; rows + 1 entries
+    bounds: np.ndarray | None = None  # of each text in data; rows + 1 entries
 
     @property
     def counts(self) -> np.ndarray:
@@ -86,7 +87,7 @@ def _split(first: int, rows: int, data: np.ndarray, bounds: np.ndarray) -> Words
     closes = word.copy()
     closes[:-1] &= ~word[1:] | fresh[1:-1]
     starts = np.flatnonzero(begins)
-    return Words(first, rows, data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds))
+    return Words(first, rows, data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds), bounds)
 
 
 def blocks(texts: pa.Array | pa.ChunkedArray, lower: bool = False, plain: bool = False,
