@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm import contamination, labelled, mixing, quality, repeats, simhash, toxicity, url_rules, vector_search
+from stagedoor.llm import contamination, labelled, language_model, mixing, quality, repeats, simhash, toxicity, url_rules, vector_search
 from stagedoor.session import ensure_checkpoint_dir
 
 #: Which sites' pages may be used: verdict, host, beginning of the path.
@@ -19,6 +19,8 @@ PAGE_RULES = [
 
 LEAST_QUALITY = 0.3
 BULK_SOURCE = "src0"
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_SHARE, MIX_EPOCHS, MIX_SEED = 0.9, 2, 17  # of all tokens; passes over a leaf at most
 #: Weights among siblings in the tree of domains, languages and sources; others have 1.
 MIX_WEIGHTS = {
     ("crawl",): 1.0, ("partner",): 2.0,
@@ -59,7 +61,7 @@ def with_domain(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a training mix takes, and in which epoch."""
     docs = with_domain(_table(spark, folder, "documents"))
-    mixed = mixing.mix_sources(docs, ["domain", "lang", "source"], MIX_WEIGHTS, share=0.9, epochs=2, seed=17)
+    mixed = mixing.mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS, MIX_SEED)
     return mixed.select("doc_id", "domain", "lang", "source", "mix_tokens", "mix_epoch")
 
 
@@ -86,3 +88,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = repeats.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document; a tenth is held out of the training."""
+    docs, held_out = _table(spark, folder, "documents"), labelled.remainder("doc_id", 10) == 0
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

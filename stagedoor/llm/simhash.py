@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagedoor.llm.tokens import Words, blocks
@@ -197,3 +197,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 4, max_bits: int = 4, id
     groups = parts.join(least, "component").select("print", "component_id")
     return prints.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_per_group(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
+    """The documents, with all their columns, that have the smallest ``doc_id`` of their group.
+
+    Of repeated rows with one id the one with the smallest text stays.  Rows with a null id can't be told
+    from each other in a group; only exact repetitions of their text go.
+    """
+    groups = near_duplicate_groups(docs.select("doc_id", "text"), width, max_bits)
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct()
+    row = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
+    first = Window.partitionBy("_row").orderBy("text")
+    return (docs.withColumn("_row", row).join(others, "_row", "left_anti")
+            .withColumn("_number", F.row_number().over(first)).where("_number = 1").select(docs.columns))
