@@ -4,9 +4,10 @@ A phrase is a run of ``WIDTH`` words.  Documents are worked on in ranges of ids.
 
 1. The hashes of all phrases are compared between ranges, which confirms the phrases that
    recur: those that a range of smaller ids has too.  Those that recur within a range are confirmed there.
-2. Each range compiles its recurring phrases into automata of at most ``PHRASES`` phrases, with the
-   first document of each, and streams all its documents through them.
-3. Every word inside a phrase whose first document has a smaller id is removed.
+2. Each range joins its recurring phrases to passages, each where it comes first, and cuts these into
+   pieces of half a phrase, so that every phrase holds a whole piece.  The pieces are compiled into automata of
+   at most ``PIECES`` pieces, and all documents are streamed through them.
+3. Around each piece found, the words are compared with those of the passage.  Every word inside a phrase whose first document has a smaller id is removed.
 
 Phrases are judged on the input, not on what is left of it.  Two different phrases of
 13 words have the same hash with a chance of 1 in 2**64.
@@ -14,6 +15,7 @@ Phrases are judged on the input, not on what is left of it.  Two different phras
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -26,8 +28,8 @@ from stagedoor.llm.ranges import RANGE_CHARS, Ranges
 from stagedoor.llm.tokens import Words, blocks, window_fits, windows
 
 WIDTH = 13
-PHRASES = 50_000
-_ELSEWHERE = -1
+PIECES = 200_000
+_BASE = 32
 
 
 def _phrases(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,45 +72,88 @@ def recurring_elsewhere(docs: DataFrame, ranges: Ranges, id_col: str, text_col:
             .groupBy("slice").applyInArrow(later, "range long, slice long, prints binary"))
 
 
-def repeated_words(hashes: np.ndarray, offsets: np.ndarray, rank: np.ndarray, elsewhere: np.ndarray, width: int) -> np.ndarray:
-    """Which words lie in phrases that a document of smaller ``rank`` or another range had first."""
-    texts = len(offsets) - 1
-    text = np.repeat(np.arange(texts), np.diff(offsets))
+def repeated_words(hashes: np.ndarray, offsets: np.ndarray, ids: np.ndarray, elsewhere: np.ndarray, width: int) -> np.ndarray:
+    """Which words lie in phrases that a document of smaller id or another range had first; ``ids`` ascend."""
+    text = np.repeat(np.arange(len(ids)), np.diff(offsets))
+    owner = ids[text]
     covered = np.zeros(len(hashes) + 1, np.int64)
     prints, at = _phrases(hashes, offsets, width)
     if not len(prints):
         return covered[:-1] > 0
-    order = np.lexsort((rank[text[at]], prints))
+    order = np.argsort(prints, kind="stable")
     prints, at = prints[order], at[order]
     fresh = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
     last = np.append(fresh[1:], len(prints)) - 1
     foreign = np.isin(prints[fresh], elsewhere)
-    recurs = foreign | (rank[text[at[fresh]]] < rank[text[at[last]]])
-    start = at[fresh][recurs]
-    first = np.where(foreign[recurs], _ELSEWHERE, rank[text[start]])
-    # Each text ends with a sign that no phrase has.
-    place = np.arange(len(hashes)) + text
-    for low in range(0, len(start), PHRASES):
-        chosen = start[low: low + PHRASES]
-        letters, number = np.unique(hashes[chosen[:, None] + np.arange(width)], return_inverse=True)
-        code = np.arange(1, len(letters) + 1)
-        code += 0x800 * (code >= 0xD800)  # these are no characters
-        phrases = code[number].reshape(-1, width).astype("<u4")
-        automaton = ahocorasick.Automaton()
-        for phrase, owner in zip(phrases, first[low: low + PHRASES].tolist()):
-            automaton.add_word(phrase.tobytes().decode("utf-32-le"), owner)
-        automaton.make_automaton()
-        where = np.minimum(np.searchsorted(letters, hashes), len(letters) - 1)
-        stream = np.zeros(len(hashes) + texts, "<u4")
-        stream[place] = np.where(letters[where] == hashes, code[where], 0)
-        found = np.array(list(automaton.iter(stream.tobytes().decode("utf-32-le"))), np.int64).reshape(-1, 2)
-        begin = np.searchsorted(place, found[:, 0]) - width + 1
-        begin = begin[found[:, 1] < rank[text[begin]]]
+    recurs = foreign | (owner[at[fresh]] < owner[at[last]])
+    # Who had the phrase that starts with a word, if this is its first place.
+    first = np.full(len(hashes), np.iinfo(np.int64).max)
+    first[at[fresh][recurs]] = np.where(foreign[recurs], np.iinfo(np.int64).min, owner[at[fresh][recurs]])
+    pieces, half = _pieces(np.sort(at[fresh][recurs]), width), (width + 1) // 2
+    steps = np.arange(half - width, width)
+    for piece, place in _occurrences(hashes, pieces, half):
+        here, there = place[:, None] + steps, piece[:, None] + steps
+        inside = (here >= 0) & (here < len(hashes)) & (there >= 0) & (there < len(hashes))
+        here, there = np.where(inside, here, 0), np.where(inside, there, 0)
+        equal = np.cumsum(np.pad(inside & (hashes[here] == hashes[there]) & (text[here] == text[place][:, None]), ((0, 0), (1, 0))), axis=1)
+        whole = equal[:, width:] - equal[:, :-width] == width
+        row, step = np.nonzero(whole & (first[there[:, : whole.shape[1]]] < owner[place][:, None]))
+        begin = here[row, step]
         np.add.at(covered, begin, 1)
         np.add.at(covered, begin + width, -1)
     return np.cumsum(covered)[:-1] > 0
 
 
+def _pieces(starts: np.ndarray, width: int) -> np.ndarray:
+    """First word of each piece of the passages whose phrases start with the words ``starts``."""
+    if not len(starts):
+        return starts
+    half = (width + 1) // 2
+    begin = np.flatnonzero(np.append(True, np.diff(starts) != 1))
+    phrases = np.diff(np.append(begin, len(starts)))
+    count = (phrases - 1 + half - 1) // half + 1
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(starts[begin], count) + half * within
+
+
+def _occurrences(hashes: np.ndarray, pieces: np.ndarray, half: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a piece and a place in any text where its words stand, some at a time."""
+    if not len(pieces):
+        return
+    _, kind = np.unique(windows(hashes, half)[pieces], return_inverse=True)
+    order = np.argsort(kind, kind="stable")
+    pieces, kinds = pieces[order], np.bincount(kind)
+    ends = np.cumsum(kinds)
+    for low in range(0, len(kinds), PIECES):
+        chosen = pieces[(ends - kinds)[low: low + PIECES]]
+        letters, number = np.unique(hashes[chosen[:, None] + np.arange(half)], return_inverse=True)
+        # The automaton looks through a node's branches one by one, so each word is written in digits.
+        digits = max(1, math.ceil(math.log(len(letters), _BASE)))
+        shifts = _BASE ** np.arange(digits)
+
+        def spelled(words: np.ndarray) -> np.ndarray:
+            return words[..., None] // shifts % _BASE + np.arange(digits) * _BASE + 1
+
+        written = spelled(number).astype("<u4").tobytes().decode("utf-32-le")
+        automaton = ahocorasick.Automaton()
+        size = half * digits
+        for k in range(len(chosen)):
+            automaton.add_word(written[k * size: (k + 1) * size], low + k)
+        automaton.make_automaton()
+        where = np.minimum(np.searchsorted(letters, hashes), len(letters) - 1)
+        known = letters[where] == hashes
+        place = np.cumsum(np.where(known, digits, 1))  # behind each word; others are one 0
+        stream = np.zeros(int(place[-1]), "<u4")
+        stream[place[known][:, None] - digits + np.arange(digits)] = spelled(where[known])
+        found = np.fromiter((x for pair in automaton.iter(stream.tobytes().decode("utf-32-le")) for x in pair), np.int64).reshape(-1, 2)
+        begin = np.searchsorted(place, found[:, 0] + 1) - half + 1
+        pairs = np.cumsum(kinds[found[:, 1]])
+        for start in range(0, int(pairs[-1]) if len(pairs) else 0, 100_000):
+            pair = np.arange(start, min(start + 100_000, int(pairs[-1])))
+            row = np.searchsorted(pairs, pair, "right")
+            yield pieces[ends[found[row, 1]] - (pairs[row] - pair)], begin[row]
+
+
 def _cut(words: Words, row: int, gone: np.ndarray) -> str:
     """A text without some of its words and the white space behind them."""
     low, high = words.bounds[row], words.bounds[row + 1]
@@ -134,15 +179,15 @@ def without_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def clean(held: pa.Table, seen: pa.Table) -> pa.Table:
-        held = held.drop_columns(["_range"]).combine_chunks()
+        held = held.drop_columns(["_range"]).sort_by(id_col).combine_chunks()  # nulls last
         texts = held[text_col].combine_chunks()
-        rank = held[id_col].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
+        ids = held[id_col].cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
         elsewhere = [ranges.unpack(k, p) for k, p in zip(seen["slice"].to_pylist(), seen["prints"].to_pylist())]
         parts = list(blocks(texts))
         counts = np.concatenate([p.counts for p in parts]) if parts else np.zeros(0, np.int64)
         offsets = np.concatenate([[0], np.cumsum(counts)])
         hashes = np.concatenate([p.hashes() for p in parts]) if parts else np.zeros(0, np.uint64)
-        gone = repeated_words(hashes, offsets, rank, np.concatenate([np.zeros(0, np.uint64), *elsewhere]), width)
+        gone = repeated_words(hashes, offsets, ids, np.concatenate([np.zeros(0, np.uint64), *elsewhere]), width)
         removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[offsets])
         rest = texts.to_pylist()
         for part in parts:

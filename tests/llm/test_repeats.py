@@ -25,7 +25,7 @@ def plain(docs, width):
 
 @pytest.mark.parametrize("range_chars", [1500, 10**9])
 def test_every_phrase_looked_up(spark, monkeypatch, range_chars):
-    monkeypatch.setattr(repeats, "PHRASES", 100)
+    monkeypatch.setattr(repeats, "PIECES", 100)
     pick = random.Random(8)
     word = lambda: pick.choice("a b the É x, of and so Ω".split(" "))
     passages = [" ".join(word() for _ in range(n)) for n in (5, 6, 9, 30)]
