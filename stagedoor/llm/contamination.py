@@ -73,8 +73,8 @@ class Passages:
             own, at = own[likely], at[likely]
             low, high = np.searchsorted(seeds, own, "left"), np.searchsorted(seeds, own, "right")
             ends = np.cumsum(high - low)
-            for first in range(0, int(ends[-1]) if len(ends) else 0, 100_000):
-                hit = np.arange(first, min(first + 100_000, int(ends[-1])))
+            for first in range(0, int(ends[-1]) if len(ends) else 0, 20_000):
+                hit = np.arange(first, min(first + 20_000, int(ends[-1])))
                 row = np.searchsorted(ends, hit, "right")
                 there = places[low[row] + hit - (ends[row] - (high - low)[row])]
                 found.append(self._compare(hashes, text, at[row], there))

@@ -157,23 +157,26 @@ def _word_counts(docs: DataFrame, ranges: Ranges, model, id_col: str, text_col:
                 hashes, text = words.hashes(), words.text_of_word()
                 classes = model.value.classes(words, hashes)
                 home, train = (x[words.first: words.first + words.rows][text] for x in (owner, learned))
-                for number in np.unique(home):
-                    here = home == number
+                rows = []
+                for number in np.unique(home):  # texts of one range mostly lie together
+                    here = np.flatnonzero(home == number)
                     own, first, kind = np.unique(hashes[here], return_index=True, return_inverse=True)
-                    count = np.bincount(kind, train[here], len(own)).astype("<u4")
-                    group = classes[here][first].astype("<u2")
-                    numbers, cut = ranges.slices(own)
-                    spans = list(zip(cut, cut[1:]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(numbers), pa.array(np.full(len(numbers), number, np.int64)), pa.array([ranges.pack(own[a:b]) for a, b in spans], pa.binary()),
-                         pa.array([count[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([group[a:b].tobytes() for a, b in spans], pa.binary())],
-                        ["slice", "range", "prints", "counts", "classes"])
+                    rows.append((own, np.full(len(own), number), np.bincount(kind, train[here], len(own)), classes[here[first]]))
+                if not rows:
+                    continue
+                own, home, count, group = (np.concatenate(column) for column in zip(*rows))
+                order = np.argsort(own, kind="stable")
+                numbers, cut = ranges.slices(own[order])
+                own, home, count, group = own[order], home[order].astype("<u4"), count[order].astype("<u4"), group[order].astype("<u2")
+                packed = [pa.array([column[a:b].tobytes() for a, b in zip(cut, cut[1:])], pa.binary()) for column in (home, count, group)]
+                prints = pa.array([ranges.pack(own[a:b]) for a, b in zip(cut, cut[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), prints, *packed], ["slice", "prints", "ranges", "counts", "classes"])
 
     def summed(key: tuple[pa.Scalar], held: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        packed = held["prints"].to_pylist()
-        home = np.repeat(held["range"].to_numpy(), [len(p) // 7 for p in packed])
-        hashes, first, kind = np.unique(ranges.unpack(number, b"".join(packed)), return_index=True, return_inverse=True)
+        home = np.frombuffer(b"".join(held["ranges"].to_pylist()), "<u4")
+        prints = ranges.unpack(number, b"".join(held["prints"].to_pylist()))
+        hashes, first, kind = np.unique(prints, return_index=True, return_inverse=True)
         total = np.bincount(kind, np.frombuffer(b"".join(held["counts"].to_pylist()), "<u4"))
         group = np.frombuffer(b"".join(held["classes"].to_pylist()), "<u2")[first]
         rows = []
@@ -185,7 +188,7 @@ def _word_counts(docs: DataFrame, ranges: Ranges, model, id_col: str, text_col:
         return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(
             (("range", pa.int64()), ("slice", pa.int64()), ("prints", pa.binary()), ("counts", pa.binary())))})
 
-    return (docs.select(id_col, text_col, training).mapInArrow(batches, "slice long, range long, prints binary, counts binary, classes binary")
+    return (docs.select(id_col, text_col, training).mapInArrow(batches, "slice long, prints binary, ranges binary, counts binary, classes binary")
             .groupBy("slice").applyInArrow(summed, "range long, slice long, prints binary, counts binary"))
 
 

@@ -1,9 +1,9 @@
 """Work on a table of texts in ranges of ids, with facts about words from all other ranges.
 
 A range holds some megabytes of text, so a task can hold it whole.  What all ranges
-need to know of each other is exchanged as 64-bit hashes, packed into one row per range and
-``slice`` of the hash values: a common word or phrase costs a slice one entry per block of
-texts, however many documents repeat it.
+need to know of each other is exchanged as 64-bit hashes, packed into one row per block of
+texts and ``slice`` of the hash values: a common word or phrase costs a slice one entry per
+block and range, however many documents repeat it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RANGE_CHARS = 8_000_000
+RANGE_CHARS = 4_000_000
 #: Hashes that one slice gets, roughly.
 SLICE_HASHES = 1_000_000
 

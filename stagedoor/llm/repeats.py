@@ -29,6 +29,7 @@ from stagedoor.llm.tokens import Words, blocks, window_fits, windows
 
 WIDTH = 13
 PIECES = 200_000
+PAIRS = 20_000  # places compared at a time
 _BASE = 32
 
 
@@ -39,7 +40,10 @@ def _phrases(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
 
 
 def recurring_elsewhere(docs: DataFrame, ranges: Ranges, id_col: str, text_col: str, width: int) -> DataFrame:
-    """``range``, ``slice`` and the packed hashes of its phrases that a smaller range has too."""
+    """``range``, ``slice`` and the packed hashes of its phrases that a smaller range has too.
+
+    Blocks of texts send one row per slice, in whatever order documents lie.
+    """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -47,18 +51,22 @@ def recurring_elsewhere(docs: DataFrame, ranges: Ranges, id_col: str, text_col:
             for words in blocks(part.column(1)):
                 hashes, at = _phrases(words.hashes(), words.offsets, width)
                 home = owner[words.first: words.first + words.rows][words.text_of_word()[at]]
-                for number in np.unique(home):
-                    own = np.unique(hashes[home == number])
-                    numbers, first = ranges.slices(own)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(numbers), pa.array(np.full(len(numbers), number, np.int64)),
-                         pa.array([ranges.pack(own[a:b]) for a, b in zip(first, first[1:])], pa.binary())], ["slice", "range", "prints"])
+                # Once per range; texts of one range mostly lie together.
+                single = [np.unique(hashes[home == number]) for number in np.unique(home)]
+                home = np.repeat(np.unique(home), [len(own) for own in single])
+                hashes = np.concatenate([np.zeros(0, np.uint64), *single])
+                order = np.argsort(hashes, kind="stable")
+                hashes, home = hashes[order], home[order].astype("<u4")
+                numbers, first = ranges.slices(hashes)
+                spans = list(zip(first, first[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(numbers), pa.array([home[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array([ranges.pack(hashes[a:b]) for a, b in spans], pa.binary())], ["slice", "ranges", "prints"])
 
     def later(key: tuple[pa.Scalar], held: pa.Table) -> pa.Table:
         number = key[0].as_py()
-        packed = held["prints"].to_pylist()
-        home = np.repeat(held["range"].to_numpy(), [len(p) // 7 for p in packed])
-        hashes = ranges.unpack(number, b"".join(packed))
+        home = np.frombuffer(b"".join(held["ranges"].to_pylist()), "<u4")
+        hashes = ranges.unpack(number, b"".join(held["prints"].to_pylist()))
         order = np.lexsort((home, hashes))
         hashes, home = hashes[order], home[order]
         fresh = np.append(True, hashes[1:] != hashes[:-1])
@@ -68,7 +76,7 @@ def recurring_elsewhere(docs: DataFrame, ranges: Ranges, id_col: str, text_col:
         return pa.table({name: pa.array([row[i] for row in found], kind) for i, (name, kind) in
                          enumerate((("range", pa.int64()), ("slice", pa.int64()), ("prints", pa.binary())))})
 
-    return (docs.select(id_col, text_col).mapInArrow(batches, "slice long, range long, prints binary")
+    return (docs.select(id_col, text_col).mapInArrow(batches, "slice long, ranges binary, prints binary")
             .groupBy("slice").applyInArrow(later, "range long, slice long, prints binary"))
 
 
@@ -148,8 +156,8 @@ def _occurrences(hashes: np.ndarray, pieces: np.ndarray, half: int) -> Iterator[
         found = np.fromiter((x for pair in automaton.iter(stream.tobytes().decode("utf-32-le")) for x in pair), np.int64).reshape(-1, 2)
         begin = np.searchsorted(place, found[:, 0] + 1) - half + 1
         pairs = np.cumsum(kinds[found[:, 1]])
-        for start in range(0, int(pairs[-1]) if len(pairs) else 0, 100_000):
-            pair = np.arange(start, min(start + 100_000, int(pairs[-1])))
+        for start in range(0, int(pairs[-1]) if len(pairs) else 0, PAIRS):
+            pair = np.arange(start, min(start + PAIRS, int(pairs[-1])))
             row = np.searchsorted(pairs, pair, "right")
             yield pieces[ends[found[row, 1]] - (pairs[row] - pair)], begin[row]
 

@@ -64,7 +64,7 @@ def fingerprints(words: Words, width: int) -> np.ndarray:
     if len(some):
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         at = (np.cumsum(per_text) - per_text)[some]
-        ones = np.add.reduceat(bits, at, axis=0, dtype=np.int64)
+        ones = np.add.reduceat(bits, at, axis=0, dtype=np.uint32)
         major = np.packbits(ones * 2 > per_text[some][:, None], axis=1, bitorder="little")
         found[some] = np.ascontiguousarray(major).view(np.uint64)[:, 0]
     return found
@@ -130,7 +130,7 @@ def leaf_groups(prints: np.ndarray, home: np.ndarray, max_bits: int) -> np.ndarr
     """For each fingerprint of a leaf, the first one (by position) that links lead to."""
     label = np.arange(len(prints))
     own = np.flatnonzero(home)
-    step = max(1, 4_000_000 // max(1, len(prints)))
+    step = max(1, 1_000_000 // max(1, len(prints)))
     for low in range(0, len(own), step):
         rows = own[low: low + step]
         a, b = np.nonzero(np.bitwise_count(prints[rows][:, None] ^ prints[None, :]) <= max_bits)
