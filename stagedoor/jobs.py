@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagedoor.model import Venue
 from stagedoor.plans import reports
 from stagedoor.sources.tables import read_table, read_venue
 
@@ -210,10 +211,10 @@ def register_clients(spark: SparkSession, folder: str, out: str | None = None) -
 
     from stagedoor.operators.booking import register_clients as judge
     from stagedoor.operators.ids import max_id
-    from stagedoor.sources.store import record_last_id, write_table
+    from stagedoor.sources.store import last_issued_id, record_last_id, write_table
 
     out = _out(spark, out, "registrations")
-    last = max_id(read_table(spark, folder, "patrons"), "client_id")
+    last = max(max_id(read_table(spark, folder, "patrons"), "client_id"), last_issued_id(spark, out, "patrons") or 0)
     outcomes = judge(read_table(spark, folder, "registrations"), last)
     accepted = outcomes.where(F.col("status") == "accepted")
     write_table(accepted.select("client_id", "name", "surname", F.col("age").cast("smallint").alias("age"), "email"),
@@ -225,6 +226,16 @@ def register_clients(spark: SparkSession, folder: str, out: str | None = None) -
     return outcomes.select("request_seq", "status", "reason", "client_id")
 
 
+def _with_booked(spark: SparkSession, v: Venue, out: str) -> Venue:
+    """The venue with the tickets that earlier batches have booked into ``out``."""
+    import os
+
+    from stagedoor.sources.store import read_or_none
+
+    booked = read_or_none(spark, os.path.join(out, "tickets"))
+    return v if booked is None else Venue(**{**v.tables(), "tickets": v.tickets.unionByName(booked)})
+
+
 def _write_booking(spark: SparkSession, out: str, outcomes: DataFrame, last_ticket: int, as_of,
                    rejected_name: str) -> None:
     import os
@@ -252,11 +263,13 @@ def book_tickets_by_id(spark: SparkSession, folder: str, out: str | None = None,
     """
     from stagedoor.operators.booking import book_by_id
     from stagedoor.operators.ids import max_id
+    from stagedoor.sources.store import last_issued_id
 
     out = _out(spark, out, "bookings-by-id")
-    v = read_venue(spark, folder)
-    last = max_id(v.tickets, "ticket_id")
-    outcomes = book_by_id(read_table(spark, folder, "ticket_requests"), v, last)
+    v = _with_booked(spark, read_venue(spark, folder), out)
+    last = max(max_id(v.tickets, "ticket_id"), last_issued_id(spark, out, "tickets") or 0)
+    # Pinned, since the batch is judged by the tickets that it then adds to.
+    outcomes = book_by_id(read_table(spark, folder, "ticket_requests"), v, last).checkpoint()
     _write_booking(spark, out, outcomes, last, as_of, "rejected_ticket_requests")
     return outcomes.select("request_seq", "status", "reason", "ticket_id")
 
@@ -276,34 +289,38 @@ def book_tickets_by_name(spark: SparkSession, folder: str, out: str | None = Non
     """
     from stagedoor.operators.booking import book_by_name
     from stagedoor.operators.ids import max_id
+    from stagedoor.sources.store import last_issued_id
 
     out = _out(spark, out, "bookings-by-name")
-    v = read_venue(spark, folder)
-    last = max_id(v.tickets, "ticket_id")
-    outcomes = book_by_name(read_table(spark, folder, "booking_requests"), v, last)
+    v = _with_booked(spark, read_venue(spark, folder), out)
+    last = max(max_id(v.tickets, "ticket_id"), last_issued_id(spark, out, "tickets") or 0)
+    # Pinned, since the batch is judged by the tickets that it then adds to.
+    outcomes = book_by_name(read_table(spark, folder, "booking_requests"), v, last).checkpoint()
     if on_error == "raise":
-        refused = outcomes.where(F.col("status") == "rejected").select("request_seq", "reason").limit(20).collect()
+        refused = outcomes.where(F.col("status") == "rejected").groupBy("reason").count().orderBy("reason").collect()
         if refused:
-            raise ValueError(f"booking batch refused; first refusals: {[tuple(r) for r in refused]}")
+            raise ValueError(f"booking batch refused; requests by reason: {dict(map(tuple, refused))}")
     _write_booking(spark, out, outcomes, last, as_of, "rejected_booking_requests")
     return outcomes
 
 
 def audit_log_for_outcomes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, include_rejected: bool = False,
                            last_log_id: int = 0, out: str | None = None) -> DataFrame:
-    """Audit trail of the id-based booking batch, appended to ``out/logs``."""
+    """Audit trail of the id-based booking batch, appended to ``out/logs``; log ids go on from earlier batches."""
     import os
 
     from stagedoor.operators.booking import audit_log, book_by_id
     from stagedoor.operators.ids import max_id
-    from stagedoor.sources.store import write_table
+    from stagedoor.sources.store import last_issued_id, record_last_id, write_table
 
     out = _out(spark, out, "audit-log")
     v = read_venue(spark, folder)
     outcomes = book_by_id(read_table(spark, folder, "ticket_requests"), v, max_id(v.tickets, "ticket_id"))
-    logs = audit_log(outcomes, as_of, include_rejected, last_log_id)
+    last_log_id = max(last_log_id, last_issued_id(spark, out, "logs") or 0)
+    logs = audit_log(outcomes, as_of, include_rejected, last_log_id).checkpoint()
     write_table(logs, os.path.join(out, "logs"), mode="append")
-    return spark.read.parquet(os.path.join(out, "logs"))
+    record_last_id(spark, out, "logs", last_log_id + logs.count())
+    return logs
 
 
 # ---------------------------------------------------------------- streams

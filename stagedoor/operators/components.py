@@ -6,7 +6,7 @@ edges are never expanded into node pairs, so a huge group costs no more than its
 member count.
 
 Each round contracts the graph: every component joins the one with the smallest
-label that it shares a group with, chains of such joins are shortened, and the
+label that it shares a group with, chains of such joins are followed to their end, and the
 memberships are rewritten between the components that are left.  Components at
 least about halve in number each round, so a chain of n links takes about log2(n)
 rounds; the loop ends when nothing joins any more.  Every round is checkpointed,
@@ -35,10 +35,12 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
         joins = edges.join(smallest, "group").groupBy("part").agg(F.min("low").alias("into")).checkpoint()
         if joins.where("into < part").isEmpty():
             break
-        for _ in range(2):
+        moving = True
+        while moving:  # follow each chain of joins to its end, twice as far every time
             onward = joins.select(F.col("part").alias("into"), F.col("into").alias("next"))
-            joins = joins.join(onward, "into").select("part", F.col("next").alias("into"))
-        joins = joins.checkpoint()
+            further = joins.join(onward, "into").select("part", "into", "next").checkpoint()
+            joins = further.select("part", F.col("next").alias("into"))
+            moving = not further.where("next < into").isEmpty()
         labels = (labels.join(joins.withColumnRenamed("part", "component"), "component")
                   .select("node", F.col("into").alias("component")).checkpoint())
         edges = edges.join(joins, "part").select(F.col("into").alias("part"), "group").distinct().checkpoint()

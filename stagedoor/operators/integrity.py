@@ -6,6 +6,7 @@ Parquet tables enforce no keys or constraints, so each rule is a job that finds
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -153,7 +154,7 @@ def key_collisions(v: Venue, table_name: str, mapping: dict[int, int]) -> list[i
     as the mapping.
     """
     news = list(mapping.values())
-    twice = {k for k in news if news.count(k) > 1}
+    twice = {k for k, n in Counter(news).items() if n > 1}
     spark = v.halls.sparkSession
     key = PRIMARY_KEY[table_name]
     stays = (
@@ -177,7 +178,7 @@ def cascade_update(v: Venue, table_name: str, mapping: dict[int, int]) -> tuple[
     if collisions:
         raise KeyCollision(table_name, collisions)
     spark = v.halls.sparkSession
-    pairs = spark.createDataFrame([(int(a), int(b)) for a, b in mapping.items()], "_old bigint, _new bigint")
+    pairs = spark.createDataFrame([(int(a), int(b)) for a, b in mapping.items() if a != b], "_old bigint, _new bigint")
     targets = [(table_name, PRIMARY_KEY[table_name])] + [
         (child, column) for child, column, parent in REFERENCES if parent == table_name]
     changes = []
@@ -185,10 +186,10 @@ def cascade_update(v: Venue, table_name: str, mapping: dict[int, int]) -> tuple[
     for name, column in targets:
         key = PRIMARY_KEY[name]
         rows = updated[name]
-        joined = rows.join(F.broadcast(pairs), rows[column] == pairs._old, "left")
+        joined = rows.join(pairs, rows[column] == pairs._old, "left")
         new_value = F.coalesce(pairs._new, rows[column])
         updated[name] = joined.select(*[new_value.alias(c) if c == column else rows[c] for c in rows.columns])
-        changed = distinct_rows(name, rows).join(F.broadcast(pairs), F.col(column) == pairs._old)
+        changed = distinct_rows(name, rows).join(pairs, F.col(column) == pairs._old)
         new_id = F.col("_new") if column == key else F.col(key)
         changes.append(changed.select(F.lit(name).alias("table_name"), new_id.alias("id"),
                                       F.lit(column).alias("column_name"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -149,20 +151,18 @@ def client_segments(v: Venue, k: int = 6, seed: int = 7) -> DataFrame:
         "client_id", "segment", "age", "tickets", "money_spent", "titles", "halls", "top_hall_share", "top_title_share")
 
 
-def title_demand_forecast(v: Venue, cutoff, history_months: int = 12) -> DataFrame:
+def title_demand_forecast(v: Venue, cutoff, half_life_days: float = 365.0) -> DataFrame:
     """Forecast tickets per title and month of performance for months after ``cutoff``.
 
     Each scheduled performance after the cut-off is expected to fill its hall
-    at its title's occupancy over the ``history_months`` before the cut-off,
-    smoothed toward the overall occupancy; forecasts are summed per title and
+    at its title's occupancy before the cut-off, where a performance counts half as
+    much for every ``half_life_days`` it lies back, smoothed toward the overall occupancy; forecasts are summed per title and
     month.  Tickets already sold for those performances are shown alongside.
     """
     cut = as_of_date(cutoff)
-    start = (cut.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-    for _ in range(history_months - 1):
-        start = (start - dt.timedelta(days=1)).replace(day=1)
     sales = show_sales(v).withColumn("_title", folded("show_name"))
-    past = sales.where((F.col("show_date") >= F.lit(start)) & (F.col("show_date") <= F.lit(cut)))
+    share = F.pow(F.lit(0.5), F.datediff(F.lit(cut), "show_date") / half_life_days)
+    past = sales.where(F.col("show_date") <= F.lit(cut)).select("_title", *[(F.col(c) * share).alias(c) for c in ("sold", "capacity")])
     overall = past.agg(F.sum("sold") / F.sum("capacity")).first()[0] or 0.0
     weight = PRIOR_WEIGHT * 100.0
     rates = past.groupBy("_title").agg(

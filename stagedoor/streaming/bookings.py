@@ -53,7 +53,9 @@ class StreamBooker:
             # lowest can match, which lets Parquet statistics skip old files.
             requests = requests.join(
                 seen.where(F.col("request_seq") >= lowest).select("request_seq"), "request_seq", "left_anti")
-            sold = sold.unionByName(self._earlier(spark, "tickets", batch_id).select("show_id", "seat_id"))
+            booked = self._earlier(spark, "tickets", batch_id)
+            if booked is not None:  # none yet if all requests so far were refused
+                sold = sold.unionByName(booked.select("show_id", "seat_id"))
             ids = self._earlier(spark, "last_ids", batch_id).agg(
                 F.max("last_ticket_id"), F.max("last_log_id")).first()
             last_ticket = max(last_ticket, ids[0] or 0)

@@ -1,8 +1,8 @@
-"""A small venue with the shape of the original demo data, built in code.
+"""A small made-up venue for tests whose results can be worked out by hand.
 
-Three halls with three priced rows each, four performances (one title twice),
-thirty buyers and twenty-nine tickets; the names, emails (on invented ``.test``
-domains) and titles are made up for the tests.
+Two halls, four performances and four buyers, chosen for the edge cases: a title that plays
+twice, a performance without tickets, a seat sold for a past performance only, a seat sold for a
+past and a coming one, and a buyer without tickets.
 """
 
 from __future__ import annotations
@@ -13,49 +13,28 @@ from decimal import Decimal
 
 from stagedoor.model import SCHEMAS
 
-HALLS = [(1, "Main"), (2, "Studio"), (3, "Attic")]
-# hall_id: (first row id, seats per row, prices of rows 1..3)
-LAYOUT = {1: (1, 6, (100, 80, 60)), 2: (4, 4, (120, 100, 80)), 3: (7, 2, (150, 130, 110))}
-SHOWS = [
-    (1, "Alpha", dt.date(2021, 7, 21), 18 * 3600, 21 * 3600, 1, 1),
-    (2, "Beta", dt.date(2021, 7, 25), 16 * 3600, 20 * 3600 + 900, 2, 2),
-    (3, "Gamma", dt.date(2021, 7, 15), 18 * 3600 + 900, 20 * 3600 + 1800, 1, 3),
-    (4, "Gamma", dt.date(2021, 3, 12), 16 * 3600 + 900, 18 * 3600 + 1800, 1, 3),
-]
-AGES = [18, 32, 28, 15, 16, 21, 17, 18, 45, 60, 18, 28, 29, 37, 30, 28, 15, 21, 25, 45, 60, 25, 30, 35, 40, 20,
-        22, 32, 42, 51]
-MAILBOX = {3, 5, 8, 15, 17, 18, 19, 20, 21}
-SKRZYNKA = {2, 30}
-# client/show/seat of tickets 1..29
-TICKETS = """1/1/1 2/2/19 3/2/20 4/1/2 5/3/31 6/3/35 7/1/3 8/4/31 9/4/35 10/4/32 11/1/7 12/1/9 13/1/12 14/1/14
-15/1/17 16/1/18 17/2/28 18/2/25 19/2/22 20/2/30 21/1/4 22/1/11 23/1/13 24/1/15 2/1/5 26/2/21 27/2/23 28/2/24
-1/3/36""".split()
-
-
-def _email(i: int) -> str:
-    if i in (20, 21):
-        return "c19@mailbox.test"
-    domain = "mailbox.test" if i in MAILBOX else "skrzynka.test" if i in SKRZYNKA else "poczta.test"
-    return f"c{i}@{domain}"
+#: Harbour has rows 1 (seats 1, 2) and 2 (seats 3, 4); Loft has row 3 (seats 5 to 7).
+ROWS = {
+    "halls": [(1, "Harbour"), (2, "Loft")],
+    "seat_rows": [(1, 1, 2, Decimal("40.00")), (2, 2, 2, Decimal("25.00")), (3, 1, 3, Decimal("30.00"))],
+    "seats": [(1, 1, 1, 1), (2, 2, 1, 1), (3, 3, 2, 1), (4, 4, 2, 1), (5, 1, 3, 2), (6, 2, 3, 2), (7, 3, 3, 2)],
+    "shows": [
+        (1, "Tide", dt.date(2030, 5, 2), 70_200, 77_400, "I. Vale", "P. Orr", 1, 1),
+        (2, "Tide", dt.date(2030, 5, 9), 70_200, 77_400, "I. Vale", "P. Orr", 1, 2),
+        (3, "Ember", dt.date(2029, 12, 30), 50_400, 55_800, "K. Hale", "P. Orr", 0, 1),
+        (4, "Quill", dt.date(2030, 6, 1), 68_400, 73_800, None, "R. Voss", 0, 1),
+    ],
+    "patrons": [
+        (1, "Ana", "Reed", 17, "ana@reef.test"), (2, "Bo", "Lind", 30, "bo@reef.test"),
+        (3, "Cy", "Moss", 17, "cy@dune.test"), (4, "Di", "Fern", 19, "di@dune.test"),
+    ],
+    # ticket, seat, show, buyer
+    "tickets": [(1, 1, 1, 1), (2, 3, 1, 2), (3, 5, 2, 1), (4, 4, 3, 3), (5, 1, 3, 2)],
+}
 
 
 def seed_rows() -> dict[str, list[tuple]]:
-    seat_rows, seats = [], []
-    seat_id = 0
-    for hall, (first_row, per_row, prices) in LAYOUT.items():
-        number = 0
-        for r in range(3):
-            row_id = first_row + r
-            seat_rows.append((row_id, r + 1, per_row, Decimal(prices[r]).quantize(Decimal("0.01"))))
-            for _ in range(per_row):
-                seat_id += 1
-                number += 1
-                seats.append((seat_id, number, row_id, hall))
-    patrons = [(i, f"N{i}", f"S{i}", AGES[i - 1], _email(i)) for i in range(1, 31)]
-    tickets = [(t + 1, int(s), int(sh), int(c)) for t, (c, sh, s) in enumerate(x.split("/") for x in TICKETS)]
-    shows = [(i, n, d, b, e, "Author", "Director", br, h) for i, n, d, b, e, br, h in SHOWS]
-    return {"halls": HALLS, "seat_rows": seat_rows, "seats": seats, "shows": shows, "patrons": patrons,
-            "tickets": tickets}
+    return {name: list(rows) for name, rows in ROWS.items()}
 
 
 def write_seed(spark, folder: str, rows: dict[str, list[tuple]] | None = None) -> str:

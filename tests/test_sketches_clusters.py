@@ -100,3 +100,11 @@ def test_identity_clusters_equal_union_find(spark, sf001):
     expected = {cid: (find(cid), sizes[find(cid)]) for cid in parent}
     assert got == expected
     assert any(size > 1 for _, size in got.values())
+
+
+def test_long_chain_is_one_cluster(spark):
+    from stagedoor.operators.components import connected_components
+
+    nodes = spark.range(2000).withColumnRenamed("id", "node")
+    links = nodes.selectExpr("node", "node as group").unionAll(nodes.selectExpr("node", "node + 1 as group"))
+    assert [r.component for r in connected_components(nodes, links).select("component").distinct().collect()] == [0]

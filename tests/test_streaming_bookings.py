@@ -66,3 +66,20 @@ def test_micro_batches_restart_and_replay(spark, sf001, scratch_dir):
     assert tickets.select("show_id", "seat_id").distinct().count() == tickets.count()
     logs = spark.read.parquet(os.path.join(out, "logs"))
     assert logs.count() == 2 * tickets.count() == logs.select("log_id").distinct().count()
+
+
+def test_stream_may_start_with_refused_requests_only(spark, scratch_dir):
+    """Made-up requests: the first micro-batch comes from an unknown buyer."""
+    import datetime as dt
+    import os
+
+    from stagedoor.model import SCHEMAS
+    from stagedoor.sources.tables import read_venue
+    from stagedoor.streaming.bookings import StreamBooker
+    from tests.seed_fixture import write_seed
+
+    booker = StreamBooker(read_venue(spark, write_seed(spark, os.path.join(scratch_dir, "venue"))), os.path.join(scratch_dir, "out"))
+    for number, request in enumerate([(1, 99, 4, 3), (2, 2, 4, 3), (3, 3, 4, 3)]):
+        booker(spark.createDataFrame([(*request, dt.datetime(2030, 1, 1))], SCHEMAS["ticket_requests"]), number)
+    got = {r.request_seq: (r.status, r.ticket_id) for r in spark.read.parquet(os.path.join(scratch_dir, "out", "outcomes")).collect()}
+    assert got == {1: ("rejected", None), 2: ("accepted", 6), 3: ("rejected", None)}

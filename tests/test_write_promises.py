@@ -21,9 +21,9 @@ def seed(spark):
 
 def test_signup_limits(spark):
     # Sign-up requests made up for the test: only the one aged 200 is valid.
-    rows = [(1, "Ann", "Lee", 200, "a@poczta.test"), (2, "Bob", "Lee", 256, "b@poczta.test"),
-            (3, "Cy", "Lee", -1, "c@poczta.test"), (4, "x" * 21, "Lee", 30, "d@poczta.test"),
-            (5, "Di", "Lee", 30, None), (6, "Ed", "", 40, "e@poczta.test"), (7, None, None, None, None)]
+    rows = [(1, "Ann", "Lee", 200, "a@dune.test"), (2, "Bob", "Lee", 256, "b@dune.test"),
+            (3, "Cy", "Lee", -1, "c@dune.test"), (4, "x" * 21, "Lee", 30, "d@dune.test"),
+            (5, "Di", "Lee", 30, None), (6, "Ed", "", 40, "e@dune.test"), (7, None, None, None, None)]
     got = {r.request_seq: (r.status, r.reason, r.client_id) for r in
            register_clients(spark.createDataFrame(rows, SCHEMAS["registrations"]), 31).collect()}
     assert got == {1: ("accepted", None, 32), 2: ("rejected", "age_out_of_range", None),
@@ -34,8 +34,8 @@ def test_signup_limits(spark):
 
 def test_booking_by_name_can_fail_before_any_write(spark, seed, scratch_dir):
     # One valid request and one from an unknown buyer (made up for the test).
-    requests = [(1, "N1", "S1", "c1@poczta.test", "Alpha", dt.date(2021, 7, 21), 6),
-                (2, "Nobody", "Here", "x@poczta.test", "Alpha", dt.date(2021, 7, 21), 8)]
+    requests = [(1, "Ana", "Reed", "ana@reef.test", "Tide", dt.date(2030, 5, 2), 4),
+                (2, "Nobody", "Here", "x@dune.test", "Tide", dt.date(2030, 5, 2), 2)]
     spark.createDataFrame(requests, SCHEMAS["booking_requests"]).coalesce(1).write.parquet(
         os.path.join(seed, "booking_requests.parquet"))
     out = os.path.join(scratch_dir, "strict")
@@ -44,7 +44,7 @@ def test_booking_by_name_can_fail_before_any_write(spark, seed, scratch_dir):
     assert not os.path.exists(os.path.join(out, "tickets"))
     kept = {r.request_seq: (r.status, r.reason, r.ticket_id) for r in
             jobs.book_tickets_by_name(spark, seed, out=os.path.join(scratch_dir, "lenient")).collect()}
-    assert kept == {1: ("accepted", None, 30), 2: ("rejected", "client_not_found", None)}
+    assert kept == {1: ("accepted", None, 6), 2: ("rejected", "client_not_found", None)}
     assert spark.read.parquet(os.path.join(scratch_dir, "lenient", "logs")).count() == 2
 
 
@@ -53,9 +53,9 @@ def test_fact_table_rerun_replaces_only_its_months(spark, seed, scratch_dir):
     facts = ticket_facts(read_venue(spark, seed))
     write_ticket_facts(facts, out)
     before = read_ticket_facts(spark, out).count()
-    july = facts.where(F.month("show_date") == 7).withColumn("client_credentials", F.lit("rerun"))
-    write_ticket_facts(july, out)
+    may = facts.where(F.month("show_date") == 5).withColumn("client_credentials", F.lit("rerun"))
+    write_ticket_facts(may, out)
     after = read_ticket_facts(spark, out)
     assert after.count() == before
-    assert after.where(F.month("show_date") == 3).where(F.col("client_credentials") == "rerun").count() == 0
-    assert after.where(F.month("show_date") == 7).where(F.col("client_credentials") != "rerun").count() == 0
+    assert after.where(F.month("show_date") == 12).where(F.col("client_credentials") == "rerun").count() == 0
+    assert after.where(F.month("show_date") == 5).where(F.col("client_credentials") != "rerun").count() == 0
