@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Stored tables, parents before children.
@@ -137,15 +137,22 @@ class Venue:
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self) if f.name != "copies_removed"}
 
-    @property
-    def unique_patrons(self) -> DataFrame:
-        """Patrons with repeated copies of a client row counted once."""
-        return self.patrons if self.copies_removed else self.patrons.dropDuplicates(["client_id"])
+    def patron_rows(self, *columns: Column | str) -> DataFrame:
+        """client_id and ``columns`` of each patron, repeated copies of a row counted once."""
+        return self.without_copies(self.patrons.select("client_id", *columns))
 
-    @property
-    def unique_tickets(self) -> DataFrame:
-        """Tickets with repeated copies of a ticket row counted once."""
-        return self.tickets if self.copies_removed else self.tickets.dropDuplicates(["ticket_id"])
+    def ticket_rows(self, *columns: Column | str) -> DataFrame:
+        """ticket_id and ``columns`` of each ticket, repeated copies of a row counted once."""
+        return self.without_copies(self.tickets.select("ticket_id", *columns))
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """``rows`` selected from patrons or tickets with their key, each once.
+
+        Copies agree in every column, so whole selected rows are compared: filters
+        still reach the scan, and a later join on one column is dealt out anew, which
+        lets Spark split a hot key.
+        """
+        return rows if self.copies_removed else rows.distinct()
 
     def snapshot(self, location: str) -> "Venue":
         """The six tables written once under ``location`` (a new folder), copies removed.
@@ -158,7 +165,8 @@ class Venue:
         import os
 
         spark = self.halls.sparkSession
-        tables = {**self.tables(), "patrons": self.unique_patrons, "tickets": self.unique_tickets}
+        tables = {**self.tables(), "patrons": self.without_copies(self.patrons),
+                  "tickets": self.without_copies(self.tickets)}
         frozen = {}
         for name, df in tables.items():
             path = os.path.join(location, name)

@@ -39,18 +39,20 @@ def id_lookup_failures(requests: DataFrame, v: Venue) -> DataFrame:
     """Add ``reason`` for requests whose client, show or seat id is unknown.
 
     First failure wins: client_not_found (null or not in patrons),
-    show_not_found, seat_not_found (null or not in seats).
+    show_not_found, seat_not_found (null or not in seats).  ``requests`` holds
+    each request once; repeated patron rows are settled after the joins, where
+    Spark can split a hot client or performance.
     """
-    clients = v.patrons.select("client_id").distinct().withColumn("_client_ok", F.lit(True))
-    shows = v.shows.select("show_id").distinct().withColumn("_show_ok", F.lit(True))
-    seats = v.seats.select("seat_id").distinct().withColumn("_seat_ok", F.lit(True))
+    clients = v.patrons.select("client_id", F.lit(True).alias("_client_ok"))
+    shows = v.shows.select("show_id", F.lit(True).alias("_show_ok"))
+    seats = v.seats.select("seat_id", F.lit(True).alias("_seat_ok"))
     checked = (requests.join(clients, "client_id", "left")
                .join(shows, "show_id", "left")
                .join(seats, "seat_id", "left"))
     reason = (F.when(F.col("_client_ok").isNull(), F.lit("client_not_found"))
               .when(F.col("_show_ok").isNull(), F.lit("show_not_found"))
               .when(F.col("_seat_ok").isNull(), F.lit("seat_not_found")))
-    return checked.select(*requests.columns, reason.alias("reason"))
+    return v.without_copies(checked.select(*requests.columns, reason.alias("reason")))
 
 
 def guard_seats(candidates: DataFrame, sold: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def resolve_natural_keys(requests: DataFrame, v: Venue) -> DataFrame:
     Dimensions are grouped by their match keys first, so each request meets
     at most one row per lookup.
     """
-    people = v.unique_patrons.where(
+    people = v.patron_rows("name", "surname", "email").where(
         F.col("name").isNotNull() & F.col("surname").isNotNull() & F.col("email").isNotNull())
     client_keys = people.groupBy(
         folded("name").alias("_k_name"), folded("surname").alias("_k_surname"), folded("email").alias("_k_email"),

@@ -12,8 +12,8 @@ from stagedoor.plans.common import label_groups
 
 def _held_tickets(v: Venue) -> DataFrame:
     """Distinct tickets whose client is a patron and whose show exists."""
-    return (v.unique_tickets.select("ticket_id", "show_id", "client_id")
-            .join(v.patrons.select("client_id").distinct(), "client_id", "left_semi")
+    return (v.ticket_rows("show_id", "client_id")
+            .join(v.patrons.select("client_id"), "client_id", "left_semi")
             .join(v.shows.select("show_id"), "show_id", "left_semi"))
 
 
@@ -43,11 +43,11 @@ def repeat_buyers(v: Venue) -> DataFrame:
 
 def buyer_age_profile_by_title(v: Venue) -> DataFrame:
     """Distinct buyers of each title and their ages (mean, range, minors)."""
-    pairs = (v.unique_tickets.select("show_id", "client_id").where(F.col("client_id").isNotNull()).distinct()
+    pairs = (v.ticket_rows("show_id", "client_id").where(F.col("client_id").isNotNull()).distinct()
              .join(v.shows.select("show_id", "show_name"), "show_id"))
     buyers = (pairs.groupBy(folded("show_name").alias("_k"), "client_id")
               .agg(F.min("show_name").alias("show_name"))
-              .join(v.unique_patrons.where(F.col("age").isNotNull()).select("client_id", "age"), "client_id"))
+              .join(v.patron_rows("age").where(F.col("age").isNotNull()), "client_id"))
     return (buyers.groupBy("_k")
             .agg(F.min("show_name").alias("show_name"), F.count(F.lit(1)).alias("buyers"),
                  F.avg("age").alias("avg_age"), F.min("age").alias("min_age"), F.max("age").alias("max_age"),

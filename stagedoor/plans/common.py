@@ -43,7 +43,7 @@ def show_earnings(v: Venue) -> DataFrame:
     show_id, show_name, show_date, hall_id, tickets, revenue (decimal(15,2)).
     """
     per_show = (
-        v.unique_tickets.select("show_id", "seat_id")
+        v.ticket_rows("show_id", "seat_id")
         .join(priced_seats(v).select("seat_id", "seat_hall_id", "seat_price"), "seat_id")
         .groupBy("show_id", "seat_hall_id")
         .agg(F.count(F.lit(1)).alias("tickets"), F.sum("seat_price").alias("revenue"))

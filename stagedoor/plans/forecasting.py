@@ -112,7 +112,7 @@ def sellout_prediction(v: Venue, as_of) -> DataFrame:
 
 def buyer_profiles(v: Venue) -> DataFrame:
     """Per buyer: age, tickets, spend, titles, halls and loyalty to the favourite hall and title."""
-    tickets = (v.unique_tickets.select("client_id", "show_id", "seat_id").where(F.col("client_id").isNotNull())
+    tickets = (v.ticket_rows("client_id", "show_id", "seat_id").where(F.col("client_id").isNotNull())
                .join(v.shows.select("show_id", "show_name", "hall_id"), "show_id")
                .join(priced_seats(v).select("seat_id", "seat_price"), "seat_id"))
     per_hall = tickets.groupBy("client_id", "hall_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -121,7 +121,7 @@ def buyer_profiles(v: Venue) -> DataFrame:
     title_stats = per_title.groupBy("client_id").agg(F.count(F.lit(1)).alias("titles"), F.max("_n").alias("_top_title"))
     spend = tickets.groupBy("client_id").agg(F.count(F.lit(1)).alias("tickets"),
                                              F.sum("seat_price").cast("double").alias("money_spent"))
-    people = v.unique_patrons.select("client_id", "age")
+    people = v.patron_rows("age")
     return (spend.join(people, "client_id").join(hall_stats, "client_id").join(title_stats, "client_id")
             .select("client_id", "age", "tickets", "money_spent", "titles", "halls",
                     (F.col("_top_hall") / F.col("tickets")).alias("top_hall_share"),

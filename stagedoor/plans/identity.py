@@ -24,7 +24,7 @@ def client_identity_clusters(v: Venue) -> DataFrame:
     Emails and names compare ignoring case and accents.  Returns client_id,
     cluster_id (smallest id in the cluster) and cluster_size.
     """
-    clients = v.unique_patrons
+    clients = v.patron_rows("name", "surname", "age", "email")
     by_email = _groups(clients.where(F.col("email").isNotNull()), [folded("email")], 0)
     named = clients.where(F.col("age").isNotNull() & full_name().isNotNull())
     by_name = _groups(named, [folded(full_name()), F.col("age")], 1)

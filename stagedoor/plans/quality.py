@@ -19,7 +19,7 @@ def double_booked_seats(v: Venue) -> DataFrame:
     Counts are taken with a partial aggregation first; only the few doubly
     sold pairs are joined back to list their ticket ids.
     """
-    tickets = v.unique_tickets.select("ticket_id", "show_id", "seat_id")
+    tickets = v.ticket_rows("show_id", "seat_id")
     doubled = (tickets.groupBy("show_id", "seat_id")
                .agg(F.count(F.lit(1)).alias("ticket_count"), F.min("ticket_id").alias("first_ticket_id"))
                .where(F.col("ticket_count") >= 2))
@@ -32,7 +32,7 @@ def double_booked_seats(v: Venue) -> DataFrame:
 def wrong_hall_tickets(v: Venue) -> DataFrame:
     """Tickets whose seat lies in another hall than their performance."""
     return (
-        v.unique_tickets.select("ticket_id", "show_id", "seat_id")
+        v.ticket_rows("show_id", "seat_id")
         .join(v.shows.select("show_id", F.col("hall_id").alias("show_hall_id")), "show_id")
         .join(v.seats.select("seat_id", F.col("hall_id").alias("seat_hall_id")), "seat_id")
         .where(F.col("show_hall_id") != F.col("seat_hall_id"))
@@ -53,13 +53,13 @@ def _shared(df: DataFrame, text: str, out: str) -> DataFrame:
 
 def namesake_clients(v: Venue) -> DataFrame:
     """Full names shared by several client ids."""
-    named = v.unique_patrons.select("client_id", full_name().alias("_name")).where(F.col("_name").isNotNull())
+    named = v.patron_rows(full_name().alias("_name")).where(F.col("_name").isNotNull())
     return _shared(named, "_name", "client_credentials")
 
 
 def shared_email_clients(v: Venue) -> DataFrame:
     """Email addresses used by several client ids."""
-    mails = v.unique_patrons.select("client_id", "email").where(F.col("email").isNotNull())
+    mails = v.patron_rows("email").where(F.col("email").isNotNull())
     return _shared(mails.withColumnRenamed("email", "_mail"), "_mail", "email")
 
 
@@ -144,7 +144,7 @@ def duplicate_registration_candidates(v: Venue, registrations: DataFrame) -> Dat
     complete = F.col("name").isNotNull() & F.col("surname").isNotNull() & F.col("email").isNotNull()
     regs = registrations.select("request_seq", *[folded(c).alias(f"_k_{c}") for c in keys]).where(
         F.col("_k_name").isNotNull() & F.col("_k_surname").isNotNull() & F.col("_k_email").isNotNull())
-    known = (v.unique_patrons.where(complete)
+    known = (v.patron_rows(*keys).where(complete)
              .groupBy(*[folded(c).alias(f"_k_{c}") for c in keys])
              .agg(F.min("client_id").alias("matched_client_id")))
     firsts = regs.groupBy(*[f"_k_{c}" for c in keys]).agg(F.min("request_seq").alias("_first"))

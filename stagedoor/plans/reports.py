@@ -69,9 +69,11 @@ def upcoming_ticket_details(v: Venue, as_of) -> DataFrame:
     """
     shows = v.shows.where(upcoming("show_date", as_of)).select(
         "show_id", "show_name", "show_date", "beginning", "ending", "breaks")
-    clients = v.unique_patrons.select("client_id", full_name().alias("client_credentials"))
+    clients = v.patron_rows(full_name().alias("client_credentials"))
+    upcoming_tickets = (v.tickets.select("ticket_id", "show_id", "seat_id", "client_id")
+                        .join(shows.select("show_id"), "show_id", "left_semi"))
     return (
-        v.unique_tickets.select("show_id", "seat_id", "client_id")
+        v.without_copies(upcoming_tickets)
         .join(shows, "show_id")
         .join(priced_seats(v).select("seat_id", "seat_number", "row_nr"), "seat_id")
         .join(clients, "client_id")
@@ -92,9 +94,9 @@ def seat_occupancy(v: Venue, as_of) -> DataFrame:
     """
     shows = v.shows.where(upcoming("show_date", as_of)).select("show_id")
     seats = v.seats.select("seat_id", "seat_number", "row_id", "hall_id")
+    upcoming_tickets = v.tickets.select("ticket_id", "seat_id", "show_id").join(shows, "show_id", "left_semi")
     upcoming_pairs = (
-        v.unique_tickets.select("ticket_id", "seat_id", "show_id")
-        .join(shows, "show_id", "left_semi")
+        v.without_copies(upcoming_tickets)
         .join(seats, "seat_id")
         .select("seat_number", "row_id", "hall_id", F.col("ticket_id").alias("assigned_ticket_id"))
     )
@@ -113,7 +115,7 @@ def seat_occupancy(v: Venue, as_of) -> DataFrame:
 
 def tickets_per_show(v: Venue) -> DataFrame:
     """All-time tickets per title, where an unsold performance counts as one."""
-    per_show = v.unique_tickets.groupBy("show_id").agg(F.count(F.lit(1)).alias("n"))
+    per_show = v.ticket_rows("show_id").groupBy("show_id").agg(F.count(F.lit(1)).alias("n"))
     counted = (
         v.shows.select("show_id", "show_name")
         .join(per_show, "show_id", "left")
@@ -125,7 +127,7 @@ def tickets_per_show(v: Venue) -> DataFrame:
 
 def _per_client_name(per_client: DataFrame, v: Venue, measure: str, out: str) -> DataFrame:
     """Join per-client sums to the buyers' full names and merge namesakes."""
-    clients = v.unique_patrons.select("client_id", full_name().alias("client_credentials"))
+    clients = v.patron_rows(full_name().alias("client_credentials"))
     named = per_client.join(clients, "client_id")
     return label_groups(named, ["client_credentials"], [], [F.sum(measure).alias(out)])
 
@@ -133,7 +135,7 @@ def _per_client_name(per_client: DataFrame, v: Venue, measure: str, out: str) ->
 def tickets_per_client(v: Venue) -> DataFrame:
     """Tickets per buyer full name, most first; buyers without tickets are absent."""
     per_client = (
-        v.unique_tickets.where(F.col("client_id").isNotNull())
+        v.ticket_rows("client_id").where(F.col("client_id").isNotNull())
         .groupBy("client_id").agg(F.count(F.lit(1)).alias("n"))
     )
     grouped = _per_client_name(per_client, v, "n", "all_tickets_count")
@@ -146,7 +148,7 @@ def tickets_per_client(v: Venue) -> DataFrame:
 def young_clients_by_age(v: Venue, max_age: int = 18) -> DataFrame:
     """Clients per age for ages up to and including ``max_age``."""
     return (
-        v.unique_patrons.where(F.col("age") <= max_age)
+        v.patron_rows("age").where(F.col("age") <= max_age)
         .groupBy("age").agg(F.count(F.lit(1)).alias("people_amount"))
         .select("people_amount", "age")
     )
@@ -159,7 +161,7 @@ def client_spend(v: Venue) -> DataFrame:
     count.
     """
     per_client = (
-        v.unique_tickets.select("client_id", "seat_id")
+        v.ticket_rows("client_id", "seat_id")
         .where(F.col("client_id").isNotNull())
         .join(priced_seats(v).select("seat_id", "seat_price"), "seat_id")
         .groupBy("client_id").agg(F.sum("seat_price").alias("spent"))
@@ -190,9 +192,10 @@ def email_domain_counts(v: Venue, suffix: str = "poczta.test") -> DataFrame:
     The suffix need not start at a dot, so ``mail.<suffix>`` and
     ``not<suffix>`` are groups of their own.
     """
-    domains = v.unique_patrons.where(F.col("email").isNotNull()).select(
-        email_domain("email").alias("email_address"))
-    grouped = label_groups(domains, ["email_address"], [], [F.count(F.lit(1)).alias("people_amount")])
+    spellings = (v.patron_rows(email_domain("email").alias("email_address"))
+                 .where(F.col("email_address").isNotNull())
+                 .groupBy("email_address").agg(F.count(F.lit(1)).alias("_n")))
+    grouped = label_groups(spellings, ["email_address"], [], [F.sum("_n").cast("bigint").alias("people_amount")])
     return (
         grouped.where(F.lower("email_address").endswith(suffix.lower()))
         .select("people_amount", "email_address")
@@ -213,10 +216,12 @@ def tickets_for_show(v: Venue, show_name: str, show_date) -> DataFrame:
         .select("show_id", "show_name", "show_date", "beginning", "ending", "hall_id")
         .join(v.halls.select("hall_id", "hall_name"), "hall_id")
     )
-    clients = v.unique_patrons.select("client_id", full_name().alias("client_credentials"))
+    clients = v.patron_rows(full_name().alias("client_credentials"))
     seats = priced_seats(v).select("seat_id", "seat_number", "seat_hall_id", "row_nr", "seat_price")
+    listed = (v.tickets.select("ticket_id", "show_id", "seat_id", "client_id")
+              .join(shows.select("show_id"), "show_id", "left_semi"))
     return (
-        v.unique_tickets.select("ticket_id", "show_id", "seat_id", "client_id")
+        v.without_copies(listed)
         .join(shows, "show_id")
         .join(seats, "seat_id")
         .where(F.col("seat_hall_id") == F.col("hall_id"))

@@ -79,9 +79,9 @@ def top_clients_by_spend(v: Venue, k: int = 100) -> DataFrame:
     Every partition keeps its own best ``k`` before the merge, so only
     ``k`` rows per partition travel.
     """
-    clients = v.patrons.select("client_id").distinct()
+    clients = v.patrons.select("client_id")
     per_client = (
-        v.unique_tickets.select("client_id", "seat_id")
+        v.ticket_rows("client_id", "seat_id")
         .join(clients, "client_id", "left_semi")
         .join(priced_seats(v).select("seat_id", "seat_price"), "seat_id")
         .groupBy("client_id").agg(F.count(F.lit(1)).alias("tickets"),
@@ -94,10 +94,10 @@ def top_clients_by_spend(v: Venue, k: int = 100) -> DataFrame:
 
 def ticket_facts(v: Venue) -> DataFrame:
     """One flat row per ticket with its performance, hall, seat, row, price and buyer."""
-    clients = v.unique_patrons.select("client_id", full_name().alias("client_credentials"))
+    clients = v.patron_rows(full_name().alias("client_credentials"))
     shows = v.shows.select("show_id", "show_name", "show_date", "hall_id")
     return (
-        v.unique_tickets.select("ticket_id", "show_id", "seat_id", "client_id")
+        v.ticket_rows("show_id", "seat_id", "client_id")
         .join(shows, "show_id")
         .join(priced_seats(v).select("seat_id", "seat_number", "seat_hall_id", "row_nr", "seat_price"), "seat_id")
         .join(v.halls.select("hall_id", "hall_name"), "hall_id", "left")
@@ -115,7 +115,7 @@ def write_ticket_facts(facts: DataFrame, location: str) -> None:
     months leaves the others in place.
     """
     dated = facts.withColumn("year", F.year("show_date")).withColumn("month", F.month("show_date"))
-    replace_partitions(dated.repartition("year", "month"), location, ["year", "month"])
+    replace_partitions(dated, location, ["year", "month"])
 
 
 def read_ticket_facts(spark, location: str) -> DataFrame:

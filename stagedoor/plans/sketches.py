@@ -46,7 +46,7 @@ def approx_price_quantiles_by_hall(v: Venue) -> DataFrame:
     cumulative counts.  The result is exact (and so within any tolerance).
     """
     per_show_price = (
-        v.unique_tickets.select("show_id", "seat_id")
+        v.ticket_rows("show_id", "seat_id")
         .join(priced_seats(v).select("seat_id", "seat_hall_id", "seat_price"), "seat_id")
         .groupBy("show_id", "seat_hall_id", "seat_price").agg(F.count(F.lit(1)).alias("_n"))
     )

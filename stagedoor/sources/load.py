@@ -23,12 +23,14 @@ from stagedoor.sources.tables import read_table
 def judge_rows(name: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of table ``name`` with the first reason to reject them, or null.
 
+    Rows are dealt out by key once; finding copies and clashing keys keeps that layout.
+
     Reasons: ``<column>_null`` / ``_too_long`` / ``_out_of_range`` for column
     rules, ``duplicate_key`` when the key also appears with other values, and
     ``<column>_no_parent`` when a referenced parent was not loaded.
     """
     key = PRIMARY_KEY[name]
-    rows = raw.distinct()
+    rows = raw.repartition(key).distinct()
     clashing = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                 .where(F.col("_versions") > 1).select(key, F.lit(True).alias("_clash")))
     judged = rows.join(clashing, key, "left")
@@ -60,7 +62,8 @@ def load_venue_tables(spark: SparkSession, folder: str, out: str, database: str
 
     Writes ``out/<table>`` (typed accepted rows, replacing earlier loads),
     ``out/quarantine/<table>`` (rejected rows with ``reason``) and
-    ``out/last_ids``; with ``database`` the tables are also registered in the
+    ``out/last_ids`` (the highest id seen per table, quarantined rows included, so
+    that none is issued again); with ``database`` the tables are also registered in the
     catalog.  Returns one row per table: table_name, rows_read,
     rows_loaded, rows_rejected.
     """
@@ -78,7 +81,7 @@ def load_venue_tables(spark: SparkSession, folder: str, out: str, database: str
                     mode="overwrite")
         ok = F.col("reason").isNull()
         stats = judged.agg(F.count_if(ok).alias("loaded"), F.count_if(~ok).alias("rejected"),
-                           F.max(F.when(ok, F.col(key))).alias("last")).first()
+                           F.max(key).alias("last")).first()
         judged.unpersist()
         loaded[name] = spark.read.parquet(target)
         last_ids.append((name, stats.last))

@@ -37,8 +37,12 @@ def write_table(df: DataFrame, location: str, mode: str = "errorifexists",
 
 
 def replace_partitions(df: DataFrame, location: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df``; other partitions stay.
+
+    Rows are gathered by partition so that small ones become one file each, and a
+    partition beyond the session's advisory size is written by several tasks.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(location))
 
 

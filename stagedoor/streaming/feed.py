@@ -7,7 +7,7 @@ result a batch can change (the days, or client buckets, its rows fall in), from
 the de-duplicated rows, and those result partitions are replaced as a whole.
 Time-keyed results are partitioned by calendar month: a micro-batch of a live
 feed touches the current month (and, for late rows, the one before), so only
-those months are recomputed, and each partition is written by one task.
+those months are recomputed, and a large month is written by several tasks.
 Late rows therefore count wherever they belong however late they arrive, and a
 replayed micro-batch rewrites the same partitions with the same rows.
 """
@@ -43,8 +43,6 @@ def keep_new_requests(batch: DataFrame, batch_id: int, target: str, partition_by
         seen = earlier.where((F.col("batch_id") < batch_id) & (F.col("request_seq") >= lowest)).select("request_seq")
         rows = rows.join(seen, "request_seq", "left_anti")
     tagged = rows.withColumn("batch_id", F.lit(batch_id))
-    if partition_by:
-        tagged = tagged.repartition(*partition_by)
     replace_partitions(tagged, target, [*partition_by, "batch_id"])
     stored = spark.read.parquet(target).where(F.col("batch_id") == batch_id)
     return stored
@@ -98,7 +96,7 @@ class HourlyCounts:
         spark = batch.sparkSession
         affected = spark.read.parquet(self.feed).where(F.col("month").isin(months))
         counted = hourly_counts(affected).withColumn("month", _month("window_start"))
-        replace_partitions(counted.repartition("month"), self.result, ["month"])
+        replace_partitions(counted, self.result, ["month"])
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -151,8 +149,7 @@ class SlidingDemand:
         spark = batch.sparkSession
         affected = spark.read.parquet(self.feed).where(F.col("month").isin(needed))
         counted = sliding_demand(affected).withColumn("month", _month("window_start"))
-        replace_partitions(counted.where(F.col("month").isin(window_months)).repartition("month"),
-                           self.result, ["month"])
+        replace_partitions(counted.where(F.col("month").isin(window_months)), self.result, ["month"])
 
 
 class ClientSessions:
@@ -176,7 +173,7 @@ class ClientSessions:
         affected = spark.read.parquet(self.feed).where(F.col("bucket").isin(buckets))
         sessions = sessionize(affected, self.gap).withColumn(
             "bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)))
-        replace_partitions(sessions.repartition("bucket"), self.result, ["bucket"])
+        replace_partitions(sessions, self.result, ["bucket"])
 
 
 def run_feed_stream(spark: SparkSession, source: DataFrame, handler, out: str, available_now: bool = True) -> None:
