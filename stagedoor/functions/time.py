@@ -47,6 +47,16 @@ def clock(seconds: Column | str) -> Column:
     return F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor((s % 3600) / 60), s % 60)
 
 
+def seconds_of_day(text: Column) -> Column:
+    """Seconds since midnight of ``HH:MM`` or ``HH:MM:SS`` text or of a number of seconds; null for other text."""
+    parts = F.split(text, ":")
+    seconds = (F.try_element_at(parts, F.lit(1)).try_cast("int") * 3600
+               + F.try_element_at(parts, F.lit(2)).try_cast("int") * 60
+               + F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0)))
+    spelled = text.rlike(r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$")
+    return F.when(spelled, seconds).otherwise(text.try_cast("int"))
+
+
 def month_start(day: Column | str) -> Column:
     """First day of the month of ``day``."""
     day = F.col(day) if isinstance(day, str) else day

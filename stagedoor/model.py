@@ -81,6 +81,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Times of day, kept in seconds since midnight; exports may spell them as text such as 18:00.
+CLOCK_COLUMNS = ("beginning", "ending")
+
 # The primary key of each table is its first column.
 PRIMARY_KEY = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
 

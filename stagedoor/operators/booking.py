@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.text import folded
+from stagedoor.functions.text import CI_AI, folded
 from stagedoor.functions.time import parse_as_of
 from stagedoor.model import Venue
 from stagedoor.operators.ids import assign_ids
@@ -113,32 +113,33 @@ def book_by_id(requests: DataFrame, v: Venue, last_ticket_id) -> DataFrame:
                          _status(F.col("reason")).alias("status"), "reason", "ticket_id")
 
 
-def resolve_natural_keys(requests: DataFrame, v: Venue) -> DataFrame:
+def resolve_natural_keys(requests: DataFrame, v: Venue, collation: str = CI_AI) -> DataFrame:
     """Resolve by-name requests to client, show and seat ids with match counts.
 
-    Text compares ignoring case and accents (not blanks); a null matches
-    nothing.  Each lookup gives the number of distinct matching ids and the
-    smallest of them.  The seat is looked up in the hall of the resolved show.
+    Text compares under ``collation``, by default ignoring case and accents (not
+    blanks); a null matches nothing.  Each lookup gives the number of distinct
+    matching ids and the smallest of them.  The seat is looked up in the hall of the resolved show.
     Dimensions are grouped by their match keys first, so each request meets
     at most one row per lookup.
     """
     people = v.patron_rows("name", "surname", "email").where(
         F.col("name").isNotNull() & F.col("surname").isNotNull() & F.col("email").isNotNull())
     client_keys = people.groupBy(
-        folded("name").alias("_k_name"), folded("surname").alias("_k_surname"), folded("email").alias("_k_email"),
+        *[folded(c, collation).alias(f"_k_{c}") for c in ("name", "surname", "email")],
     ).agg(F.count(F.lit(1)).alias("client_matches"), F.min("client_id").alias("client_id"))
-    show_keys = v.shows.groupBy(folded("show_name").alias("_k_title"), F.col("show_date").alias("_k_date")).agg(
-        F.count(F.lit(1)).alias("show_matches"), F.min("show_id").alias("show_id"))
+    titles = v.shows.groupBy(folded("show_name", collation).alias("_k_title"), F.col("show_date").alias("_k_date"))
+    show_keys = titles.agg(F.count(F.lit(1)).alias("show_matches"), F.min("show_id").alias("show_id"))
     show_halls = v.shows.select(F.col("show_id").alias("_r_show"), F.col("hall_id").alias("_hall"))
     seat_keys = v.seats.groupBy(F.col("hall_id").alias("_s_hall"), F.col("seat_number").cast("int").alias("_s_nr")).agg(
         F.count(F.lit(1)).alias("seat_matches"), F.min("seat_id").alias("seat_id"))
 
     r = requests
     resolved = (
-        r.join(client_keys, (folded(r.client_name) == client_keys._k_name)
-               & (folded(r.client_surname) == client_keys._k_surname)
-               & (folded(r.client_email) == client_keys._k_email), "left")
-        .join(show_keys, (folded(r.show_name) == show_keys._k_title) & (r.show_date == show_keys._k_date), "left")
+        r.join(client_keys, (folded(r.client_name, collation) == client_keys._k_name)
+               & (folded(r.client_surname, collation) == client_keys._k_surname)
+               & (folded(r.client_email, collation) == client_keys._k_email), "left")
+        .join(show_keys, (folded(r.show_name, collation) == show_keys._k_title)
+              & (r.show_date == show_keys._k_date), "left")
         .join(show_halls, F.col("show_id") == show_halls._r_show, "left")
         .join(seat_keys, (F.col("_hall") == seat_keys._s_hall) & (r.seat_number == seat_keys._s_nr), "left")
     )

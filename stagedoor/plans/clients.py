@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.text import folded
 from stagedoor.model import Venue
-from stagedoor.plans.common import label_groups
+from stagedoor.plans.common import label_groups, titled_shows
 
 
 def _held_tickets(v: Venue) -> DataFrame:
@@ -34,8 +33,8 @@ def repeat_buyers(v: Venue) -> DataFrame:
     box-office account is reduced map-side before titles are attached.
     """
     per_show = _held_tickets(v).groupBy("client_id", "show_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_title = (per_show.join(v.shows.select("show_id", "show_name"), "show_id")
-                 .groupBy("client_id", folded("show_name").alias("_k")).agg(F.sum("_n").alias("_n")))
+    per_title = (per_show.join(titled_shows(v).select("show_id", "title_id"), "show_id")
+                 .groupBy("client_id", "title_id").agg(F.sum("_n").alias("_n")))
     return (per_title.groupBy("client_id")
             .agg(F.count(F.lit(1)).alias("titles"), F.sum("_n").cast("bigint").alias("tickets"))
             .where(F.col("titles") >= 2))
@@ -43,16 +42,17 @@ def repeat_buyers(v: Venue) -> DataFrame:
 
 def buyer_age_profile_by_title(v: Venue) -> DataFrame:
     """Distinct buyers of each title and their ages (mean, range, minors)."""
-    pairs = (v.ticket_rows("show_id", "client_id").where(F.col("client_id").isNotNull()).distinct()
-             .join(v.shows.select("show_id", "show_name"), "show_id"))
-    buyers = (pairs.groupBy(folded("show_name").alias("_k"), "client_id")
-              .agg(F.min("show_name").alias("show_name"))
+    titles = titled_shows(v)
+    pairs = (v.tickets.select("show_id", "client_id").where(F.col("client_id").isNotNull()).distinct()
+             .join(titles.select("show_id", "title_id", "spelling"), "show_id"))
+    buyers = (pairs.groupBy("title_id", "client_id").agg(F.min("spelling").alias("spelling"))
               .join(v.patron_rows("age").where(F.col("age").isNotNull()), "client_id"))
-    return (buyers.groupBy("_k")
-            .agg(F.min("show_name").alias("show_name"), F.count(F.lit(1)).alias("buyers"),
+    return (buyers.groupBy("title_id")
+            .agg(F.min("spelling").alias("spelling"), F.count(F.lit(1)).alias("buyers"),
                  F.avg("age").alias("avg_age"), F.min("age").alias("min_age"), F.max("age").alias("max_age"),
                  F.count_if(F.col("age") <= 18).alias("minors"))
-            .drop("_k"))
+            .join(titles.select("title_id", "spelling", "show_name").distinct(), ["title_id", "spelling"])
+            .select("show_name", "buyers", "avg_age", "min_age", "max_age", "minors"))
 
 
 def performance_length_by_title(v: Venue) -> DataFrame:

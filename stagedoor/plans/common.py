@@ -8,10 +8,10 @@ the much smaller per-show result to ``shows`` and groups by the folded title.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagedoor.functions.text import folded
+from stagedoor.functions.text import CI_AI, folded
 from stagedoor.model import Venue
 
 
@@ -56,12 +56,27 @@ def show_earnings(v: Venue) -> DataFrame:
     )
 
 
-def label_groups(df: DataFrame, text_cols: list[str], other_keys: list[str], aggs: list[Column]) -> DataFrame:
-    """Group by ``text_cols`` folded (case and accents ignored) plus ``other_keys``.
+def titled_shows(v: Venue) -> DataFrame:
+    """Performances with ``title_id`` and ``spelling``, integers that stand for their titles.
 
-    Each text column is replaced by the smallest spelling of its group.
+    Titles equal ignoring case and accents share a ``title_id``; ``spelling``
+    numbers the ways a title is written, smallest first.  Tickets and requests
+    are grouped by these numbers, so that only performances are compared as text.
     """
-    keys = [folded(c).alias(f"_k_{c}") for c in text_cols] + [F.col(k) for k in other_keys]
+    title = Window.partitionBy(folded("show_name"))
+    return v.shows.select("*", F.min("show_id").over(title).alias("title_id"),
+                          F.dense_rank().over(title.orderBy("show_name")).alias("spelling"))
+
+
+def label_groups(df: DataFrame, text_cols: list[str], other_keys: list[str], aggs: list[Column],
+                 collation: str = CI_AI) -> DataFrame:
+    """Group by ``text_cols`` under ``collation`` plus ``other_keys``.
+
+    The default ignores case and accents; ``UTF8_BINARY`` tells every spelling
+    apart and is faster.  Each text column is replaced by the smallest spelling
+    of its group.
+    """
+    keys = [folded(c, collation).alias(f"_k_{c}") for c in text_cols] + [F.col(k) for k in other_keys]
     labels = [F.min(c).alias(c) for c in text_cols]
     grouped = df.groupBy(*keys).agg(*labels, *aggs)
     return grouped.drop(*[f"_k_{c}" for c in text_cols])

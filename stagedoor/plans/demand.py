@@ -50,12 +50,15 @@ def booking_lead_time(v: Venue, requests: DataFrame) -> DataFrame:
     micros = micros_between("requested_at", F.col("show_date").cast("timestamp_ntz"))
     lead = (
         unique_requests(requests).select("show_id", "requested_at")
-        .join(v.shows.select("show_id", "show_name", "show_date"), "show_id")
-        .select("show_name", (micros / 86_400_000_000).alias("lead"))
+        .join(v.shows.select("show_id", "show_date"), "show_id")
+        .select("show_id", (micros / 86_400_000_000).alias("lead"))
     )
-    return label_groups(lead, ["show_name"], [], [
-        F.count(F.lit(1)).alias("requests"), F.avg("lead").alias("avg_lead_days"),
-        F.min("lead").alias("min_lead_days"), F.max("lead").alias("max_lead_days")])
+    per_show = lead.groupBy("show_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("lead").alias("timed"), F.sum("lead").alias("total"),
+        F.min("lead").alias("least"), F.max("lead").alias("most"))
+    return label_groups(per_show.join(v.shows.select("show_id", "show_name"), "show_id"), ["show_name"], [], [
+        F.sum("n").cast("bigint").alias("requests"), F.try_divide(F.sum("total"), F.sum("timed")).alias("avg_lead_days"),
+        F.min("least").alias("min_lead_days"), F.max("most").alias("max_lead_days")])
 
 
 def out_of_order_requests(requests: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import datetime as dt
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -24,83 +22,63 @@ from pyspark.sql import functions as F
 from stagedoor.functions.text import folded
 from stagedoor.functions.time import as_of_date, month_start
 from stagedoor.model import Venue
-from stagedoor.plans.common import priced_seats, show_sales
+from stagedoor.plans.common import priced_seats, show_sales, titled_shows
+from stagedoor.session import ensure_checkpoint_dir
 
 #: Weight (in performances) of the overall rate when smoothing a title's or hall's rate.
 PRIOR_WEIGHT = 5.0
 
 
-def _history(labelled: DataFrame, key: F.Column, name: str, cutoff: dt.date) -> DataFrame:
-    """Per (key, show_date): sell-outs and performances on earlier dates up to ``cutoff``.
+def _earlier(labelled: DataFrame, keys: list[str], cutoff: dt.date, name: str) -> DataFrame:
+    """Per ``keys`` and date: performances (``{name}_n``) and sell-outs (``{name}_s``) on earlier dates.
 
-    Returns ``_key``, ``show_date``, ``{name}_n``, ``{name}_s`` for every
-    (key, date) present in ``labelled``.
+    Performances after ``cutoff`` are not counted, so every later date sees the history up to it.
     """
-    known = labelled.where(F.col("show_date") <= F.lit(cutoff))
-    daily = known.groupBy(key.alias("_key"), "show_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_s"))
-    before = Window.partitionBy("_key").orderBy("show_date").rowsBetween(Window.unboundedPreceding, -1)
-    past = daily.select("_key", "show_date", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn"),
-                        F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_ps"))
-    totals = daily.groupBy("_key").agg(F.sum("_n").alias("_tn"), F.sum("_s").alias("_ts"))
-    wanted = labelled.select(key.alias("_key"), "show_date").distinct()
-    return (wanted.join(past, ["_key", "show_date"], "left").join(totals, "_key", "left")
-            .select("_key", "show_date",
-                    F.coalesce(F.when(F.col("show_date") <= F.lit(cutoff), F.col("_pn")).otherwise(F.col("_tn")),
-                               F.lit(0)).cast("double").alias(f"{name}_n"),
-                    F.coalesce(F.when(F.col("show_date") <= F.lit(cutoff), F.col("_ps")).otherwise(F.col("_ts")),
-                               F.lit(0)).cast("double").alias(f"{name}_s")))
-
-
-def sellout_features(v: Venue, as_of) -> tuple[DataFrame, float]:
-    """Labelled performances with features known before their date, and the training rate."""
+    known = F.col("show_date") <= F.lit(cutoff)
+    days = labelled.groupBy(*keys, "show_date").agg(
+        F.count_if(known).alias("_n"), F.sum(F.when(known, F.col("label")).otherwise(0.0)).alias("_s"))
+    before = Window.partitionBy(*keys).orderBy("show_date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(*keys, "show_date", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"{name}_n"),
+                       F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias(f"{name}_s"))
+
+
+def sellout_features(v: Venue, as_of) -> DataFrame:
+    """Labelled performances with what was known before their date.
+
+    show_id, show_date, label, title_rate (the title's sell-out rate on earlier
+    dates, smoothed toward the rate of all titles on earlier dates) and
+    title_share (the title's part of all earlier performances).
+    """
+    ensure_checkpoint_dir(v.shows.sparkSession)
+    labelled = (
+        show_sales(v).join(titled_shows(v).select("show_id", "title_id"), "show_id")
+        .select("show_id", "title_id", "show_date", (F.col("sold") == F.col("capacity")).cast("double").alias("label"))
+        .checkpoint()
+    )
     cutoff = as_of_date(as_of)
-    sales = show_sales(v)
-    shows = v.shows.select("show_id", "breaks", "ending")
-    labelled = (sales.join(shows, "show_id")
-                .withColumn("label", (F.col("sold") == F.col("capacity")).cast("double"))
-                .withColumn("_title", folded("show_name")))
-    base = labelled.where(F.col("show_date") <= F.lit(cutoff)).agg(F.avg("label")).first()[0] or 0.0
-    titles = _history(labelled, F.col("_title"), "title", cutoff).withColumnRenamed("_key", "_title")
-    halls = _history(labelled, F.col("hall_id"), "hall", cutoff).withColumnRenamed("_key", "hall_id")
-
-    def rate(n: str) -> F.Column:
-        return (F.col(f"{n}_s") + F.lit(PRIOR_WEIGHT * base)) / (F.col(f"{n}_n") + F.lit(PRIOR_WEIGHT))
-
-    weekday = (F.dayofweek("show_date") + 5) % 7
-    programme = v.shows.groupBy(folded("show_name").alias("_title")).agg(F.count(F.lit(1)).alias("_scheduled"))
-    feats = (
-        labelled.join(titles, ["_title", "show_date"]).join(halls, ["hall_id", "show_date"])
-        .join(programme, "_title")
+    overall = (F.col("all_s") + 1) / (F.col("all_n") + PRIOR_WEIGHT)
+    return (
+        labelled.join(_earlier(labelled, ["title_id"], cutoff, "title"), ["title_id", "show_date"])
+        .join(_earlier(labelled, [], cutoff, "all"), "show_date")
         .select("show_id", "show_date", "label",
-                rate("title").alias("title_rate"), F.log1p("title_n").alias("title_seen"),
-                F.log1p("_scheduled").alias("title_schedule"),
-                rate("hall").alias("hall_rate"), F.log1p("capacity").alias("log_capacity"),
-                (F.col("beginning") / 3600.0).alias("start_hour"),
-                (F.col("beginning") >= 18 * 3600).cast("double").alias("evening"),
-                (weekday >= 4).cast("double").alias("fri_to_sun"),
-                (weekday == 4).cast("double").alias("friday"), (weekday == 5).cast("double").alias("saturday"),
-                F.col("breaks").cast("double").alias("breaks"))
+                ((F.col("title_s") + PRIOR_WEIGHT * overall) / (F.col("title_n") + PRIOR_WEIGHT)).alias("title_rate"),
+                (F.col("title_n") / (F.col("all_n") + PRIOR_WEIGHT)).alias("title_share"))
     )
-    return feats, float(base)
 
 
-#: Features of the sell-out model: the title's smoothed sell-out rate over earlier
-#: performances, and its popularity as the number of performances in the
-#: published programme.  Day, time and hall features were tried and did not
-#: improve held-out error on small histories.
-FEATURES = ["title_rate", "title_schedule"]
+#: Features of the sell-out model.
+FEATURES = ["title_rate", "title_share"]
 
 
 def sellout_prediction(v: Venue, as_of) -> DataFrame:
     """Chance that each upcoming performance sells out, from a logistic model.
 
     Trained on performances dated up to ``as_of`` whose hall has seats.
-    Features are the title's sell-out history before each performance and the
-    title's number of performances in the programme.
+    Features are the title's sell-out history and how often it was played, both
+    before each performance.
     """
     cutoff = as_of_date(as_of)
-    feats, _ = sellout_features(v, as_of)
+    feats = sellout_features(v, as_of)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
@@ -113,10 +91,10 @@ def sellout_prediction(v: Venue, as_of) -> DataFrame:
 def buyer_profiles(v: Venue) -> DataFrame:
     """Per buyer: age, tickets, spend, titles, halls and loyalty to the favourite hall and title."""
     tickets = (v.ticket_rows("client_id", "show_id", "seat_id").where(F.col("client_id").isNotNull())
-               .join(v.shows.select("show_id", "show_name", "hall_id"), "show_id")
+               .join(titled_shows(v).select("show_id", "title_id", "hall_id"), "show_id")
                .join(priced_seats(v).select("seat_id", "seat_price"), "seat_id"))
     per_hall = tickets.groupBy("client_id", "hall_id").agg(F.count(F.lit(1)).alias("_n"))
-    per_title = tickets.groupBy("client_id", folded("show_name").alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    per_title = tickets.groupBy("client_id", "title_id").agg(F.count(F.lit(1)).alias("_n"))
     hall_stats = per_hall.groupBy("client_id").agg(F.count(F.lit(1)).alias("halls"), F.max("_n").alias("_top_hall"))
     title_stats = per_title.groupBy("client_id").agg(F.count(F.lit(1)).alias("titles"), F.max("_n").alias("_top_title"))
     spend = tickets.groupBy("client_id").agg(F.count(F.lit(1)).alias("tickets"),
@@ -137,7 +115,8 @@ def client_segments(v: Venue, k: int = 6, seed: int = 7) -> DataFrame:
     Missing or implausible ages (above 120) are replaced by the buyers' mean age.
     Returns client_id, segment and the profile used.
     """
-    profiles = buyer_profiles(v)
+    ensure_checkpoint_dir(v.shows.sparkSession)
+    profiles = buyer_profiles(v).checkpoint()
     mean_age = profiles.where(F.col("age").between(0, 120)).agg(F.avg("age")).first()[0] or 0.0
     prepared = profiles.select(
         "*", F.when(F.col("age").between(0, 120), F.col("age")).otherwise(F.lit(mean_age)).cast("double").alias("age_filled"),

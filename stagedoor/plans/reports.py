@@ -3,7 +3,8 @@
 Each report is a function of a :class:`~stagedoor.model.Venue` and its
 parameters, returning a DataFrame; nothing runs until the caller acts on it.
 Titles, names, hall names and email domains are grouped ignoring case and
-accents (not blanks) and shown by their smallest spelling.  Ties in ordered
+accents (not blanks) and shown by their smallest spelling; pass
+``collation="UTF8_BINARY"`` to tell every spelling apart.  Ties in ordered
 reports are broken by the group label so that the order is total.
 
 Quirks of the reports are deliberate and kept:
@@ -23,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagedoor.functions.text import email_domain, folded, full_name
+from stagedoor.functions.text import CI_AI, email_domain, folded, full_name
 from stagedoor.functions.time import clock, upcoming
 from stagedoor.model import Venue
 from stagedoor.plans.common import hall_capacity, label_groups, priced_seats, show_earnings
@@ -31,7 +32,7 @@ from stagedoor.plans.common import hall_capacity, label_groups, priced_seats, sh
 DEC15 = "decimal(15,2)"
 
 
-def upcoming_show_capacity(v: Venue, as_of) -> DataFrame:
+def upcoming_show_capacity(v: Venue, as_of, collation: str = CI_AI) -> DataFrame:
     """Seats offered per upcoming title, date and hall, smallest first.
 
     A performance is upcoming when its date at midnight is later than
@@ -44,7 +45,7 @@ def upcoming_show_capacity(v: Venue, as_of) -> DataFrame:
         .join(hall_capacity(v), "hall_id")
     )
     grouped = label_groups(offered, ["show_name", "hall_name"], ["show_date"],
-                           [F.sum("capacity").alias("seat_count")])
+                           [F.sum("capacity").alias("seat_count")], collation)
     return (
         grouped.select("show_name", "show_date", "hall_name", F.col("seat_count").cast("bigint"))
         .orderBy("seat_count", "show_name", "show_date", "hall_name")
@@ -113,7 +114,7 @@ def seat_occupancy(v: Venue, as_of) -> DataFrame:
     )
 
 
-def tickets_per_show(v: Venue) -> DataFrame:
+def tickets_per_show(v: Venue, collation: str = CI_AI) -> DataFrame:
     """All-time tickets per title, where an unsold performance counts as one."""
     per_show = v.ticket_rows("show_id").groupBy("show_id").agg(F.count(F.lit(1)).alias("n"))
     counted = (
@@ -121,24 +122,24 @@ def tickets_per_show(v: Venue) -> DataFrame:
         .join(per_show, "show_id", "left")
         .select("show_name", F.coalesce("n", F.lit(1)).alias("n"))
     )
-    grouped = label_groups(counted, ["show_name"], [], [F.sum("n").alias("tickets_bought")])
+    grouped = label_groups(counted, ["show_name"], [], [F.sum("n").alias("tickets_bought")], collation)
     return grouped.select("show_name", F.col("tickets_bought").cast("bigint"))
 
 
-def _per_client_name(per_client: DataFrame, v: Venue, measure: str, out: str) -> DataFrame:
+def _per_client_name(per_client: DataFrame, v: Venue, measure: str, out: str, collation: str) -> DataFrame:
     """Join per-client sums to the buyers' full names and merge namesakes."""
     clients = v.patron_rows(full_name().alias("client_credentials"))
     named = per_client.join(clients, "client_id")
-    return label_groups(named, ["client_credentials"], [], [F.sum(measure).alias(out)])
+    return label_groups(named, ["client_credentials"], [], [F.sum(measure).alias(out)], collation)
 
 
-def tickets_per_client(v: Venue) -> DataFrame:
+def tickets_per_client(v: Venue, collation: str = CI_AI) -> DataFrame:
     """Tickets per buyer full name, most first; buyers without tickets are absent."""
     per_client = (
         v.ticket_rows("client_id").where(F.col("client_id").isNotNull())
         .groupBy("client_id").agg(F.count(F.lit(1)).alias("n"))
     )
-    grouped = _per_client_name(per_client, v, "n", "all_tickets_count")
+    grouped = _per_client_name(per_client, v, "n", "all_tickets_count", collation)
     return (
         grouped.select(F.col("all_tickets_count").cast("bigint"), "client_credentials")
         .orderBy(F.desc("all_tickets_count"), F.asc_nulls_last("client_credentials"))
@@ -154,7 +155,7 @@ def young_clients_by_age(v: Venue, max_age: int = 18) -> DataFrame:
     )
 
 
-def client_spend(v: Venue) -> DataFrame:
+def client_spend(v: Venue, collation: str = CI_AI) -> DataFrame:
     """Money spent per buyer full name, from seat-row prices, most first.
 
     The performance is not consulted, so wrong-hall and double-booked tickets
@@ -166,19 +167,19 @@ def client_spend(v: Venue) -> DataFrame:
         .join(priced_seats(v).select("seat_id", "seat_price"), "seat_id")
         .groupBy("client_id").agg(F.sum("seat_price").alias("spent"))
     )
-    grouped = _per_client_name(per_client, v, "spent", "money_spent")
+    grouped = _per_client_name(per_client, v, "spent", "money_spent", collation)
     return (
         grouped.select(F.col("money_spent").cast(DEC15), "client_credentials")
         .orderBy(F.desc("money_spent"), F.asc_nulls_last("client_credentials"))
     )
 
 
-def show_income(v: Venue, lo=100, hi=10000) -> DataFrame:
+def show_income(v: Venue, lo=100, hi=10000, collation: str = CI_AI) -> DataFrame:
     """Ticket income per title within the inclusive band [lo, hi], highest first.
 
     Only tickets whose seat lies in the performance's hall earn.
     """
-    grouped = label_groups(show_earnings(v), ["show_name"], [], [F.sum("revenue").alias("income")])
+    grouped = label_groups(show_earnings(v), ["show_name"], [], [F.sum("revenue").alias("income")], collation)
     return (
         grouped.where(F.col("income").between(F.lit(lo), F.lit(hi)))
         .select(F.col("income").cast(DEC15), "show_name")
@@ -186,7 +187,7 @@ def show_income(v: Venue, lo=100, hi=10000) -> DataFrame:
     )
 
 
-def email_domain_counts(v: Venue, suffix: str = "poczta.test") -> DataFrame:
+def email_domain_counts(v: Venue, suffix: str = "poczta.test", collation: str = CI_AI) -> DataFrame:
     """Clients per email domain, for domains ending in ``suffix`` (case ignored).
 
     The suffix need not start at a dot, so ``mail.<suffix>`` and
@@ -195,14 +196,15 @@ def email_domain_counts(v: Venue, suffix: str = "poczta.test") -> DataFrame:
     spellings = (v.patron_rows(email_domain("email").alias("email_address"))
                  .where(F.col("email_address").isNotNull())
                  .groupBy("email_address").agg(F.count(F.lit(1)).alias("_n")))
-    grouped = label_groups(spellings, ["email_address"], [], [F.sum("_n").cast("bigint").alias("people_amount")])
+    grouped = label_groups(spellings, ["email_address"], [], [F.sum("_n").cast("bigint").alias("people_amount")],
+                           collation)
     return (
         grouped.where(F.lower("email_address").endswith(suffix.lower()))
         .select("people_amount", "email_address")
     )
 
 
-def tickets_for_show(v: Venue, show_name: str, show_date) -> DataFrame:
+def tickets_for_show(v: Venue, show_name: str, show_date, collation: str = CI_AI) -> DataFrame:
     """Tickets of every performance with the given title and date.
 
     The title matches ignoring case and accents; several performances may
@@ -212,7 +214,7 @@ def tickets_for_show(v: Venue, show_name: str, show_date) -> DataFrame:
     if isinstance(show_date, str):
         show_date = dt.date.fromisoformat(show_date)
     shows = (
-        v.shows.where((folded("show_name") == F.lit(show_name)) & (F.col("show_date") == F.lit(show_date)))
+        v.shows.where((folded("show_name", collation) == F.lit(show_name)) & (F.col("show_date") == F.lit(show_date)))
         .select("show_id", "show_name", "show_date", "beginning", "ending", "hall_id")
         .join(v.halls.select("hall_id", "hall_name"), "hall_id")
     )

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from stagedoor.model import SCHEMAS, STORED_TABLES, Venue
+from stagedoor.functions.time import seconds_of_day
+from stagedoor.model import CLOCK_COLUMNS, SCHEMAS, STORED_TABLES, Venue
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,10 +30,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema.
 
     Columns are read by name and cast to the declared types, so a file that
-    stores a narrower or wider integer still yields the declared schema.
+    stores a narrower or wider integer still yields the declared schema.  Times
+    of day stored as text are read as seconds since midnight.
     """
     schema = SCHEMAS[name]
     raw = spark.read.parquet(table_path(folder, name))
+    spelled = [c for c in CLOCK_COLUMNS if c in schema.names and isinstance(raw.schema[c].dataType, T.StringType)]
+    raw = raw.withColumns({c: seconds_of_day(raw[c]) for c in spelled})
     return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

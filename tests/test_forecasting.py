@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from stagedoor import jobs
 from stagedoor.plans.common import show_sales
+from stagedoor.plans.forecasting import sellout_features
 from stagedoor.sources.tables import read_venue
 
 AS_OF_DATE = "2025-06-01"
@@ -37,3 +38,12 @@ def test_title_demand_forecast_is_close_to_sales(spark, sf001):
     row = fc.agg(F.sum("forecast_tickets").alias("f"), F.sum("tickets_sold_so_far").alias("s")).first()
     assert fc.count() > 0 and row.f > 0
     assert 0.5 * row.s <= row.f <= 2.0 * row.s
+
+
+def test_sellout_features_do_not_change_with_later_performances(spark, sf0001):
+    v = read_venue(spark, sf0001)
+    day = "2024-12-01"
+    early = v.with_table("shows", v.shows.where(F.col("show_date") <= day))
+    full = {r.show_id: r for r in sellout_features(v, AS_OF_DATE).where(F.col("show_date") <= day).collect()}
+    alone = {r.show_id: r for r in sellout_features(early, AS_OF_DATE).collect()}
+    assert full == alone and full
