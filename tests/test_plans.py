@@ -74,9 +74,11 @@ def test_age_filter_reaches_the_scan(spark, sf0001):
 
 def test_tickets_are_narrowed_to_the_show_before_copies_are_removed(spark, sf0001):
     v = read_venue(spark, sf0001)
-    text = plan_text(reports.tickets_for_show(v, "Any title", "2025-06-01"), "simple")
+    lines = plan_text(reports.tickets_for_show(v, "Any title", "2025-06-01"), "simple").splitlines()
     # A plan prints its last step first: the semi join stands below the de-duplication.
-    assert text.index("HashAggregate(keys=[ticket_id") < text.index("LeftSemi")
+    copies = [i for i, line in enumerate(lines) if "HashAggregate(keys=[" in line and "ticket_id" in line]
+    narrowed = [i for i, line in enumerate(lines) if "LeftSemi" in line]
+    assert copies and narrowed and max(copies) < min(narrowed)
 
 
 def test_hot_show_is_split_in_the_request_lookup(spark, sf001):
