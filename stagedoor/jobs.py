@@ -623,7 +623,7 @@ def stream_requests_hourly(spark: SparkSession, folder: str, out: str | None = N
     from stagedoor.streaming.feed import HourlyCounts, read_result
 
     out = _feed_job(spark, folder, out, source, max_files_per_trigger, HourlyCounts, "feed-hourly")
-    return read_result(spark, os.path.join(out, "hourly"), ["window_start", "window_end", "requests", "clients"])
+    return read_result(spark, os.path.join(out, "hourly"), ["window_start", "window_end", "requests", "clients"], "window_start")
 
 
 def stream_show_demand_sliding(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
@@ -634,7 +634,7 @@ def stream_show_demand_sliding(spark: SparkSession, folder: str, out: str | None
     from stagedoor.streaming.feed import SlidingDemand, read_result
 
     out = _feed_job(spark, folder, out, source, max_files_per_trigger, SlidingDemand, "feed-sliding")
-    return read_result(spark, os.path.join(out, "sliding"), ["show_id", "window_start", "requests"])
+    return read_result(spark, os.path.join(out, "sliding"), ["show_id", "window_start", "requests"], "window_start")
 
 
 def stream_client_sessions(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
@@ -646,7 +646,7 @@ def stream_client_sessions(spark: SparkSession, folder: str, out: str | None = N
 
     out = _feed_job(spark, folder, out, source, max_files_per_trigger, ClientSessions, "feed-sessions")
     return read_result(spark, os.path.join(out, "sessions"),
-                       ["client_id", "session_start", "session_end", "requests", "shows"])
+                       ["client_id", "session_start", "session_end", "requests", "shows"], "client_id")
 
 
 # ---------------------------------------------------------------- sketches and clusters

@@ -11,7 +11,7 @@ cannot renumber them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagedoor.session import ensure_checkpoint_dir
@@ -19,7 +19,7 @@ from stagedoor.session import ensure_checkpoint_dir
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def range_blocks(rows: DataFrame, order_by: list[str], num_partitions: int | None = None) -> DataFrame:
+def range_blocks(rows: DataFrame, order_by: list[str | Column], num_partitions: int | None = None) -> DataFrame:
     """``rows`` cut into ordered blocks, checkpointed, with ``_part`` and ``_index``.
 
     Block ``_part`` holds a contiguous range of ``order_by``; ``_index`` is a
@@ -41,7 +41,7 @@ def range_blocks(rows: DataFrame, order_by: list[str], num_partitions: int | Non
     )
 
 
-def assign_ids(rows: DataFrame, order_by: list[str], last_id, id_col: str = "new_id",
+def assign_ids(rows: DataFrame, order_by: list[str | Column], last_id, id_col: str = "new_id",
                num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = last_id + 1, + 2, ... following ``order_by``.
 

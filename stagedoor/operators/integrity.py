@@ -113,26 +113,22 @@ def cascade_delete(v: Venue, table_name: str, keys) -> tuple[DataFrame, Venue]:
     """
     if table_name not in STORED_TABLES:
         raise ValueError(f"unknown table {table_name!r}")
-    spark = v.halls.sparkSession
-    named = _keys_frame(spark, keys, "_key")
+    named = _keys_frame(v.halls.sparkSession, keys, "id")
     deleted: dict[str, DataFrame] = {}
     remaining: dict[str, DataFrame] = {}
     for name in STORED_TABLES:
-        key = PRIMARY_KEY[name]
-        rows = distinct_rows(name, v.table(name))
-        conditions = []
-        if name == table_name:
-            conditions.append(rows.join(named.withColumnRenamed("_key", key), key, "left_semi"))
-        for child, column, parent in REFERENCES:
-            if child == name and parent in deleted:
-                gone = deleted[parent].select(F.col("id").alias(column))
-                conditions.append(rows.join(gone, column, "left_semi"))
-        if not conditions:
-            remaining[name] = v.table(name)
-            continue
-        hit = reduce(DataFrame.unionByName, [c.select(key) for c in conditions]).distinct()
-        deleted[name] = hit.select(F.col(key).alias("id"))
-        remaining[name] = v.table(name).join(hit, key, "left_anti")
+        causes = [(PRIMARY_KEY[name], named)] if name == table_name else []
+        causes += [(column, deleted[parent]) for child, column, parent in REFERENCES if child == name and parent in deleted]
+        rows = v.table(name)
+        hits, rest = [], rows
+        # Both sides look at the few deleted parents, so a large table is never matched with itself.
+        for column, parents in causes:
+            gone = parents.select(F.col("id").alias(column))
+            hits.append(rows.join(gone, column, "left_semi").select(F.col(PRIMARY_KEY[name]).alias("id")))
+            rest = rest.join(gone, column, "left_anti")
+        if hits:
+            deleted[name] = reduce(DataFrame.unionAll, hits).distinct()
+        remaining[name] = rest.select(*rows.columns)
     result = reduce(DataFrame.unionByName, [
         d.select(F.lit(n).alias("table_name"), "id") for n, d in deleted.items()])
     return result, Venue(**remaining)

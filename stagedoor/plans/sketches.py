@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stagedoor.functions.text import folded
 from stagedoor.model import Venue
 from stagedoor.plans.common import priced_seats
+from stagedoor.session import ensure_checkpoint_dir
 
 #: HLL precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
@@ -74,6 +75,8 @@ def heavy_hitter_shows(requests: DataFrame, share: float = 0.01) -> DataFrame:
     output has one row per performance), which satisfies any error bound.
     """
     unique = requests.select("request_seq", "show_id").dropDuplicates(["request_seq"])
-    per_show = unique.groupBy("show_id").agg(F.count(F.lit(1)).alias("requests_estimate"))
+    ensure_checkpoint_dir(requests.sparkSession)
+    # Pinned, so that the total doesn't read the feed a second time.
+    per_show = unique.groupBy("show_id").agg(F.count(F.lit(1)).alias("requests_estimate")).checkpoint()
     total = per_show.agg(F.sum("requests_estimate")).first()[0] or 0
     return per_show.where(F.col("requests_estimate") >= F.lit(share * total))

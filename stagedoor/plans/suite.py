@@ -47,15 +47,6 @@ def suite_reports(v: Venue, as_of, show_name: str, show_date) -> dict[str, DataF
     }
 
 
-def _with_position(df: DataFrame, order) -> DataFrame:
-    """Number rows 1, 2, ... in report order without a single-partition sort."""
-    ranked = df.orderBy(*order).withColumn("_rank_key", F.monotonically_increasing_id())
-    # The sort's range partitions are numbered in order, so ordering by the
-    # generated id keeps the report order; assign_ids turns it into 1, 2, ...
-    numbered = assign_ids(ranked, ["_rank_key"], 0, "position")
-    return numbered.drop("_rank_key")
-
-
 def run_suite(spark: SparkSession, v: Venue, out: str, as_of, show_name: str, show_date) -> DataFrame:
     """Write every report under ``out`` and return (report_name, rows)."""
     counts = []
@@ -63,7 +54,7 @@ def run_suite(spark: SparkSession, v: Venue, out: str, as_of, show_name: str, sh
     for name, df in suite_reports(v, as_of, show_name, show_date).items():
         target = os.path.join(out, name)
         if name in ORDERED:
-            write_table(_with_position(df, ORDERED[name]).orderBy("position"), target, mode="overwrite")
+            write_table(assign_ids(df, ORDERED[name], 0, "position"), target, mode="overwrite")
         else:
             write_table(df, target, mode="overwrite")
         counts.append((name, spark.read.parquet(target).count()))

@@ -1,15 +1,13 @@
 """Streaming views of the request feed: clean copy, hourly and sliding counts, sessions.
 
 Every stream first removes redeliveries: micro-batch ``N`` keeps the rows whose
-``request_seq`` no batch before ``N`` kept, and writes them into partitions
-tagged ``batch_id=N``.  Results are then recomputed only for the parts of the
-result a batch can change (the days, or client buckets, its rows fall in), from
-the de-duplicated rows, and those result partitions are replaced as a whole.
-Time-keyed results are partitioned by calendar month: a micro-batch of a live
-feed touches the current month (and, for late rows, the one before), so only
-those months are recomputed, and a large month is written by several tasks.
-Late rows therefore count wherever they belong however late they arrive, and a
-replayed micro-batch rewrites the same partitions with the same rows.
+``request_seq`` no batch before ``N`` kept, and writes them into partition
+``batch_id=N``.  It then recomputes only what these rows can change (the hours, windows
+or clients that they belong to) from the stored requests and writes that into
+partition ``batch_id=N`` of the result.  The newest batch that wrote an hour, window or
+client holds all of its rows (``newest``); older ones are superseded.  Late rows therefore
+count wherever they belong however late they arrive, and a replayed micro-batch
+rewrites the same partitions with the same rows.
 """
 
 from __future__ import annotations
@@ -25,16 +23,12 @@ from stagedoor.operators.sessions import sessionize
 from stagedoor.sources.store import read_or_none, replace_partitions
 
 FEED_COLUMNS = ["request_seq", "client_id", "show_id", "seat_id", "requested_at"]
-CLIENT_BUCKETS = 64
 
 
-def keep_new_requests(batch: DataFrame, batch_id: int, target: str, partition_by: list[str]) -> DataFrame | None:
-    """Write the batch's first-seen requests to ``target``; return them, or None if none.
-
-    ``partition_by`` columns must already be on ``batch``; ``batch_id`` is added.
-    """
+def keep_new_requests(batch: DataFrame, batch_id: int, target: str) -> DataFrame | None:
+    """Write the batch's first-seen requests to ``target``; return them, or None for an empty batch."""
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["request_seq"])
+    rows = batch.select(*FEED_COLUMNS).dropDuplicates(["request_seq"])
     lowest = rows.agg(F.min("request_seq")).first()[0]
     if lowest is None:
         return None
@@ -42,10 +36,18 @@ def keep_new_requests(batch: DataFrame, batch_id: int, target: str, partition_by
     if earlier is not None:
         seen = earlier.where((F.col("batch_id") < batch_id) & (F.col("request_seq") >= lowest)).select("request_seq")
         rows = rows.join(seen, "request_seq", "left_anti")
-    tagged = rows.withColumn("batch_id", F.lit(batch_id))
-    replace_partitions(tagged, target, [*partition_by, "batch_id"])
-    stored = spark.read.parquet(target).where(F.col("batch_id") == batch_id)
-    return stored
+    _write_batch(rows, batch_id, target)
+    return spark.read.parquet(target).where(F.col("batch_id") == batch_id)
+
+
+def _write_batch(rows: DataFrame, batch_id: int, target: str) -> None:
+    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), target, ["batch_id"])
+
+
+def newest(result: DataFrame, key: str) -> DataFrame:
+    """The rows that the last micro-batch to write each ``key`` wrote for it."""
+    last = result.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    return result.join(last, [key, "batch_id"], "left_semi")
 
 
 def _start(source: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -55,10 +57,6 @@ def _start(source: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def _touched(stored: DataFrame, column: str) -> list:
-    return [r[0] for r in stored.select(column).distinct().collect()]
-
-
 class DedupFeed:
     """Clean copy of the feed, one row per request_seq."""
 
@@ -66,37 +64,39 @@ class DedupFeed:
         self.target = os.path.join(out, "requests")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        keep_new_requests(batch.select(*FEED_COLUMNS), batch_id, self.target, [])
+        keep_new_requests(batch, batch_id, self.target)
+
 
+def _slots(rows: DataFrame, seconds: int) -> DataFrame:
+    """Starts of the time slots that ``rows`` fall in; rows without a time have none."""
+    return rows.where("requested_at IS NOT NULL").select(floor_time("requested_at", seconds).alias("slot")).distinct()
 
-def _month(col: str) -> F.Column:
-    return F.trunc(F.to_date(col), "month")
 
+def _moved(slots: DataFrame, seconds: int, steps: range) -> DataFrame:
+    """Slots that lie ``steps`` slots after one of the given."""
+    moved = F.array(*[shift_time("slot", k * seconds) for k in steps])
+    return slots.select(F.explode(moved).alias("slot")).distinct()
 
-def _shift_month(day, months: int):
-    index = day.year * 12 + day.month - 1 + months
-    return day.replace(year=index // 12, month=index % 12 + 1, day=1)
+
+def requests_in(feed: str, slots: DataFrame, seconds: int) -> DataFrame:
+    """Stored requests of the given slots; files of other times are skipped by their statistics."""
+    span = slots.agg(F.min("slot"), shift_time(F.max("slot"), seconds)).first()
+    low, high = (F.lit(None if t is None else str(t)).cast("timestamp_ntz") for t in span)
+    near = slots.sparkSession.read.parquet(feed).where((F.col("requested_at") >= low) & (F.col("requested_at") < high))
+    return near.withColumn("slot", floor_time("requested_at", seconds)).join(slots, "slot", "left_semi")
 
 
 class HourlyCounts:
-    """Requests and distinct clients per hour of request time, upserted by month."""
+    """Requests and distinct clients per hour of request time; recounts the hours a batch has requests of."""
 
     def __init__(self, out: str):
         self.feed = os.path.join(out, "requests")
         self.result = os.path.join(out, "hourly")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEED_COLUMNS).withColumn("month", _month("requested_at"))
-        stored = keep_new_requests(rows, batch_id, self.feed, ["month"])
-        if stored is None:
-            return
-        months = _touched(stored, "month")
-        if not months:
-            return
-        spark = batch.sparkSession
-        affected = spark.read.parquet(self.feed).where(F.col("month").isin(months))
-        counted = hourly_counts(affected).withColumn("month", _month("window_start"))
-        replace_partitions(counted, self.result, ["month"])
+        fresh = keep_new_requests(batch, batch_id, self.feed)
+        if fresh is not None:
+            _write_batch(hourly_counts(requests_in(self.feed, _slots(fresh, 3600), 3600)), batch_id, self.result)
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -128,32 +128,26 @@ def sliding_demand(rows: DataFrame) -> DataFrame:
 
 
 class SlidingDemand:
-    """Requests per performance over sliding windows, upserted by month of window start."""
+    """Requests per performance over sliding windows; recounts the windows a batch has requests of."""
 
     def __init__(self, out: str):
         self.feed = os.path.join(out, "requests")
         self.result = os.path.join(out, "sliding")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEED_COLUMNS).withColumn("month", _month("requested_at"))
-        stored = keep_new_requests(rows, batch_id, self.feed, ["month"])
-        if stored is None:
-            return
-        months = _touched(stored, "month")
-        if not months:
+        fresh = keep_new_requests(batch, batch_id, self.feed)
+        if fresh is None:
             return
-        # A window starting late in month m - 1 reaches into month m, and one
-        # starting late in month m reaches into m + 1.
-        window_months = sorted({_shift_month(m, k) for m in months for k in (-1, 0)})
-        needed = sorted({_shift_month(m, k) for m in window_months for k in (0, 1)})
-        spark = batch.sparkSession
-        affected = spark.read.parquet(self.feed).where(F.col("month").isin(needed))
-        counted = sliding_demand(affected).withColumn("month", _month("window_start"))
-        replace_partitions(counted.where(F.col("month").isin(window_months)), self.result, ["month"])
+        slots = WINDOW_SECONDS // SLIDE_SECONDS
+        windows = _moved(_slots(fresh, SLIDE_SECONDS), SLIDE_SECONDS, range(1 - slots, 1))
+        counted = sliding_demand(requests_in(self.feed, _moved(windows, SLIDE_SECONDS, range(slots)), SLIDE_SECONDS))
+        # The outer slots also count towards windows that lack some of their requests here.
+        whole = counted.join(windows.withColumnRenamed("slot", "window_start"), "window_start", "left_semi")
+        _write_batch(whole, batch_id, self.result)
 
 
 class ClientSessions:
-    """Sessions per client, recomputed for the client buckets a batch touches."""
+    """Sessions per client, recomputed for the clients a batch has requests of."""
 
     def __init__(self, out: str, gap_seconds: int = 1800):
         self.feed = os.path.join(out, "requests")
@@ -161,19 +155,11 @@ class ClientSessions:
         self.gap = gap_seconds
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.select(*FEED_COLUMNS).where(F.col("client_id").isNotNull())
-                .withColumn("bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS))))
-        stored = keep_new_requests(rows, batch_id, self.feed, ["bucket"])
-        if stored is None:
-            return
-        buckets = _touched(stored, "bucket")
-        if not buckets:
+        fresh = keep_new_requests(batch.where("client_id IS NOT NULL"), batch_id, self.feed)
+        if fresh is None:
             return
-        spark = batch.sparkSession
-        affected = spark.read.parquet(self.feed).where(F.col("bucket").isin(buckets))
-        sessions = sessionize(affected, self.gap).withColumn(
-            "bucket", F.pmod(F.xxhash64("client_id"), F.lit(CLIENT_BUCKETS)))
-        replace_partitions(sessions, self.result, ["bucket"])
+        theirs = batch.sparkSession.read.parquet(self.feed).join(fresh.select("client_id").distinct(), "client_id", "left_semi")
+        _write_batch(sessionize(theirs, self.gap), batch_id, self.result)
 
 
 def run_feed_stream(spark: SparkSession, source: DataFrame, handler, out: str, available_now: bool = True) -> None:
@@ -181,11 +167,12 @@ def run_feed_stream(spark: SparkSession, source: DataFrame, handler, out: str, a
     query.awaitTermination()
 
 
-def read_result(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
+def read_result(spark: SparkSession, location: str, columns: list[str], key: str | None = None) -> DataFrame:
+    """A stream's result; ``key`` is what a micro-batch rewrites as a whole, if it rewrites anything."""
     df = read_or_none(spark, location)
     if df is None:
         raise FileNotFoundError(location)
-    return df.select(*columns)
+    return (newest(df, key) if key else df).select(*columns)
 
 
 # DuckDB statements stating the final results over the whole feed.

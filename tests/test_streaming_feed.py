@@ -35,3 +35,19 @@ def test_feed_stream_in_pieces_matches_sql(spark, sf001, scratch_dir, name, sql)
     df = getattr(jobs, name)(spark, sf001, out=os.path.join(scratch_dir, "out"), source=feed_dir,
                              max_files_per_trigger=1)
     assert assert_same(df, sf001, sql) > 0
+
+
+def test_late_request_rewrites_only_its_own_hour(spark, scratch_dir):
+    def batch(*rows):
+        found = spark.createDataFrame(rows, "request_seq long, client_id long, show_id long, seat_id long, at string")
+        return found.select("request_seq", "client_id", "show_id", "seat_id", found["at"].cast("timestamp_ntz").alias("requested_at"))
+
+    handler = feed.HourlyCounts(scratch_dir)
+    handler(batch((1, 7, 1, 1, "2025-03-01 10:05:00"), (2, 7, 1, 2, "2025-03-01 11:00:00"), (3, None, 1, 3, None)), 0)
+    late = batch((4, 8, 1, 4, "2025-03-01 10:59:59"), (2, 7, 1, 2, "2025-03-01 11:00:00"))
+    for _ in range(2):  # the second time as a replay
+        handler(late, 1)
+    written = spark.read.parquet(handler.result)
+    assert [r.requests for r in written.where("batch_id = 1").collect()] == [2]
+    result = feed.read_result(spark, handler.result, ["window_start", "requests", "clients"], "window_start")
+    assert sorted((r.window_start.hour, r.requests, r.clients) for r in result.collect()) == [(10, 2, 2), (11, 1, 1)]
