@@ -1,15 +1,15 @@
-"""Toxicity from two Kneser-Ney models of how words are spelled.
+"""Toxicity from two models of how words are spelled.
 
 One model is learned from toxic texts, one from ordinary ones.  Each predicts a word letter by
-letter (bytes), from the word's beginning so far.  Counts are discounted, and what that frees
-goes to the counts of both classes together; so a beginning that one class has never seen is
-predicted alike by both, and a rare word or an unseen form of a known stem counts only
-where the classes do differ.
+letter (bytes), from the word's beginning so far.  Every beginning counts, however rare.  To the texts
+seen with each letter, ``SHARED`` more are added, split between the classes like the texts that have the beginning
+before it; so what one text alone shows moves little, and what many show counts in full.
 
 A text is described by the difference of the two log-likelihoods per word, over all its
 words and over its most toxic ``SPAN`` words in a row; differences of a word under ``MARGIN`` are the
-noise of everyday words and count as none.  A logistic curve, fitted on texts the models have not
-seen, turns both into a probability.  Texts, not words, are counted, since a text may say one word often.
+noise of everyday words and count as none.  A logistic curve turns both into a probability.  It is fitted on each half of
+the texts with models of the other half, while the final models count both.  Texts, not words, are
+counted, since a text may say one word often.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagedoor.llm.labelled import fit_logistic, label_shares, labelled_texts, logistic
@@ -27,22 +28,22 @@ from stagedoor.llm.tokens import Words, blocks
 
 #: Labelled texts that are learned from, at most: ordinary and toxic.
 SAMPLE = (20_000, 5000)
-DEPTH, DISCOUNT, SPAN, MARGIN = 8, 0.75, 12, 2.0
-#: Beginnings seen in fewer texts of the sample say nothing reliable.
-LEAST_SEEN = 5
+GROUPS = ("ordinary0", "toxic0", "ordinary1", "toxic1")
+DEPTH, SHARED, SPAN, MARGIN = 8, 8, 12, 2.0
 
 
-def _beginnings(words: Words) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """Each distinct word's number for every word; (rows, hashes) of their first 1, 2, ... letters."""
-    _, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    starts, ends = words.starts[first], words.ends[first]
-
-    def cut() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for n in range(1, DEPTH + 1):
-            rows = np.flatnonzero(ends - starts >= n)
-            yield rows, Words(0, 0, words.data, starts[rows], starts[rows] + n, words.offsets).hashes()
+def _beginnings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct word's number for every word; where the distinct words' beginnings start, and their hashes.
 
-    return number, cut()
+    A word of n letters has its first 1, 2, ... n letters, up to ``DEPTH``, one after another.
+    """
+    _, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    starts, letters = words.starts[first], np.minimum(words.ends[first] - words.starts[first], DEPTH)
+    behind = np.cumsum(letters)
+    place = behind - letters
+    reach = np.arange(behind[-1] if len(behind) else 0) + np.repeat(starts + 1 - place, letters)
+    hashes = Words(0, 0, words.data, np.repeat(starts, letters), reach, words.offsets).hashes()
+    return number, place, hashes
 
 
 @dataclass
@@ -54,11 +55,11 @@ class SpellingModels:
     curve: np.ndarray
 
     def features(self, words: Words) -> np.ndarray:
-        number, cut = _beginnings(words)
-        per_word = np.zeros(int(number.max()) + 1 if len(number) else 0)
-        for rows, hashes in cut if len(self.beginnings) else ():
+        number, place, hashes = _beginnings(words)
+        per_word = np.zeros(len(place))
+        if len(self.beginnings) and len(place):
             at = np.minimum(np.searchsorted(self.beginnings, hashes), len(self.beginnings) - 1)
-            per_word[rows] += np.where(self.beginnings[at] == hashes, self.ratios[at], 0)
+            per_word = np.add.reduceat(np.where(self.beginnings[at] == hashes, self.ratios[at], 0), place)
         per_word = np.sign(per_word) * np.maximum(np.abs(per_word) - MARGIN, 0)
         total = np.concatenate([[0], np.cumsum(per_word[number])])
         counts, low, high = words.counts, words.offsets[:-1], words.offsets[1:]
@@ -79,66 +80,75 @@ class SpellingModels:
 
 
 def _count(sample: DataFrame) -> pa.Table:
-    """Beginnings, what they are without their last letter, and their count in each class."""
+    """Beginnings, what they are without their last letter, and their count in both classes of part 0, then of part 1.
+
+    Where only one letter can follow, both classes are sure of it; such beginnings are left out.
+    """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            label = part.column(1).to_numpy()
+            group = part.column(1).to_numpy()
             for words in blocks(part.column(0), lower=True):
-                number, cut = _beginnings(words)
-                size = int(number.max()) + 1 if len(number) else 0
-                once = np.unique(words.text_of_word() * max(size, 1) + number)
-                toxic, number = label[words.first: words.first + words.rows][once // max(size, 1)], once % max(size, 1)
-                counts = [np.bincount(number[toxic == value], minlength=size) for value in (0, 1)]
-                parents = np.zeros(size, np.uint64)
-                for rows, hashes in cut:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes.view(np.int64)), pa.array(parents[rows].view(np.int64)),
-                         pa.array(counts[0][rows]), pa.array(counts[1][rows])], ["node", "parent", "ordinary", "toxic"])
-                    parents[rows] = hashes
-
-    counted = sample.select("text", "label").mapInArrow(batches, "node long, parent long, ordinary long, toxic long")
-    sums = counted.groupBy("node", "parent").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-    return sums.where(F.col("ordinary") + F.col("toxic") >= LEAST_SEEN).toArrow()
+                number, place, hashes = _beginnings(words)
+                size = max(len(place), 1)
+                once = np.unique(words.text_of_word() * size + number)
+                own, number = group[words.first: words.first + words.rows][once // size], once % size
+                parents = np.append(np.zeros(1, np.uint64), hashes)[:-1]
+                parents[place] = 0
+                letters = np.diff(np.append(place, len(hashes)))
+                nodes, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
+                counts = [np.bincount(kind, np.repeat(np.bincount(number[own == value], minlength=len(place)), letters), len(nodes))
+                          for value in range(4)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes.view(np.int64)), pa.array(parents[first].view(np.int64)),
+                     *(pa.array(count.astype(np.int64)) for count in counts)], ["node", "parent", *GROUPS])
+
+    counted = sample.select("text", F.col("label") + 2 * F.col("part")).mapInArrow(
+        batches, "node long, parent long, " + ", ".join(f"{name} long" for name in GROUPS))
+    sums = counted.groupBy("node", "parent").agg(*(F.sum(name).alias(name) for name in GROUPS))
+    return sums.withColumn("letters", F.count("*").over(Window.partitionBy("parent"))).where("letters > 1").drop("letters").toArrow()
+
+
+def _models(counts: pa.Table, parts: tuple[int, ...]) -> SpellingModels:
+    """Models of the texts of some parts, without a curve."""
+    node, parent = (counts[c].to_numpy().view(np.uint64) for c in ("node", "parent"))
+    seen = np.column_stack([sum(counts[f"{name}{part}"].to_numpy() for part in parts) for name in ("ordinary", "toxic")]).astype(float)
+    _, family = np.unique(parent, return_inverse=True)
+    before = np.column_stack([np.bincount(family, seen[:, k])[family] for k in (0, 1)])
+    known = np.flatnonzero((before > 0).all(axis=1))  # a beginning of one class alone tells no more with more letters
+    share = before[known] / before[known].sum(axis=1, keepdims=True)
+    ratio = np.diff(np.log(seen[known] / share + SHARED), axis=1)[:, 0]
+    telling = ratio != 0
+    node, ratio = node[known][telling], ratio[telling]
+    order = np.argsort(node)
+    return SpellingModels(node[order], ratio[order], np.zeros(4))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = SAMPLE) -> SpellingModels:
     """Learn both models from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``.
 
-    One half of the sample gives the counts, the other the curve.  Without labels all texts
-    score 0.5.
+    Without labels all texts score 0.5.
     """
     sample = labelled_texts(docs, labels, "toxic", per_class)
-    counts = _count(sample.where("part = 0"))
-    node, parent = (counts[c].to_numpy().view(np.uint64) for c in ("node", "parent"))
-    seen = np.column_stack([counts[c].to_numpy() for c in ("ordinary", "toxic")]).astype(float)
-    _, family = np.unique(parent, return_inverse=True)
-    together = seen.sum(axis=1) / np.maximum(np.bincount(family, seen.sum(axis=1))[family], 1)
-    likely = []
-    for k in (0, 1):
-        all_seen = np.bincount(family, seen[:, k])[family]
-        kinds = np.bincount(family, seen[:, k] > 0)[family]
-        freed = np.where(all_seen > 0, DISCOUNT * kinds / np.maximum(all_seen, 1), 1)
-        likely.append(np.maximum(seen[:, k] - DISCOUNT, 0) / np.maximum(all_seen, 1) + freed * together)
-    ratio = np.log(likely[1] / likely[0])
-    telling = np.abs(ratio) > 0.02
-    order = np.argsort(node[telling])
-    models = SpellingModels(node[telling][order], ratio[telling][order], np.zeros(4))
+    counts = _count(sample)
+    models = _models(counts, (0, 1))
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for words in blocks(part.column(0), lower=True):
-                mean, top, size = sent.value.features(words).T
-                yield pa.RecordBatch.from_arrays([part.column(1).slice(words.first, words.rows), pa.array(mean), pa.array(top), pa.array(size)],
-                                                 ["label", "mean", "top", "size"])
-
-    sent = docs.sparkSession.sparkContext.broadcast(models)
-    other = sample.where("part = 1").select("text", "label").mapInArrow(batches, "label int, mean double, top double, size double").toArrow()
-    label = other["label"].to_numpy()
+            for half, other in enumerate(sent.value):
+                own = part.filter(pc.equal(part.column(2), half))
+                for words in blocks(own.column(0), lower=True):
+                    mean, top, size = other.features(words).T
+                    yield pa.RecordBatch.from_arrays([own.column(1).slice(words.first, words.rows), pa.array(mean), pa.array(top), pa.array(size)],
+                                                     ["label", "mean", "top", "size"])
+
+    sent = docs.sparkSession.sparkContext.broadcast((_models(counts, (1,)), _models(counts, (0,))))
+    unseen = sample.select("text", "label", "part").mapInArrow(batches, "label int, mean double, top double, size double").toArrow()
+    label = unseen["label"].to_numpy()
     if len(label):
         shares = label_shares(labels, "toxic")
         weight = np.array([shares.get(0, 0), shares.get(1, 0)]) / np.maximum(np.bincount(label, minlength=2), 1)
-        features = np.column_stack([other[c].to_numpy() for c in ("mean", "top", "size")])
+        features = np.column_stack([unseen[c].to_numpy() for c in ("mean", "top", "size")])
         models.curve = fit_logistic(features, label, weight[label] / weight[label].mean())
     return models
 

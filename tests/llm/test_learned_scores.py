@@ -69,6 +69,26 @@ def test_toxicity_on_held_out_texts(spark):
     assert label_shares(labels, "toxic")[1] == sum(bad for k, _, bad in rows if k % 5) + 1
 
 
+def found_toxic(spark, spoil):
+    """Share of held-out texts told apart when every tenth is spoiled."""
+    rows = [(k, spoil(text.split(), random.Random(k), k % 10 == 0), int(k % 10 == 0)) for k, text, _ in texts(1500, lambda lines, pick: " ".join(lines))]
+    docs = spark.createDataFrame([(k, t, "x") for k, t, _ in rows], DOCS)
+    labels = spark.createDataFrame([(k, bad) for k, _, bad in rows if k % 3], "doc_id long, toxic int")
+    got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(docs, learn_toxicity(docs, labels)).collect()}
+    return [np.mean([got[k] == bool(bad) for k, _, bad in rows if k % 3 == 0 and bad == value]) for value in (0, 1)]
+
+
+def test_rare_toxic_words_count(spark):
+    pick = random.Random(3)
+    insults = ["".join(pick.choice("aeioubcdlmnrst") for _ in range(8)) for _ in range(60)]  # made up; each in few texts
+
+    def rare(words, pick, bad):
+        return " ".join(words + pick.sample(insults, 4) if bad else words)
+
+    ordinary, toxic = found_toxic(spark, rare)
+    assert ordinary > 0.97 and toxic > 0.8
+
+
 def test_marginals_are_exact():
     draw = np.random.default_rng(0)
     field = LineField(draw.normal(size=30), draw.normal(size=(2, 2)))
