@@ -1,7 +1,7 @@
 """Toxicity from two models of how words are spelled.
 
 One model is learned from toxic texts, one from ordinary ones.  Each predicts a word letter by
-letter (bytes), from the word's beginning so far.  Every beginning counts, however rare.  To the texts
+letter (bytes) up to its end, from the word's beginning so far.  Every beginning counts, however rare.  To the texts
 seen with each letter, ``SHARED`` more are added, split between the classes like the texts that have the beginning
 before it; so what one text alone shows moves little, and what many show counts in full.
 
@@ -24,31 +24,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagedoor.llm.labelled import fit_logistic, label_shares, labelled_texts, logistic
-from stagedoor.llm.tokens import Words, blocks
+from stagedoor.llm.tokens import Words, blocks, mix
 
 #: Labelled texts that are learned from, at most: ordinary and toxic.
 SAMPLE = (20_000, 5000)
 GROUPS = ("ordinary0", "toxic0", "ordinary1", "toxic1")
-DEPTH, SHARED, SPAN, MARGIN = 8, 8, 12, 2.0
+SHARED, SPAN, MARGIN = 8, 12, 2.0
 
 
 def _beginnings(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct word's number for every word; where the distinct words' beginnings start, and their hashes.
 
-    A word of n letters has its first 1, 2, ... n letters, up to ``DEPTH``, one after another.
+    A word of n letters has n + 1 beginnings, one after another: its first 1, 2, ... n letters, and those with its end.
     """
     _, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    starts, letters = words.starts[first], np.minimum(words.ends[first] - words.starts[first], DEPTH)
-    behind = np.cumsum(letters)
-    place = behind - letters
-    reach = np.arange(behind[-1] if len(behind) else 0) + np.repeat(starts + 1 - place, letters)
-    hashes = Words(0, 0, words.data, np.repeat(starts, letters), reach, words.offsets).hashes()
+    starts, ends = words.starts[first], words.ends[first]
+    behind = np.cumsum(ends - starts + 1)
+    place = behind - (ends - starts + 1)
+    reach = np.arange(behind[-1] if len(behind) else 0) + np.repeat(starts + 1 - place, ends - starts + 1)
+    hashes = Words(0, 0, words.data, np.repeat(starts, ends - starts + 1), np.minimum(reach, np.repeat(ends, ends - starts + 1)), words.offsets).hashes()
+    hashes[behind - 1] = mix(~hashes[behind - 1])
     return number, place, hashes
 
 
 @dataclass
 class SpellingModels:
-    """How much more a toxic text likes each beginning's last letter, as a log ratio."""
+    """How much more a toxic text likes each beginning's last letter (or end), as a log ratio."""
 
     beginnings: np.ndarray  # sorted hashes
     ratios: np.ndarray
@@ -58,7 +59,9 @@ class SpellingModels:
         number, place, hashes = _beginnings(words)
         per_word = np.zeros(len(place))
         if len(self.beginnings) and len(place):
-            at = np.minimum(np.searchsorted(self.beginnings, hashes), len(self.beginnings) - 1)
+            order = np.argsort(hashes)  # neighbours are found faster one after another
+            at = np.empty(len(hashes), np.int64)
+            at[order] = np.minimum(np.searchsorted(self.beginnings, hashes[order]), len(self.beginnings) - 1)
             per_word = np.add.reduceat(np.where(self.beginnings[at] == hashes, self.ratios[at], 0), place)
         per_word = np.sign(per_word) * np.maximum(np.abs(per_word) - MARGIN, 0)
         total = np.concatenate([[0], np.cumsum(per_word[number])])

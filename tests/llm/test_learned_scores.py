@@ -89,6 +89,14 @@ def test_rare_toxic_words_count(spark):
     assert ordinary > 0.97 and toxic > 0.8
 
 
+def test_words_count_to_their_end(spark):
+    def long(words, pick, bad):  # made-up insults and everyday words that begin alike
+        return " ".join(words + [pick.choice(["überflüssling", "counterplans"] if bad else ["überflüssig", "counterplan", "counterplanned"])] * 2)
+
+    ordinary, toxic = found_toxic(spark, long)
+    assert ordinary > 0.97 and toxic > 0.97
+
+
 def test_marginals_are_exact():
     draw = np.random.default_rng(0)
     field = LineField(draw.normal(size=30), draw.normal(size=(2, 2)))
