@@ -152,7 +152,7 @@ def _word_counts(docs: DataFrame, ranges: Ranges, model, id_col: str, text_col:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            owner, learned = ranges.of(part.column(0)), part.column(2).to_numpy(zero_copy_only=False)
+            owner, learned = part.column(0).to_numpy(), part.column(2).to_numpy(zero_copy_only=False)
             for words in blocks(part.column(1), lower=True):
                 hashes, text = words.hashes(), words.text_of_word()
                 classes = model.value.classes(words, hashes)
@@ -188,7 +188,7 @@ def _word_counts(docs: DataFrame, ranges: Ranges, model, id_col: str, text_col:
         return pa.table({name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(
             (("range", pa.int64()), ("slice", pa.int64()), ("prints", pa.binary()), ("counts", pa.binary())))})
 
-    return (docs.select(id_col, text_col, training).mapInArrow(batches, "slice long, prints binary, ranges binary, counts binary, classes binary")
+    return (ranges.add(docs, id_col, "_range").select("_range", text_col, training).mapInArrow(batches, "slice long, prints binary, ranges binary, counts binary, classes binary")
             .groupBy("slice").applyInArrow(summed, "range long, slice long, prints binary, counts binary"))
 
 

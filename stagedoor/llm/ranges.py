@@ -9,6 +9,7 @@ block and range, however many documents repeat it.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +22,51 @@ RANGE_CHARS = 4_000_000
 SLICE_HASHES = 1_000_000
 
 
+def _limits(sizes: DataFrame, chars: int) -> list[float]:
+    """First ``id`` of every range but the first, so that a range has ``chars`` characters at most, or one long text more."""
+    fine = max(1, chars // 16)
+
+    def steps(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            size = part.column(1).to_numpy()
+            step = (np.cumsum(size) - size) // fine
+            first = np.flatnonzero(np.append(True, step[1:] != step[:-1])) if len(step) else np.zeros(0, np.int64)
+            if len(first):
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(first)), pa.array(np.add.reduceat(size, first))], ["id", "chars"])
+
+    found = sizes.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(steps, "id double, chars long").toArrow().sort_by("id")
+    limits, held = [], 0
+    for first, size in zip(found["id"].to_pylist(), found["chars"].to_pylist()):
+        if held and held + size > chars:
+            limits.append(first)
+            held = 0
+        held += size
+    return sorted(set(limits))
+
+
 class Ranges:
-    """Limits between ranges of ids; null ids come last.  ``bits`` of a hash name its slice."""
+    """Limits between ranges of ids.  ``bits`` of a hash name its slice.
+
+    Rows with null ids come last, in ranges from number ``nulls`` on, to which their texts deal them.
+    """
 
     def __init__(self, docs: DataFrame, id_col: str, text_col: str, chars: int = RANGE_CHARS) -> None:
-        size = docs.agg(F.sum(F.length(text_col)).alias("chars")).first()["chars"] or 0
-        count = math.ceil(size / chars)
-        ids = docs.select(F.col(id_col).cast("double").alias("id")).where("id is not null")
-        found = ids.approxQuantile("id", [k / count for k in range(1, count)], 0.1 / count) if count > 1 else []
-        self.limits = np.array(sorted(set(found)), float)
+        sizes = docs.select(F.col(id_col).cast("double").alias("id"), F.coalesce(F.length(text_col), F.lit(0)).cast("long").alias("chars"))
+        total = sizes.agg(F.sum("chars").alias("all"), F.sum(F.when(F.col("id").isNull(), F.col("chars"))).alias("nulls")).first()
+        size = total["all"] or 0
+        self.text_col = text_col
+        self.limits = _limits(sizes.where("id is not null"), chars) if size > chars else []
+        self.nulls, self.null_ranges = len(self.limits) + 1, max(1, math.ceil((total["nulls"] or 0) / chars))
         self.bits = max(8, math.ceil(math.log2(max(1, size / 6 / SLICE_HASHES))))
 
-    def of(self, ids: pa.Array) -> np.ndarray:
-        values = ids.cast(pa.float64(), safe=False).fill_null(math.inf).to_numpy(zero_copy_only=False)
-        return np.where(np.isinf(values), len(self.limits) + 1, np.searchsorted(self.limits, values, "right"))
-
     def add(self, docs: DataFrame, id_col: str, name: str) -> DataFrame:
         """``docs`` with the number of each row's range."""
-        last = F.lit(len(self.limits) + 1).cast("long")
-        if not len(self.limits):
-            return docs.withColumn(name, F.when(F.col(id_col).isNull(), last).otherwise(0))
+        dealt = F.pmod(F.crc32(F.coalesce(F.col(self.text_col), F.lit("")).cast("binary")), F.lit(self.null_ranges))
+        last = (F.lit(self.nulls) + dealt).cast("long")
+        if not self.limits:
+            return docs.withColumn(name, F.when(F.col(id_col).isNull(), last).otherwise(F.lit(0).cast("long")))
         key = f"{name}_id"
-        dealt = Bucketizer(splits=[-math.inf, *self.limits.tolist(), math.inf], inputCol=key, outputCol=name, handleInvalid="keep").transform(
+        dealt = Bucketizer(splits=[-math.inf, *self.limits, math.inf], inputCol=key, outputCol=name, handleInvalid="keep").transform(
             docs.withColumn(key, F.col(id_col).cast("double")))
         return dealt.withColumn(name, F.when(F.col(id_col).isNull(), last).otherwise(F.col(name).cast("long"))).drop(key)
 

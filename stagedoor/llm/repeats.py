@@ -47,7 +47,7 @@ def recurring_elsewhere(docs: DataFrame, ranges: Ranges, id_col: str, text_col:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            owner = ranges.of(part.column(0))
+            owner = part.column(0).to_numpy()
             for words in blocks(part.column(1)):
                 hashes, at = _phrases(words.hashes(), words.offsets, width)
                 home = owner[words.first: words.first + words.rows][words.text_of_word()[at]]
@@ -71,12 +71,13 @@ def recurring_elsewhere(docs: DataFrame, ranges: Ranges, id_col: str, text_col:
         hashes, home = hashes[order], home[order]
         fresh = np.append(True, hashes[1:] != hashes[:-1])
         least = home[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
-        hashes, home = hashes[home > least], home[home > least]
+        after = np.minimum(home, ranges.nulls) > least  # null ids are not earlier than each other
+        hashes, home = hashes[after], home[after]
         found = [(k, number, ranges.pack(np.unique(hashes[home == k]))) for k in np.unique(home).tolist()]
         return pa.table({name: pa.array([row[i] for row in found], kind) for i, (name, kind) in
                          enumerate((("range", pa.int64()), ("slice", pa.int64()), ("prints", pa.binary())))})
 
-    return (docs.select(id_col, text_col).mapInArrow(batches, "slice long, ranges binary, prints binary")
+    return (ranges.add(docs.select(id_col, text_col), id_col, "_range").select("_range", text_col).mapInArrow(batches, "slice long, ranges binary, prints binary")
             .groupBy("slice").applyInArrow(later, "range long, slice long, prints binary"))
 
 

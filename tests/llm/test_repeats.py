@@ -2,8 +2,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stagedoor.llm import repeats
+from stagedoor.llm.ranges import Ranges
 from stagedoor.llm.repeats import without_repeats
 
 
@@ -45,3 +47,19 @@ def test_lines_stay(spark):
     df = spark.createDataFrame([(1, twice), (2, f" first\tline\n{twice}\n\nlast  line ")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in without_repeats(df, width=6).collect()} == {1: twice, 2: " first\tline\nlast  line "}
     assert without_repeats(df.limit(0), width=6).count() == 0
+
+
+def test_ranges_hold_like_amounts_of_text(spark):
+    rows = [(k, "short") for k in range(4000)] + [(k, "long " * 400) for k in range(4000, 4100)] + [(None, f"none {k} " * 50) for k in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    sizes = Ranges(df, "doc_id", "text", 20_000).add(df, "doc_id", "range").groupBy("range").agg(
+        F.sum(F.length("text")).alias("chars"), F.count("doc_id").alias("ids"), F.count("*").alias("rows")).collect()
+    assert max(r.chars for r in sizes) <= 40_000 and len(sizes) < 40
+    assert all(r.ids in (0, r.rows) for r in sizes)
+
+
+def test_null_ids_are_not_earlier_than_each_other(spark):
+    shared = "one two three four five six"
+    df = spark.createDataFrame([(None, f"{k} {shared} {k}") for k in range(50)] + [(1, "seven " + shared[4:])], "doc_id long, text string")
+    found = without_repeats(df, width=6, range_chars=200).collect()
+    assert {r.n_removed for r in found} == {0}
