@@ -5,8 +5,8 @@ class, the class a word.  ``FREQUENT`` common words are classes of their own; al
 they end, and within a class a word has its share of all training words:
 (count + 0.1) / (class total + 0.1 * (distinct words + 1)), where the 1 stands for unseen words.
 
-Baum-Welch trains the states.  Its first rounds run on a bounded sample, the last ``ROUNDS`` over every
-training text, where each partition's expected counts are summed up across all partitions.  The
+Baum-Welch trains the states.  Each of its ``ROUNDS`` runs over every training text, and each
+partition's expected counts are summed up across all partitions.  The
 scaled forward recursion gives a whole text's exact likelihood under the model.
 
 Word counts cover all training texts.  They are exchanged between ranges of documents
@@ -27,8 +27,7 @@ from stagedoor.llm.ranges import RANGE_CHARS, Ranges
 from stagedoor.llm.tokens import Words, blocks, mix
 
 STATES, FREQUENT, ENDINGS = 8, 4000, 2048
-SAMPLE_TEXTS, SAMPLE_CHARS = 2000, 20_000  # of the first rounds: so many texts, none longer
-SAMPLE_ROUNDS, ROUNDS = 15, 2
+ROUNDS = 17
 #: Texts are trained on in pieces of so many words.
 PIECE = 64
 ADDED = 0.1
@@ -114,20 +113,26 @@ def _with_ends(values: np.ndarray, words: Words, end: int) -> np.ndarray:
     return np.insert(values, words.offsets[1:], end)
 
 
+def frequent_words(docs: DataFrame, text_col: str, most: int = FREQUENT) -> np.ndarray:
+    """Sorted hashes of the commonest words of all ``docs``."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for words in blocks(part.column(0), lower=True):
+                kinds, counts = np.unique(words.hashes(), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(counts)], ["word", "count"])
+
+    counted = docs.select(text_col).mapInArrow(batches, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return np.sort(counted.orderBy(F.desc("count"), "word").limit(most).toArrow()["word"].to_numpy().view(np.uint64))
+
+
 def train_states(docs: DataFrame, text_col: str = "text", seed: int = 5) -> StateModel:
     """Baum-Welch over all ``docs``."""
-    picked = (docs.where(F.length(text_col) <= SAMPLE_CHARS).select(text_col).orderBy(F.xxhash64(text_col)).limit(SAMPLE_TEXTS).toArrow())
-    sample = list(blocks(picked[text_col], lower=True))
-    hashes = [words.hashes() for words in sample]
-    kinds, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
-    frequent = np.sort(kinds[np.argsort(-counts, kind="stable")[:FREQUENT]])
+    frequent = frequent_words(docs, text_col)
     even = np.full(STATES, 1 / STATES)
     random = np.random.default_rng(seed)
     emit = random.dirichlet(np.ones(1 + ENDINGS + len(frequent)), STATES).T + 1e-6
     model = StateModel(frequent, even, even, 0.5 * np.eye(STATES) + 0.5 / STATES, emit / emit.sum(axis=0))
-    known = [(_with_ends(model.classes(words, own), words, 0), words.counts + 1) for words, own in zip(sample, hashes)]
-    for _ in range(SAMPLE_ROUNDS if known else 0):
-        model = model.updated(sum(model.expected(*part) for part in known))
     for _ in range(ROUNDS):
         sent = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stagedoor.llm.language_model import StateModel, score_texts
+from stagedoor.llm.language_model import ENDINGS, StateModel, score_texts, train_states
+from stagedoor.llm.tokens import blocks
 
 
 def some_texts(count):
@@ -35,6 +37,16 @@ def test_counts_and_baseline(spark):
     assert score_texts(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_words_of_every_text_get_classes(spark):
+    copies = [(k, "same old words") for k in range(2500)]
+    long = [(3000 + k, "rare tongue " * 3000) for k in range(3)]
+    df = spark.createDataFrame(copies + long, "doc_id long, text string").repartition(4)
+    words = next(blocks(pa.array(["same old words rare tongue"])))
+    model = train_states(df)
+    assert set(model.frequent) == set(words.hashes())
+    assert (model.classes(words, words.hashes()) > ENDINGS).all()
+
+
 def small_model():
     draw = np.random.default_rng(2)
     follow = draw.dirichlet(np.ones(3), 3)
