@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm import contamination, labelled, language_model, mixing, quality, repeats, simhash, toxicity, url_rules, vector_search
+from stagedoor.llm import contamination, labelled, language_model, mixing, quality, repeats, simhash, toxicity, url_rules, vector_codes, vector_search
 from stagedoor.session import ensure_checkpoint_dir
 
 #: Which sites' pages may be used: verdict, host, beginning of the path.
@@ -43,6 +43,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest_by_product(_table(spark, folder, "embeddings"), every=20, k=20)
 
 
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A 16-byte code for every vector, and how much it loses."""
+    coded = vector_codes.compress_vectors(_table(spark, folder, "embeddings"), parts=16, k=64, rounds=2)
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"), width=4, max_bits=4)
