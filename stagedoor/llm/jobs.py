@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm import contamination, labelled, language_model, mixing, quality, repeats, simhash, toxicity, url_rules, vector_codes, vector_search
+from stagedoor.llm import (contamination, importance, labelled, language_model, mixing, quality, repeats, simhash, toxicity, url_rules,
+                           vector_codes, vector_search)
 from stagedoor.session import ensure_checkpoint_dir
 
 #: Which sites' pages may be used: verdict, host, beginning of the path.
@@ -96,6 +97,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for a benchmark-like training set, and the twentieth drawn by it."""
+    return importance.importance_ranks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
+
+
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document; a tenth is held out of the training."""
     docs, held_out = _table(spark, folder, "documents"), labelled.remainder("doc_id", 10) == 0
