@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagedoor.llm import (contamination, importance, labelled, language_model, mixing, quality, repeats, simhash, toxicity, url_rules,
-                           vector_codes, vector_search)
+from stagedoor.llm import (contamination, importance, labelled, language_model, mixing, quality, repeats, set_join, simhash, toxicity,
+                           url_rules, vector_codes, vector_search)
 from stagedoor.session import ensure_checkpoint_dir
 
 #: Which sites' pages may be used: verdict, host, beginning of the path.
@@ -55,6 +55,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_groups(_table(spark, folder, "documents"), width=4, max_bits=4)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of five words."""
+    return set_join.similar_text_groups(_table(spark, folder, "documents"), width=5, percent=85)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, and of which items."""
     return contamination.benchmark_overlaps(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
