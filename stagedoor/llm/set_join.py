@@ -66,9 +66,14 @@ def minwise(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack([mix(np.minimum.reduceat(hashes * factor, offsets[:-1])) for factor in _FACTORS], axis=1)
 
 
+def _set_hashes(hashes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Two independent hashes of every set."""
+    return [np.add.reduceat(mix(hashes + np.uint64(salt)), starts[:-1]).view(np.int64) for salt in (1, 2)]
+
+
 def _sets(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
     """Per row: its set, two hashes of the set, one byte of each token, and its branches at the trees' roots."""
-    names = ["doc_id", "n", "key", "check", "bytes", "nodes", "runs"]
+    names = ["doc_id", "n", "key", "check", "bytes", "nodes"]
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -76,15 +81,12 @@ def _sets(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
                 hashes, offsets = run_sets(words, width)
                 sizes = np.diff(offsets)
                 some = np.flatnonzero(sizes)
-                columns = [pa.nulls(words.rows, kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())]
+                columns = [pa.nulls(words.rows, kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
                 if len(some):
                     starts = np.append(offsets[:-1][some], offsets[-1])
                     tokens = minwise(hashes, starts)
                     roots = mix(tokens[:, : 2 * TREES] + np.arange(2 * TREES, dtype=np.uint64)).view(np.int64)
-                    packed = hashes.tobytes()
-                    held = [np.add.reduceat(mix(hashes + np.uint64(salt)), starts[:-1]).view(np.int64) for salt in (1, 2)]
-                    held += [[row.tobytes() for row in tokens.astype(np.uint8)], roots.tolist(),
-                             [packed[8 * a: 8 * b] for a, b in zip(starts.tolist(), starts[1:].tolist())]]
+                    held = [*_set_hashes(hashes, starts), [row.tobytes() for row in tokens.astype(np.uint8)], roots.tolist()]
                     place = np.full(words.rows, -1)
                     place[some] = np.arange(len(some))
                     take = pa.array(place, mask=place < 0)
@@ -93,7 +95,24 @@ def _sets(docs: DataFrame, width: int, id_col: str, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), *columns], names)
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
-        batches, "doc_id long, n long, key long, check long, bytes binary, nodes array<long>, runs binary")
+        batches, "doc_id long, n long, key long, check long, bytes binary, nodes array<long>")
+
+
+def _distinct_sets(docs: DataFrame, width: int, text_col: str) -> DataFrame:
+    """``key``, ``check`` and the packed hashes of every distinct set."""
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            for words in blocks(part.column(0), lower=True):
+                hashes, offsets = run_sets(words, width)
+                starts = np.unique(offsets)
+                if len(starts) > 1:
+                    keys, checks = _set_hashes(hashes, starts)
+                    first, packed = np.unique(keys, return_index=True)[1], hashes.tobytes()
+                    runs = [packed[8 * starts[k]: 8 * starts[k + 1]] for k in first]
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(checks[first]), pa.array(runs)], ["key", "check", "runs"])
+
+    return docs.select(text_col).mapInArrow(batches, "key long, check long, runs binary").dropDuplicates(["key", "check"])
 
 
 def _branches(texts: DataFrame) -> DataFrame:
@@ -176,8 +195,8 @@ def _dealt(rows: DataFrame, column: str, size: int) -> DataFrame:
     return rows.withColumn("task", F.pmod(F.xxhash64(column), F.lit(tasks)))
 
 
-def near_sets(texts: DataFrame, percent: int) -> DataFrame:
-    """``node``, ``group`` memberships (of ``row`` numbers) that connect all texts with similar sets."""
+def near_sets(texts: DataFrame, distinct: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node``, ``group`` memberships (of ``row`` numbers) that connect all ``distinct`` ones with similar ``sets``."""
     share = percent / 100
     least = int(TOKENS * share - SLACK * (TOKENS * share * (1 - share)) ** 0.5)
 
@@ -201,7 +220,8 @@ def near_sets(texts: DataFrame, percent: int) -> DataFrame:
 
     met = _dealt(_branches(texts).checkpoint(), "node", NODE_TEXTS).join(texts.select("row", "bytes"), "row")
     clusters = met.groupBy("task").applyInArrow(cluster, "cluster long, row long").distinct().checkpoint()
-    full = _dealt(clusters, "cluster", NODE_TEXTS // 2).join(texts.select("row", "runs"), "row")
+    # The sets are hashed again from the texts, which costs less than storing them all.
+    full = _dealt(clusters, "cluster", NODE_TEXTS // 2).join(distinct, "row").join(sets, ["key", "check"]).select("task", "cluster", "row", "runs")
     return full.groupBy("task").applyInArrow(confirm, "node long, group long")
 
 
@@ -219,7 +239,7 @@ def similar_text_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_c
     texts = _sets(docs, width, id_col, text_col).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     some = texts.where("key is not null")
     distinct = some.groupBy("key", "check").agg(F.min("row").alias("row"), F.min("doc_id").alias("first")).checkpoint()
-    links = near_sets(some, percent).checkpoint()
+    links = near_sets(some, distinct.drop("first"), _distinct_sets(docs, width, text_col), percent).checkpoint()
     parts = connected_components(links.select("node").distinct(), links).withColumnRenamed("node", "row").join(distinct, "row")
     least = parts.groupBy("component").agg(F.min("first").alias("least"))
     linked = parts.join(least, "component").select("row", "least")
