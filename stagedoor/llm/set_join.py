@@ -177,8 +177,10 @@ def confirmed_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     row, column = row[shared], np.unique(column[shared], return_inverse=True)[1]
     common = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(column, kind="stable")
-    row, column, step = row[order], column[order], max(256, (1 << 24) // len(sets))
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, step):
+    row, column = row[order], column[order]
+    columns = int(column[-1]) + 1 if len(column) else 0
+    step = min(columns, max(256, (1 << 24) // len(sets))) or 1
+    for low in range(0, columns, step):
         part = slice(*np.searchsorted(column, [low, low + step]))
         held = np.zeros((len(sets), step), np.float32)
         held[row[part], column[part] - low] = 1
