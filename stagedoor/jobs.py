@@ -323,6 +323,24 @@ def audit_log_for_outcomes(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     return logs
 
 
+def box_office_run(spark: SparkSession, folder: str, out: str | None = None, as_of=None) -> DataFrame:
+    """Sign-ups, bookings by name and bookings by id, one after another, over the lasting store ``out``.
+
+    Each step sees the clients and tickets that the steps before added.  Repeated with
+    the same ``out``, it finishes what a stopped run left undone and adds nothing twice.
+    Returns step, request_seq, status, reason and the id issued.
+    """
+    from stagedoor.operators.box_office import BoxOffice
+    from stagedoor.operators.ids import max_id
+    from stagedoor.sources.runs import RunStore
+
+    last_log = max_id(read_table(spark, folder, "logs"), "log_id")
+    office = BoxOffice(read_venue(spark, folder), RunStore(spark, _out(spark, out, "box-office")), last_log, as_of)
+    signed = office.register("sign-ups", read_table(spark, folder, "registrations"))
+    named = office.book_by_name("bookings by name", read_table(spark, folder, "booking_requests"))
+    return signed.unionByName(named).unionByName(office.book_by_id("bookings by id", read_table(spark, folder, "ticket_requests")))
+
+
 # ---------------------------------------------------------------- streams
 
 def stream_bookings(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
