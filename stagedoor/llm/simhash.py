@@ -203,11 +203,13 @@ def one_per_group(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFra
     """The documents, with all their columns, that have the smallest ``doc_id`` of their group.
 
     Of repeated rows with one id the one with the smallest text stays.  Rows with a null id can't be told
-    from each other in a group; only exact repetitions of their text go.
+    from each other in a group; only exact repetitions of their text go.  Null, empty and blank texts are near
+    each other, so of those with ids one stays.
     """
     groups = near_duplicate_groups(docs.select("doc_id", "text"), width, max_bits)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_row")).distinct()
-    row = F.coalesce(F.col("doc_id"), F.xxhash64("text"))
-    first = Window.partitionBy("_row").orderBy("text")
-    return (docs.withColumn("_row", row).join(others, "_row", "left_anti")
-            .withColumn("_number", F.row_number().over(first)).where("_number = 1").select(docs.columns))
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    first = Window.partitionBy("id", "unnamed").orderBy("text")
+    rows = docs.join(others, "doc_id", "left_anti").select(  # packed, so that no column can clash
+        F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), "text",
+        F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed"))
+    return rows.withColumn("number", F.row_number().over(first)).where("number = 1").select("doc.*").select(docs.columns)

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SHARD_ROWS = 8192
 QUERY_BLOCK = 8192
 LEAF_ROWS = 256
+#: Scores count as equal while searching if they differ by less than this share of the largest one possible.
+GRAIN = 1e-10
 
 
 class VantageTree:
@@ -33,7 +35,7 @@ class VantageTree:
         self.vectors, self.ids = vectors[order], ids[order]
         lift = np.sqrt(np.maximum(0.0, bound * bound - np.einsum("ij,ij->i", vectors, vectors)))[order]
         self.lifted = np.column_stack([self.vectors, lift])
-        self.bound = bound
+        self.bound, self.grain = bound, max(GRAIN * bound * bound, np.finfo(float).tiny)
         self.random = np.random.default_rng(seed)
         self.root = self._grow(np.arange(len(ids)))
 
@@ -59,7 +61,17 @@ class VantageTree:
         everyone = np.arange(len(queries))
         self._descend(self.root, everyone)
         self._sweep(self.root, everyone)
-        return self.scores, self.found
+        return self._measured()
+
+    def _measured(self) -> tuple[np.ndarray, np.ndarray]:
+        """The found ones with their scores added up in one order, so that equal vectors score alike everywhere."""
+        some = np.isfinite(self.scores)
+        who, _ = np.nonzero(some)
+        theirs = self.vectors[np.searchsorted(self.ids, self.found[some])]
+        scores = np.full(self.scores.shape, -np.inf)
+        scores[some] = sum((self.queries[who, j] * theirs[:, j] for j in range(theirs.shape[1])), np.zeros(len(who)))
+        best = np.lexsort((self.found, -scores), axis=1)
+        return np.take_along_axis(scores, best, axis=1), np.take_along_axis(self.found, best, axis=1)
 
     def _distance(self, who: np.ndarray, vantage: np.ndarray) -> np.ndarray:
         return np.linalg.norm(self.lifted_queries[who] - vantage, axis=1)
@@ -90,13 +102,14 @@ class VantageTree:
         self._sweep(outside, who[far + self._reach(who) >= median])
 
     def _reach(self, who: np.ndarray) -> np.ndarray:
-        kth = self.squares[who] - 2 * self.scores[who, -1]  # infinite until k are found
+        kth = self.squares[who] - 2 * (self.scores[who, -1] - self.grain)  # infinite until k are found
         return self.relax * np.sqrt(np.maximum(kth, 0)) + 1e-9 * self.bound
 
     def _look(self, rows: np.ndarray, who: np.ndarray) -> None:
         k = self.scores.shape[1]
         for part in np.array_split(who, max(1, len(who) * len(rows) // 4_000_000)):
-            products = self.queries[part] @ self.vectors[rows].T
+            # A matrix product rounds equal vectors differently from place to place.
+            products = np.round(self.queries[part] @ self.vectors[rows].T / self.grain) * self.grain
             products[self.own[part][:, None] == self.ids[rows][None, :]] = -np.inf
             better = np.flatnonzero((products >= self.scores[part, -1:]).any(axis=1))
             if not len(better):

@@ -25,6 +25,19 @@ def test_exact_with_ties_and_odd_vectors(spark):
     assert np.allclose([r.score for r in found], [w[3] for w in want], atol=1e-12)
 
 
+def test_equal_vectors_come_in_order_of_their_ids(spark):
+    random = np.random.default_rng(9)
+    kinds = [[float(x) for x in row] for row in random.normal(size=(40, 64)).astype(np.float32)]
+    rows = [(int(i), kinds[i % 40 if i % 3 else 0], "") for i in random.permutation(4000)]
+    found = nearest_by_product(spark.createDataFrame(rows, SCHEMA), every=40, k=30, shard_rows=900).orderBy("query_id", "rank").collect()
+    vectors = {i: np.array(v) for i, v, _ in rows}
+    score = lambda q, i: sum((vectors[q][j] * vectors[i][j] for j in range(64)), 0.0)
+    for q in range(0, 4000, 400):
+        own = {tuple(v): score(q, i) for i, v in vectors.items()}
+        want = sorted((i for i in vectors if i != q), key=lambda i: (-own[tuple(vectors[i])], i))[:30]
+        assert [r.vec_id for r in found if r.query_id == q] == want
+
+
 def test_relaxed_pruning_keeps_most(spark):
     random = np.random.default_rng(4)
     rows = [(i, random.normal(size=16).tolist(), "") for i in range(3000)]
