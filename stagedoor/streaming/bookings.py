@@ -56,10 +56,10 @@ class StreamBooker:
             booked = self._earlier(spark, "tickets", batch_id)
             if booked is not None:  # none yet if all requests so far were refused
                 sold = sold.unionByName(booked.select("show_id", "seat_id"))
-            ids = self._earlier(spark, "last_ids", batch_id).agg(
-                F.max("last_ticket_id"), F.max("last_log_id")).first()
-            last_ticket = max(last_ticket, ids[0] or 0)
-            last_log = ids[1] or 0
+            issued = self._earlier(spark, "last_ids", batch_id)
+            if issued is not None:  # none yet if the first micro-batch is being repeated
+                ids = issued.agg(F.max("last_ticket_id"), F.max("last_log_id")).first()
+                last_ticket, last_log = max(last_ticket, ids[0] or 0), ids[1] or 0
 
         judged = guard_seats(id_lookup_failures(requests, self.venue), sold)
         outcomes = issue_ids(judged, last_ticket, "ticket_id").select(
@@ -101,4 +101,7 @@ def start_booking_stream(requests: DataFrame, venue: Venue, out: str, checkpoint
 
 def booking_outcomes(spark: SparkSession, out: str) -> DataFrame:
     """Outcomes written so far: request_seq, status, reason, ticket_id."""
-    return spark.read.parquet(os.path.join(out, "outcomes")).select("request_seq", "status", "reason", "ticket_id")
+    found = read_or_none(spark, os.path.join(out, "outcomes"))
+    if found is None:  # no request has arrived
+        found = spark.createDataFrame([], "request_seq bigint, status string, reason string, ticket_id bigint")
+    return found.select("request_seq", "status", "reason", "ticket_id")

@@ -22,6 +22,7 @@ from stagedoor.functions.time import floor_time, shift_time
 from stagedoor.operators.sessions import sessionize
 from stagedoor.sources.store import read_or_none, replace_partitions
 
+TIME_COLUMNS = ("requested_at", "window_start", "window_end", "session_start", "session_end")
 FEED_COLUMNS = ["request_seq", "client_id", "show_id", "seat_id", "requested_at"]
 
 
@@ -168,10 +169,14 @@ def run_feed_stream(spark: SparkSession, source: DataFrame, handler, out: str, a
 
 
 def read_result(spark: SparkSession, location: str, columns: list[str], key: str | None = None) -> DataFrame:
-    """A stream's result; ``key`` is what a micro-batch rewrites as a whole, if it rewrites anything."""
+    """A stream's result; ``key`` is what a micro-batch rewrites as a whole, if it rewrites anything.
+
+    Before the first request it is empty.
+    """
     df = read_or_none(spark, location)
     if df is None:
-        raise FileNotFoundError(location)
+        kinds = {name: "timestamp_ntz" if name in TIME_COLUMNS else "bigint" for name in columns}
+        return spark.createDataFrame([], ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
     return (newest(df, key) if key else df).select(*columns)
 
 

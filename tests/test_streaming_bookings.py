@@ -83,3 +83,48 @@ def test_stream_may_start_with_refused_requests_only(spark, scratch_dir):
         booker(spark.createDataFrame([(*request, dt.datetime(2030, 1, 1))], SCHEMAS["ticket_requests"]), number)
     got = {r.request_seq: (r.status, r.ticket_id) for r in spark.read.parquet(os.path.join(scratch_dir, "out", "outcomes")).collect()}
     assert got == {1: ("rejected", None), 2: ("accepted", 6), 3: ("rejected", None)}
+
+
+def test_restart_after_a_stop_before_any_write(spark, scratch_dir, monkeypatch):
+    """Made-up requests; the first two micro-batches stop once before each of their writes."""
+    import datetime as dt
+
+    from stagedoor.model import SCHEMAS
+    from stagedoor.sources.tables import read_venue
+    from stagedoor.streaming import bookings
+    from tests.seed_fixture import write_seed
+
+    venue = read_venue(spark, write_seed(spark, os.path.join(scratch_dir, "venue")))
+    batches = [[(1, 2, 4, 3), (2, 99, 4, 1)], [(3, 3, 4, 3), (4, 3, 4, 4), (1, 2, 4, 3)]]
+    write, stops = bookings.replace_partitions, []
+
+    def stopping(rows, location, keys):
+        step = (number, os.path.basename(location))
+        if step not in stops:
+            stops.append(step)
+            raise RuntimeError("stopped")
+        write(rows, location, keys)
+
+    monkeypatch.setattr(bookings, "replace_partitions", stopping)
+    out = os.path.join(scratch_dir, "out")
+    for number, rows in enumerate(batches):
+        feed = spark.createDataFrame([(*row, dt.datetime(2030, 1, 1)) for row in rows], SCHEMAS["ticket_requests"])
+        while True:
+            try:
+                bookings.StreamBooker(venue, out)(feed, number)
+                break
+            except RuntimeError:
+                pass
+    assert len(stops) == 8
+    got = {r.request_seq: (r.reason, r.ticket_id) for r in bookings.booking_outcomes(spark, out).collect()}
+    assert got == {1: (None, 6), 2: ("client_not_found", None), 3: ("seat_occupied", None), 4: (None, 7)}
+    assert sorted(r.log_id for r in spark.read.parquet(os.path.join(out, "logs")).collect()) == [1, 2, 3, 4]
+
+
+def test_feeds_without_requests_give_no_rows(spark, sf0001, scratch_dir):
+    empty = os.path.join(scratch_dir, "feed")
+    os.makedirs(empty)
+    for name, columns in (("stream_bookings", 4), ("stream_dedup_requests", 5), ("stream_requests_hourly", 4),
+                          ("stream_show_demand_sliding", 3), ("stream_client_sessions", 5)):
+        found = getattr(jobs, name)(spark, sf0001, out=os.path.join(scratch_dir, name), source=empty)
+        assert found.collect() == [] and len(found.columns) == columns
