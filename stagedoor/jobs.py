@@ -667,6 +667,61 @@ def stream_client_sessions(spark: SparkSession, folder: str, out: str | None = N
                        ["client_id", "session_start", "session_end", "requests", "shows"], "client_id")
 
 
+# ---------------------------------------------------------------- prices, waiting lists, recommendations, audit
+
+def ticket_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Income per performance at the prices in force when tickets were sold, beside today's."""
+    from stagedoor.plans.pricing import ticket_price_history as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "ticket_sales"), read_table(spark, folder, "row_prices"))
+
+
+def title_recommendations(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each title, the ``k`` others that most of its buyers also bought."""
+    from stagedoor.plans.recommendations import title_recommendations as run
+
+    return run(read_venue(spark, folder), k)
+
+
+def waitlist_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Free seats for the id-based requests that were refused because their seat was taken."""
+    from stagedoor.operators.booking import book_by_id
+    from stagedoor.plans.waitlist import waitlist_offers as run
+
+    v = read_venue(spark, folder)
+    return run(v, book_by_id(read_table(spark, folder, "ticket_requests"), v, 0).drop("ticket_id").checkpoint())
+
+
+def merge_duplicate_clients(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge clients stored several times; write ``patrons.parquet`` and ``tickets.parquet`` without them to ``out``.
+
+    Returns the removed clients, whom their tickets went to, and how many.
+    """
+    from stagedoor.operators.merging import merge_duplicate_clients as run
+    from stagedoor.sources.store import write_table
+    from stagedoor.sources.tables import table_path
+
+    out = _out(spark, out, "merged-clients")
+    merged, v = run(read_venue(spark, folder))
+    for name in ("patrons", "tickets"):
+        write_table(v.table(name), table_path(out, name))
+    return merged
+
+
+def audit_log_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the stored audit log that break its rules."""
+    from stagedoor.plans.audit import audit_log_integrity as run
+
+    return run(read_table(spark, folder, "logs"))
+
+
+def audit_trail_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds in which tickets sold and audit log disagree."""
+    from stagedoor.plans.audit import audit_trail_gaps as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "ticket_sales"), read_table(spark, folder, "logs"))
+
+
 # ---------------------------------------------------------------- sketches and clusters
 
 def approx_distinct_buyers_per_title(spark: SparkSession, folder: str) -> DataFrame:

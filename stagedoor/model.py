@@ -79,6 +79,16 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("action", T.StringType()),
         T.StructField("action_time", T.TimestampNTZType()),
     ]),
+    "row_prices": T.StructType([
+        T.StructField("price_id", T.LongType()),
+        T.StructField("row_id", T.LongType()),
+        T.StructField("seat_price", T.DecimalType(5, 2)),
+        T.StructField("valid_from", T.TimestampNTZType()),
+    ]),
+    "ticket_sales": T.StructType([
+        T.StructField("ticket_id", T.LongType()),
+        T.StructField("sold_at", T.TimestampNTZType()),
+    ]),
 }
 
 # Times of day, kept in seconds since midnight; exports may spell them as text such as 18:00.

@@ -64,6 +64,16 @@ def assign_ids(rows: DataFrame, order_by: list[str | Column], last_id, id_col: s
     )
 
 
+def number_within(rows: DataFrame, group: str, order_by: str, number_col: str) -> DataFrame:
+    """Number the rows of every ``group`` 1, 2, ... by ``order_by``, large groups in several tasks.
+
+    ``order_by`` must not repeat within a group.
+    """
+    numbered = assign_ids(rows, [group, order_by], 0, "_place")
+    first = numbered.groupBy(group).agg(F.min("_place").alias("_first"))
+    return numbered.join(first, group).select(*rows.columns, (F.col("_place") - F.col("_first") + 1).alias(number_col))
+
+
 def max_id(df: DataFrame, column: str) -> int:
     """Largest value of ``column`` (0 for an empty table)."""
     value = df.agg(F.max(column)).first()[0]
