@@ -722,6 +722,27 @@ def audit_trail_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return run(read_venue(spark, folder), read_table(spark, folder, "ticket_sales"), read_table(spark, folder, "logs"))
 
 
+def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast seats sold at each price that their row has had."""
+    from stagedoor.plans.pricing import price_change_effect as run
+
+    return run(read_venue(spark, folder), read_table(spark, folder, "ticket_sales"), read_table(spark, folder, "row_prices"))
+
+
+def clashing_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients holding tickets for performances that overlap in time."""
+    from stagedoor.plans.conflicts import clashing_tickets as run
+
+    return run(read_venue(spark, folder))
+
+
+def hall_path_disagreement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tickets for seats of another hall than their performance's, by the report that they affect."""
+    from stagedoor.plans.conflicts import hall_path_disagreement as run
+
+    return run(read_venue(spark, folder), as_of)
+
+
 # ---------------------------------------------------------------- sketches and clusters
 
 def approx_distinct_buyers_per_title(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,15 +17,9 @@ from stagedoor.model import (
 )
 
 
-def distinct_rows(name: str, df: DataFrame) -> DataFrame:
-    """Rows of a stored table with identical repeats counted once.
-
-    Repeats of one key in ``patrons`` and ``tickets`` are whole-row copies, so
-    de-duplicating on the key is enough and shuffles only by the key.
-    """
-    if name in TABLES_WITH_COPIES:
-        return df.dropDuplicates([PRIMARY_KEY[name]])
-    return df
+def _once(name: str, found: DataFrame) -> DataFrame:
+    """What was ``found`` in a stored table, without the repeats that copies of its rows cause."""
+    return found.distinct() if name in TABLES_WITH_COPIES else found
 
 
 def column_failure(table: str, column: str) -> Column:
@@ -65,7 +59,7 @@ def first_failure(table: str) -> Column:
 
 def validate_columns(v: Venue) -> DataFrame:
     """Every stored row breaking a column rule, one row per failing column."""
-    parts = [column_failures(name, distinct_rows(name, v.table(name))) for name in STORED_TABLES]
+    parts = [_once(name, column_failures(name, v.table(name))) for name in STORED_TABLES]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -88,10 +82,9 @@ def orphan_foreign_keys(v: Venue) -> DataFrame:
     parts = []
     for child, column, parent in REFERENCES:
         parent_keys = v.table(parent).select(F.col(PRIMARY_KEY[parent]).alias(column))
-        rows = distinct_rows(child, v.table(child)).select(PRIMARY_KEY[child], column)
+        orphans = v.table(child).select(PRIMARY_KEY[child], column).where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
         parts.append(
-            rows.where(F.col(column).isNotNull())
-            .join(parent_keys, column, "left_anti")
+            _once(child, orphans)
             .select(F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
                     F.col(PRIMARY_KEY[child]).alias("id"), F.col(column).alias("value"))
         )
@@ -185,7 +178,7 @@ def cascade_update(v: Venue, table_name: str, mapping: dict[int, int]) -> tuple[
         joined = rows.join(pairs, rows[column] == pairs._old, "left")
         new_value = F.coalesce(pairs._new, rows[column])
         updated[name] = joined.select(*[new_value.alias(c) if c == column else rows[c] for c in rows.columns])
-        changed = distinct_rows(name, rows).join(pairs, F.col(column) == pairs._old)
+        changed = _once(name, rows.select(*{key, column}).join(pairs, F.col(column) == pairs._old))
         new_id = F.col("_new") if column == key else F.col(key)
         changes.append(changed.select(F.lit(name).alias("table_name"), new_id.alias("id"),
                                       F.lit(column).alias("column_name"),

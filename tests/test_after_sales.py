@@ -12,7 +12,8 @@ from stagedoor.operators.booking import LOG_ATTEMPT, LOG_SUCCESS
 from stagedoor.operators.ids import number_within
 from stagedoor.operators.merging import MERGE_DUPLICATE_CLIENTS_SQL
 from stagedoor.plans.audit import AUDIT_LOG_INTEGRITY_SQL, AUDIT_TRAIL_GAPS_SQL, audit_log_integrity
-from stagedoor.plans.pricing import TICKET_PRICE_HISTORY_SQL
+from stagedoor.plans.conflicts import CLASHING_TICKETS_SQL, HALL_PATH_DISAGREEMENT_SQL
+from stagedoor.plans.pricing import PRICE_CHANGE_EFFECT_SQL, TICKET_PRICE_HISTORY_SQL
 from stagedoor.plans.recommendations import TITLE_RECOMMENDATIONS_SQL, common_buyers
 from stagedoor.plans.waitlist import WAITLIST_OFFERS_SQL
 from tests.oracle import assert_same
@@ -22,7 +23,9 @@ from tests.seed_fixture import seed_rows, write_seed
 @pytest.mark.parametrize("name, sql", [
     ("ticket_price_history", TICKET_PRICE_HISTORY_SQL), ("title_recommendations", TITLE_RECOMMENDATIONS_SQL),
     ("waitlist_offers", WAITLIST_OFFERS_SQL), ("merge_duplicate_clients", MERGE_DUPLICATE_CLIENTS_SQL),
-    ("audit_log_integrity", AUDIT_LOG_INTEGRITY_SQL), ("audit_trail_gaps", AUDIT_TRAIL_GAPS_SQL)])
+    ("audit_log_integrity", AUDIT_LOG_INTEGRITY_SQL), ("audit_trail_gaps", AUDIT_TRAIL_GAPS_SQL),
+    ("price_change_effect", PRICE_CHANGE_EFFECT_SQL), ("clashing_tickets", CLASHING_TICKETS_SQL),
+    ("hall_path_disagreement", HALL_PATH_DISAGREEMENT_SQL.replace("{as_of}", "2025-06-01 00:00:00"))])
 def test_jobs_equal_sql(spark, sf001, name, sql):
     assert assert_same(getattr(jobs, name)(spark, sf001), sf001, sql) > 0
 
@@ -80,3 +83,12 @@ def test_log_neighbours_are_found_across_slices(spark, slice_rows):
     found = sorted(map(tuple, audit_log_integrity(spark.createDataFrame(rows + rows[:3], SCHEMAS["logs"]), slice_rows).collect()))
     assert found == [(60, "null_action"), (60, "null_time"), (70, "no_attempt"), (120, "time_goes_back"), (120, "unknown_action"),
                      (130, "no_attempt"), (160, "no_outcome")]
+
+
+def test_performances_clash_across_midnight_but_not_at_their_borders(spark, scratch_dir):
+    rows = seed_rows()
+    show = lambda i, day, start, end: (i, "Tide", dt.date(2030, 5, day), start, end, None, None, 0, 1)
+    rows["shows"] = [show(1, 1, 80_000, 3_600), show(2, 2, 3_599, 7_000), show(3, 2, 7_000, 9_000), show(4, 2, 8_000, 8_000), show(5, 3, 8_000, 9_000)]
+    rows["tickets"] = [(i, i, s, c) for i, (s, c) in enumerate([(1, 1), (2, 1), (2, 1), (3, 1), (4, 1), (5, 1), (1, 2), (3, 2), (3, 3), (4, 3), (1, None), (2, None)])]
+    rows["tickets"] += rows["tickets"][:1]
+    assert [tuple(r) for r in jobs.clashing_tickets(spark, write_seed(spark, scratch_dir, rows)).collect()] == [(1, 5, 2, 3)]

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from stagedoor import jobs
+from stagedoor.operators import integrity
 from stagedoor.operators.booking import id_lookup_failures
 from stagedoor.plans import reports
 from stagedoor.plans.demand import unique_requests
@@ -109,3 +110,11 @@ def test_large_tables_are_grouped_by_numbers_before_text(spark, sf0001, name):
         if "Aggregate(keys=[" in line:
             keys = line.split("keys=[", 1)[1].split("]", 1)[0]
             assert not ("collate" in keys.lower() and "client_id" in keys), line
+
+
+def test_copies_are_removed_from_findings_not_from_tables(spark, sf0001):
+    v = read_venue(spark, sf0001)
+    changes, _ = integrity.cascade_update(v, "seats", {1: 100_001})
+    for found, finding in ((integrity.orphan_foreign_keys(v), "LeftAnti"), (integrity.validate_columns(v), "Generate"), (changes, "HashJoin")):
+        text = plan_text(found, "simple")
+        assert "HashAggregate" in text[:text.rindex(finding)] and "HashAggregate" not in text[text.rindex(finding):]
