@@ -5,8 +5,10 @@ class, the class a word.  ``FREQUENT`` common words are classes of their own; al
 they end, and within a class a word has its share of all training words:
 (count + 0.1) / (class total + 0.1 * (distinct words + 1)), where the 1 stands for unseen words.
 
-Baum-Welch trains the states.  Each of its ``ROUNDS`` runs over every training text, and each
-partition's expected counts are summed up across all partitions.  The
+Baum-Welch trains the states.  The training texts are dealt to ``GROUPS``.  The expected counts of one group at a
+time are summed up across all partitions and replace what the group had before; the states then follow from
+the latest counts of all groups.  Each pass over all texts thus improves the states ``GROUPS`` times.  Until the last
+step, counts weigh less the older they are, since they come from worse states; in the end all texts weigh the same.  The
 scaled forward recursion gives a whole text's exact likelihood under the model.
 
 Word counts cover all training texts.  They are exchanged between ranges of documents
@@ -25,9 +27,14 @@ from pyspark.sql import functions as F
 
 from stagedoor.llm.ranges import RANGE_CHARS, Ranges
 from stagedoor.llm.tokens import Words, blocks, mix
+from stagedoor.session import ensure_checkpoint_dir
 
 STATES, FREQUENT, ENDINGS = 8, 4000, 2048
-ROUNDS = 17
+GROUPS = 16
+#: For each pass over the training texts, what a group's counts keep of their weight with every later group.
+KEPT = (0.5, 0.7, 0.8)
+#: Words that are trained on at a time.
+BATCH_WORDS = 200_000
 #: Texts are trained on in pieces of so many words.
 PIECE = 64
 ADDED = 0.1
@@ -126,29 +133,73 @@ def frequent_words(docs: DataFrame, text_col: str, most: int = FREQUENT) -> np.n
     return np.sort(counted.orderBy(F.desc("count"), "word").limit(most).toArrow()["word"].to_numpy().view(np.uint64))
 
 
+def _classed(docs: DataFrame, text_col: str, model: StateModel) -> DataFrame:
+    """The word classes of all texts, ends included, and the texts' lengths, packed by ``group``."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for part in parts:
+            for words in blocks(part.column(0), lower=True):
+                classes, lengths = _with_ends(sent.value.classes(words, words.hashes()), words, 0).astype("<u2"), words.counts + 1
+                dealt = (done + np.arange(words.rows)) % GROUPS
+                done += words.rows
+                home = np.repeat(dealt, lengths)
+                own = np.unique(dealt)
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([classes[home == g].tobytes() for g in own]),
+                                                  pa.array([lengths[dealt == g].astype("<i8").tobytes() for g in own])], ["group", "classes", "lengths"])
+
+    return docs.select(text_col).mapInArrow(batches, "group long, classes binary, lengths binary")
+
+
+def _expected_counts(held: DataFrame, model: StateModel) -> np.ndarray:
+    """Expected counts over all packed texts."""
+    sent = held.sparkSession.sparkContext.broadcast(model)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, classes, lengths = np.zeros(STATES + STATES ** 2 + sent.value.emit.size), [], []
+
+        def count() -> None:
+            nonlocal total
+            total = total + sent.value.expected(np.concatenate(classes).astype(np.int64), np.concatenate(lengths))
+            classes.clear()
+            lengths.clear()
+
+        for part in parts:
+            for own, sizes in zip(part.column(0), part.column(1)):
+                classes.append(np.frombuffer(own.as_py(), "<u2"))
+                lengths.append(np.frombuffer(sizes.as_py(), "<i8"))
+                if sum(map(len, classes)) >= BATCH_WORDS:
+                    count()
+        if classes:
+            count()
+        place = np.flatnonzero(total > 1e-9)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "count"])
+
+    summed = (held.select("classes", "lengths").mapInArrow(batches, "place long, count double")
+              .groupBy("place").agg(F.sum("count").alias("count")).toArrow())
+    counts = np.zeros(STATES + STATES ** 2 + model.emit.size)
+    counts[summed["place"].to_numpy()] = summed["count"].to_numpy()
+    return counts
+
+
 def train_states(docs: DataFrame, text_col: str = "text", seed: int = 5) -> StateModel:
     """Baum-Welch over all ``docs``."""
+    ensure_checkpoint_dir(docs.sparkSession)
     frequent = frequent_words(docs, text_col)
     even = np.full(STATES, 1 / STATES)
     random = np.random.default_rng(seed)
     emit = random.dirichlet(np.ones(1 + ENDINGS + len(frequent)), STATES).T + 1e-6
     model = StateModel(frequent, even, even, 0.5 * np.eye(STATES) + 0.5 / STATES, emit / emit.sum(axis=0))
-    for _ in range(ROUNDS):
-        sent = docs.sparkSession.sparkContext.broadcast(model)
-
-        def batches(parts: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            own, total = sent.value, 0
-            for part in parts:
-                for words in blocks(part.column(0), lower=True):
-                    total = total + own.expected(_with_ends(own.classes(words, words.hashes()), words, 0), words.counts + 1)
-            if isinstance(total, np.ndarray):
-                place = np.flatnonzero(total > 1e-9)
-                yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "count"])
-
-        summed = docs.select(text_col).mapInArrow(batches, "place long, count double").groupBy("place").agg(F.sum("count").alias("count")).toArrow()
-        counts = np.zeros(STATES + STATES ** 2 + model.emit.size)
-        counts[summed["place"].to_numpy()] = summed["count"].to_numpy()
-        model = model.updated(counts)
+    texts = _classed(docs, text_col, model).checkpoint()
+    latest, weight = np.zeros((GROUPS, STATES + STATES ** 2 + emit.size)), np.zeros(GROUPS)
+    for number, kept in enumerate(KEPT, 1):
+        for group in range(GROUPS):
+            weight *= kept
+            latest[group], weight[group] = _expected_counts(texts.where(F.col("group") == group), model), 1
+            if number * (group + 1) == len(KEPT) * GROUPS:
+                weight[:] = 1
+            model = model.updated(weight @ latest)
     return model
 
 
