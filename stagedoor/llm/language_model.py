@@ -173,8 +173,9 @@ def _expected_counts(held: DataFrame, model: StateModel) -> np.ndarray:
                     count()
         if classes:
             count()
-        place = np.flatnonzero(total > 1e-9)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], ["place", "count"])
+        place = np.flatnonzero(total > 1e-6)
+        short = total[place].astype(np.float32).astype(np.float64)  # compresses better when shuffled
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(short)], ["place", "count"])
 
     summed = (held.select("classes", "lengths").mapInArrow(batches, "place long, count double")
               .groupBy("place").agg(F.sum("count").alias("count")).toArrow())
