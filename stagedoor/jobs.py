@@ -743,6 +743,51 @@ def hall_path_disagreement(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
     return run(read_venue(spark, folder), as_of)
 
 
+def rebook_closed_hall(spark: SparkSession, folder: str, hall_id: int = 13, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Move the upcoming tickets of a closed hall to free seats of the same titles, refund the rest; write ``tickets.parquet`` to ``out``."""
+    from stagedoor.plans.rebooking import rebook_closed_hall as run
+    from stagedoor.sources.store import write_table
+    from stagedoor.sources.tables import table_path
+
+    out = _out(spark, out, "rebooked-tickets")
+    report, tickets = run(read_venue(spark, folder), read_table(spark, folder, "ticket_sales"), read_table(spark, folder, "row_prices"), hall_id, as_of)
+    write_table(tickets, table_path(out, "tickets"))
+    return report
+
+
+def erase_clients(spark: SparkSession, folder: str, listed: DataFrame | None = None, out: str | None = None) -> DataFrame:
+    """Erase the personal data of the clients in ``listed`` (``client_id``); write the three tables that held it to ``out``.
+
+    Without a list, a trial run erases every client whose id is divisible by 50.  Returns the erased rows.
+    """
+    from stagedoor.operators.erasure import PERSONAL, erase_clients as run
+    from stagedoor.sources.store import write_table
+    from stagedoor.sources.tables import table_path
+
+    out = _out(spark, out, "erased-clients")
+    tables = {name: read_table(spark, folder, name) for name in PERSONAL}
+    if listed is None:
+        listed = tables["patrons"].where("client_id % 50 = 0").select("client_id")
+    erased, cleaned = run(tables, listed)
+    for name, table in cleaned.items():
+        write_table(table, table_path(out, name))
+    return erased
+
+
+def lookup_suggestions(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
+    """Clients and performances that by-name requests without a match probably meant."""
+    from stagedoor.plans.suggestions import lookup_suggestions as run
+
+    return run(read_table(spark, folder, "booking_requests"), read_venue(spark, folder), max_edits)
+
+
+def sync_venue_tables(spark: SparkSession, folder: str, export_folder: str, out: str | None = None) -> DataFrame:
+    """Rows by which the export in ``export_folder`` differs from the stored copy in ``folder``; the updated copy goes to ``out``."""
+    from stagedoor.operators.syncing import sync_venue
+
+    return sync_venue(read_venue(spark, folder), read_venue(spark, export_folder), _out(spark, out, "synced-venue"))
+
+
 # ---------------------------------------------------------------- sketches and clusters
 
 def approx_distinct_buyers_per_title(spark: SparkSession, folder: str) -> DataFrame:
