@@ -788,6 +788,21 @@ def sync_venue_tables(spark: SparkSession, folder: str, export_folder: str, out:
     return sync_venue(read_venue(spark, folder), read_venue(spark, export_folder), _out(spark, out, "synced-venue"))
 
 
+def import_programme(spark: SparkSession, folder: str, lines: DataFrame, out: str | None = None, season: str = "programme") -> DataFrame:
+    """Add a programme given as text to the performances; the lasting store ``out`` takes them and the lines set aside."""
+    from stagedoor.operators.programme import import_programme as run
+    from stagedoor.sources.runs import RunStore
+
+    return run(lines, read_table(spark, folder, "shows"), RunStore(spark, _out(spark, out, "programme")), season)
+
+
+def exact_text_report_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of the reports that would fall apart if text were compared exactly."""
+    from stagedoor.plans.spellings import exact_text_report_changes as run
+
+    return run(read_venue(spark, folder))
+
+
 # ---------------------------------------------------------------- sketches and clusters
 
 def approx_distinct_buyers_per_title(spark: SparkSession, folder: str) -> DataFrame:
