@@ -360,6 +360,16 @@ def stream_bookings(spark: SparkSession, folder: str, out: str | None = None, so
     return booking_outcomes(spark, out)
 
 
+def compact_stream_tables(spark: SparkSession, folder: str, out: str | None = None, source: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Book the request feed as :func:`stream_bookings` does, then merge what its micro-batches stored; return the tickets sold."""
+    from stagedoor.streaming.bookings import merged_tickets
+
+    out = _out(spark, out, "booking-stream")
+    stream_bookings(spark, folder, out, source, max_files_per_trigger)
+    return merged_tickets(spark, out)
+
+
 # ---------------------------------------------------------------- data quality
 
 def double_booked_seats(spark: SparkSession, folder: str) -> DataFrame:
