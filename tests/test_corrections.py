@@ -78,6 +78,12 @@ def test_no_pair_of_near_texts_is_missed(spark, max_edits):
     assert found == {tuple(r) for r in every.collect()}
 
 
+def test_keys_of_near_texts_are_not_broadcast(spark, capsys):
+    frame = spark.createDataFrame([("mitamcor",), ("mitamkor",)], "text string")
+    near_texts(frame, frame, 2).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_accents_and_case_are_no_edits(spark):
     row = spark.createDataFrame([("ÉCOLE  Ñu éß",)], "t string").select(plain_text("t")).first()
     assert row[0] == "ecole  nu eß"
