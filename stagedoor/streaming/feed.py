@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stagedoor.functions.time import floor_time, shift_time
+from stagedoor.functions.time import slot_number, slot_start
 from stagedoor.operators.sessions import sessionize
-from stagedoor.sources.store import read_or_none, replace_partitions
+from stagedoor.sources.store import read_or_none, write_table
 
 TIME_COLUMNS = ("requested_at", "window_start", "window_end", "session_start", "session_end")
 FEED_COLUMNS = ["request_seq", "client_id", "show_id", "seat_id", "requested_at"]
@@ -29,10 +29,10 @@ FEED_COLUMNS = ["request_seq", "client_id", "show_id", "seat_id", "requested_at"
 def keep_new_requests(batch: DataFrame, batch_id: int, target: str) -> DataFrame | None:
     """Write the batch's first-seen requests to ``target``; return them, or None for an empty batch."""
     spark = batch.sparkSession
-    rows = batch.select(*FEED_COLUMNS).dropDuplicates(["request_seq"])
-    lowest = rows.agg(F.min("request_seq")).first()[0]
+    lowest = batch.agg(F.min("request_seq")).first()[0]
     if lowest is None:
         return None
+    rows = batch.select(*FEED_COLUMNS).dropDuplicates(["request_seq"])
     earlier = read_or_none(spark, target)
     if earlier is not None:
         seen = earlier.where((F.col("batch_id") < batch_id) & (F.col("request_seq") >= lowest)).select("request_seq")
@@ -42,11 +42,15 @@ def keep_new_requests(batch: DataFrame, batch_id: int, target: str) -> DataFrame
 
 
 def _write_batch(rows: DataFrame, batch_id: int, target: str) -> None:
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), target, ["batch_id"])
+    """Write ``rows``, which Spark has just shuffled into parts of a fair size, as the micro-batch's partition."""
+    write_table(rows, os.path.join(target, f"batch_id={batch_id}"), mode="overwrite")
 
 
 def newest(result: DataFrame, key: str) -> DataFrame:
     """The rows that the last micro-batch to write each ``key`` wrote for it."""
+    first, final = result.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first == final:
+        return result
     last = result.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
     return result.join(last, [key, "batch_id"], "left_semi")
 
@@ -69,22 +73,21 @@ class DedupFeed:
 
 
 def _slots(rows: DataFrame, seconds: int) -> DataFrame:
-    """Starts of the time slots that ``rows`` fall in; rows without a time have none."""
-    return rows.where("requested_at IS NOT NULL").select(floor_time("requested_at", seconds).alias("slot")).distinct()
+    """Numbers of the time slots that ``rows`` fall in; rows without a time have none."""
+    return rows.where("requested_at IS NOT NULL").select(slot_number("requested_at", seconds).alias("slot")).distinct()
 
 
-def _moved(slots: DataFrame, seconds: int, steps: range) -> DataFrame:
+def _moved(slots: DataFrame, steps: range) -> DataFrame:
     """Slots that lie ``steps`` slots after one of the given."""
-    moved = F.array(*[shift_time("slot", k * seconds) for k in steps])
-    return slots.select(F.explode(moved).alias("slot")).distinct()
+    return slots.select(F.explode(F.array(*[F.col("slot") + k for k in steps])).alias("slot")).distinct()
 
 
 def requests_in(feed: str, slots: DataFrame, seconds: int) -> DataFrame:
     """Stored requests of the given slots; files of other times are skipped by their statistics."""
-    span = slots.agg(F.min("slot"), shift_time(F.max("slot"), seconds)).first()
+    span = slots.agg(slot_start(F.min("slot"), seconds), slot_start(F.max("slot") + 1, seconds)).first()
     low, high = (F.lit(None if t is None else str(t)).cast("timestamp_ntz") for t in span)
     near = slots.sparkSession.read.parquet(feed).where((F.col("requested_at") >= low) & (F.col("requested_at") < high))
-    return near.withColumn("slot", floor_time("requested_at", seconds)).join(slots, "slot", "left_semi")
+    return near.withColumn("slot", slot_number("requested_at", seconds)).join(slots, "slot", "left_semi")
 
 
 class HourlyCounts:
@@ -101,11 +104,10 @@ class HourlyCounts:
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
-    """window_start, window_end, requests, clients per whole hour of requested_at."""
-    start = floor_time("requested_at", 3600)
-    return (rows.dropDuplicates(["request_seq"]).groupBy(start.alias("window_start"))
+    """window_start, window_end, requests, clients per whole hour of requested_at; ``rows`` holds each request once."""
+    return (rows.groupBy(slot_number("requested_at", 3600).alias("_hour"))
             .agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("client_id").alias("clients"))
-            .select("window_start", shift_time("window_start", 3600).alias("window_end"), "requests", "clients"))
+            .select(slot_start("_hour", 3600).alias("window_start"), slot_start(F.col("_hour") + 1, 3600).alias("window_end"), "requests", "clients"))
 
 
 WINDOW_SECONDS = 3600
@@ -113,19 +115,16 @@ SLIDE_SECONDS = 900
 
 
 def sliding_demand(rows: DataFrame) -> DataFrame:
-    """show_id, window_start, requests over one-hour windows starting every 15 minutes.
+    """show_id, slot, requests over one-hour windows starting every 15 minutes; ``slot`` numbers the window's first quarter hour.
 
-    Requests are first counted per performance and quarter hour; each quarter
-    hour then adds its count to the four windows that contain it, so only the
-    per-slot counts are spread and shuffled, not the requests.
+    ``rows`` holds each request once.  Requests are first counted per performance and
+    quarter hour.  These counts, few for any one performance, are then gathered by
+    performance, where each adds to the four windows that contain it.
     """
-    offsets = F.sequence(F.lit(0), F.lit(WINDOW_SECONDS // SLIDE_SECONDS - 1))
-    slots = (rows.dropDuplicates(["request_seq"])
-             .groupBy("show_id", floor_time("requested_at", SLIDE_SECONDS).alias("_slot"))
-             .agg(F.count(F.lit(1)).alias("_n")))
-    spread = slots.select("show_id", "_n", "_slot", F.explode(offsets).alias("_k")).select(
-        "show_id", "_n", shift_time("_slot", -F.col("_k") * SLIDE_SECONDS).alias("window_start"))
-    return spread.groupBy("show_id", "window_start").agg(F.sum("_n").cast("bigint").alias("requests"))
+    slots = (rows.groupBy("show_id", slot_number("requested_at", SLIDE_SECONDS).alias("_slot"))
+             .agg(F.count(F.lit(1)).alias("_n")).repartition("show_id"))
+    offsets = F.array(*[F.col("_slot") - k for k in range(WINDOW_SECONDS // SLIDE_SECONDS)])
+    return slots.select("show_id", "_n", F.explode(offsets).alias("slot")).groupBy("show_id", "slot").agg(F.sum("_n").alias("requests"))
 
 
 class SlidingDemand:
@@ -140,11 +139,11 @@ class SlidingDemand:
         if fresh is None:
             return
         slots = WINDOW_SECONDS // SLIDE_SECONDS
-        windows = _moved(_slots(fresh, SLIDE_SECONDS), SLIDE_SECONDS, range(1 - slots, 1))
-        counted = sliding_demand(requests_in(self.feed, _moved(windows, SLIDE_SECONDS, range(slots)), SLIDE_SECONDS))
+        windows = _moved(_slots(fresh, SLIDE_SECONDS), range(1 - slots, 1))
+        counted = sliding_demand(requests_in(self.feed, _moved(windows, range(slots)), SLIDE_SECONDS))
         # The outer slots also count towards windows that lack some of their requests here.
-        whole = counted.join(windows.withColumnRenamed("slot", "window_start"), "window_start", "left_semi")
-        _write_batch(whole, batch_id, self.result)
+        whole = counted.join(windows, "slot", "left_semi")
+        _write_batch(whole.select("show_id", slot_start("slot", SLIDE_SECONDS).alias("window_start"), "requests"), batch_id, self.result)
 
 
 class ClientSessions:

@@ -51,3 +51,11 @@ def test_late_request_rewrites_only_its_own_hour(spark, scratch_dir):
     assert [r.requests for r in written.where("batch_id = 1").collect()] == [2]
     result = feed.read_result(spark, handler.result, ["window_start", "requests", "clients"], "window_start")
     assert sorted((r.window_start.hour, r.requests, r.clients) for r in result.collect()) == [(10, 2, 2), (11, 1, 1)]
+
+
+def test_sliding_counts_shuffle_counts_not_windows(spark, sf0001, capsys):
+    requests = jobs.read_table(spark, sf0001, "ticket_requests")
+    feed.sliding_demand(requests).explain()
+    plan = capsys.readouterr().out
+    # Once by performance and quarter hour, once by performance; the four windows are added up in place.
+    assert plan.count("Exchange hashpartitioning") == 2
