@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stagedoor.functions.time import slot_number, slot_start
-from stagedoor.operators.sessions import sessionize
+from stagedoor.operators.sessions import sessions_of
 from stagedoor.sources.store import read_or_none, write_table
 
 TIME_COLUMNS = ("requested_at", "window_start", "window_end", "session_start", "session_end")
@@ -158,8 +158,9 @@ class ClientSessions:
         fresh = keep_new_requests(batch.where("client_id IS NOT NULL"), batch_id, self.feed)
         if fresh is None:
             return
-        theirs = batch.sparkSession.read.parquet(self.feed).join(fresh.select("client_id").distinct(), "client_id", "left_semi")
-        _write_batch(sessionize(theirs, self.gap), batch_id, self.result)
+        others = batch.sparkSession.read.parquet(self.feed).where(F.col("batch_id") != batch_id)
+        theirs = fresh.unionByName(others.join(fresh.select("client_id").distinct(), "client_id", "left_semi"))
+        _write_batch(sessions_of(theirs, self.gap), batch_id, self.result)
 
 
 def run_feed_stream(spark: SparkSession, source: DataFrame, handler, out: str, available_now: bool = True) -> None:

@@ -27,3 +27,9 @@ def test_session_edges(spark):
         (7, ts(2, 0, 45), ts(2, 1, 14, 59), 2, 2),
         (8, ts(3, 9, 0), ts(3, 9, 0), 1, 1),
     ]
+
+
+def test_cutting_sessions_does_not_shuffle_requests_piece_by_piece(spark, capsys):
+    sessionize(spark.createDataFrame([], SCHEMAS["ticket_requests"])).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("_local" in line for line in shuffles)
