@@ -20,6 +20,10 @@ from stagedoor.sources.store import record_last_ids, write_table
 from stagedoor.sources.tables import read_table
 
 
+#: Rows of a table that one task compares; larger tables get more tasks, not larger ones.
+ROWS_PER_TASK = 200_000
+
+
 def judge_rows(name: str, raw: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of table ``name`` with the first reason to reject them, or null.
 
@@ -30,7 +34,7 @@ def judge_rows(name: str, raw: DataFrame, parents: dict[str, DataFrame]) -> Data
     ``<column>_no_parent`` when a referenced parent was not loaded.
     """
     key = PRIMARY_KEY[name]
-    rows = raw.repartition(key).distinct()
+    rows = raw.repartition(raw.count() // ROWS_PER_TASK + 1, key).distinct()
     clashing = (rows.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
                 .where(F.col("_versions") > 1).select(key, F.lit(True).alias("_clash")))
     judged = rows.join(clashing, key, "left")

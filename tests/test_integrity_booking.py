@@ -2,6 +2,7 @@ import pytest
 
 from stagedoor import jobs
 from stagedoor.operators import booking, integrity
+from stagedoor.sources import load
 from tests.oracle import assert_same
 
 CASES = [
@@ -22,3 +23,10 @@ CASES = [
 def test_job_matches_sql(spark, sf001, name, sql):
     df = getattr(jobs, name)(spark, sf001)
     assert assert_same(df, sf001, sql) > 0
+
+
+def test_larger_tables_are_judged_by_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(load, "ROWS_PER_TASK", 10)
+    halls = spark.range(100).selectExpr("id AS hall_id", "'Hall' AS hall_name")
+    load.judge_rows("halls", halls, {}).explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
