@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
 
 from stagedoor import jobs
-from stagedoor.model import SCHEMAS
+from stagedoor.model import SCHEMAS, Venue
 from stagedoor.operators.booking import LOG_ATTEMPT, LOG_SUCCESS
 from stagedoor.operators.ids import number_within
 from stagedoor.operators.merging import MERGE_DUPLICATE_CLIENTS_SQL
@@ -15,7 +16,7 @@ from stagedoor.plans.audit import AUDIT_LOG_INTEGRITY_SQL, AUDIT_TRAIL_GAPS_SQL,
 from stagedoor.plans.conflicts import CLASHING_TICKETS_SQL, HALL_PATH_DISAGREEMENT_SQL
 from stagedoor.plans.pricing import PRICE_CHANGE_EFFECT_SQL, TICKET_PRICE_HISTORY_SQL
 from stagedoor.plans.recommendations import TITLE_RECOMMENDATIONS_SQL, common_buyers
-from stagedoor.plans.waitlist import WAITLIST_OFFERS_SQL
+from stagedoor.plans.waitlist import WAITLIST_OFFERS_SQL, waitlist_offers
 from tests.oracle import assert_same
 from tests.seed_fixture import seed_rows, write_seed
 
@@ -58,6 +59,31 @@ def test_large_groups_are_numbered_across_tasks(spark):
         assert [n for _, n in own] == list(range(1, len(own) + 1))
 
 
+def test_a_large_group_is_joined_in_parts(spark, capsys):
+    rows = spark.createDataFrame([(1, i) for i in range(40)] + [(2, 7), (None, 8)], "show_id long, request_seq long")
+    numbered = number_within(rows, "show_id", "request_seq", "n")
+    numbered.explain()
+    assert re.search(r"Exchange hashpartitioning\(_part#\w+, show_id", capsys.readouterr().out)
+    assert {tuple(r) for r in numbered.collect()} == {(1, i, i + 1) for i in range(40)} | {(2, 7, 1)}  # a row without a group has no number
+
+
+def test_waiting_requests_get_free_seats_without_another_shuffle(spark, capsys):
+    frame = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])
+    shows = [(s, "T", None, 0, 0, None, None, 0, hall) for s, hall in [(1, 1), (2, 1), (2, 1), (3, 2), (4, 3)]]  # one performance is listed twice
+    seats = [(12, 3, 1, 1), (10, 1, 1, 1), (11, 2, 1, 1), (None, 4, 1, 2), (20, 1, 1, 2)]
+    v = Venue(frame("halls", []), frame("seat_rows", []), frame("seats", seats), frame("shows", shows), frame("patrons", []), frame("tickets", [(1, 10, 1, 5), (1, 10, 1, 5)]))
+    outcomes = [(1, 5, 1, 11, "accepted", None), (2, 5, 1, 12, "rejected", "seat_not_found")]
+    outcomes += [(10 * show + n, None if n == 1 else 5, show, 10, "rejected", "seat_occupied") for show in (1, 2, 3, 4, 9) for n in (3, 1, 2)]
+    offers = waitlist_offers(v, spark.createDataFrame(outcomes, "request_seq long, client_id long, show_id long, seat_id long, status string, reason string"))
+    offers.explain()
+    found = {}
+    for r in offers.orderBy("request_seq").collect():
+        assert (r.wait_rank, r.client_id) == (r.request_seq % 10, None if r.request_seq % 10 == 1 else 5)
+        found.setdefault(r.show_id, []).append(r.offered_seat_id)
+    assert found == {1: [12, None, None], 2: [10, 10, 11], 3: [None, 20, None], 4: [None] * 3, 9: [None] * 3}
+    assert "wait_rank" not in "".join(line for line in capsys.readouterr().out.splitlines() if "Exchange" in line)
+
+
 def test_merged_clients_leave_no_duplicates(spark, scratch_dir):
     rows = seed_rows()
     rows["patrons"] += [(9, "ANA", "Réed", 40, "ana@reef.test"), (9, "ANA", "Réed", 40, "ana@reef.test"), (10, "Ana", "Reed", 1, None), (11, "Ana ", "Reed", 1, "ana@reef.test")]
