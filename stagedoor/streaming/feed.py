stream_show_demand_sliding: sum each window in place instead of gathering all windows

Symptom: stream_show_demand_sliding needs so much memory per task that it spills on large feeds.
Evidence: each count was copied into its four windows, all windows of a task were held in one hash table (554 MB in one task), and then all were shuffled and sorted again to drop those not asked for.
Fix: counts are sorted by performance and time, and each window is summed from the neighbouring quarter hours when it is written. The wanted time slots, at most 35,040 a year, are broadcast, so neither requests nor windows are shuffled to find them. The hourly counts find their requests in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 617 s, shuffle 2.62 -> 2.00 GB, spill 1.54 -> 0.00 GB, read 3.43 -> 3.42 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 1547 -> 537 MB; at 6 GB of input CPU 4644 -> 2998 s, shuffle 15.93 -> 12.09 GB, spill 9.52 -> 0.00 GB, read 20.66 -> 20.62 GB, longest task 71 -> 32 s, peak JVM execution memory of a task 4634 -> 805 MB; with hot keys, at 1 GB of input CPU 945 -> 613 s, shuffle 2.48 -> 1.88 GB, spill 1.29 -> 0.00 GB, read 3.24 -> 3.23 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 1547 -> 537 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,7 +87,16 @@ def requests_in(feed: str, slots: DataFrame, seconds: int) -> DataFrame:
     span = slots.agg(slot_start(F.min("slot"), seconds), slot_start(F.max("slot") + 1, seconds)).first()
     low, high = (F.lit(None if t is None else str(t)).cast("timestamp_ntz") for t in span)
     near = slots.sparkSession.read.parquet(feed).where((F.col("requested_at") >= low) & (F.col("requested_at") < high))
-    return near.withColumn("slot", slot_number("requested_at", seconds)).join(slots, "slot", "left_semi")
+    return in_slots(near.withColumn("slot", slot_number("requested_at", seconds)), slots)
+
+
+def in_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """``rows`` of the given slots.
+
+    However many requests there are, a year has no more than 35,040 quarter hours, so the
+    slots are broadcast and the rows stay where they are.
+    """
+    return rows.join(F.broadcast(slots), "slot", "left_semi")
 
 
 class HourlyCounts:
@@ -118,13 +127,18 @@ def sliding_demand(rows: DataFrame) -> DataFrame:
     """show_id, slot, requests over one-hour windows starting every 15 minutes; ``slot`` numbers the window's first quarter hour.
 
     ``rows`` holds each request once.  Requests are first counted per performance and
-    quarter hour.  These counts, few for any one performance, are then gathered by
-    performance, where each adds to the four windows that contain it.
+    quarter hour.  These counts, few for any one performance, are sorted by performance and
+    time.  Each window is then summed up at its first quarter hour that has requests, so that
+    a task holds the counts of one performance and never all of its windows.
     """
-    slots = (rows.groupBy("show_id", slot_number("requested_at", SLIDE_SECONDS).alias("_slot"))
-             .agg(F.count(F.lit(1)).alias("_n")).repartition("show_id"))
-    offsets = F.array(*[F.col("_slot") - k for k in range(WINDOW_SECONDS // SLIDE_SECONDS)])
-    return slots.select("show_id", "_n", F.explode(offsets).alias("slot")).groupBy("show_id", "slot").agg(F.sum("_n").alias("requests"))
+    slots = rows.groupBy("show_id", slot_number("requested_at", SLIDE_SECONDS).alias("_slot")).agg(F.count(F.lit(1)).alias("_n"))
+    in_order = Window.partitionBy("show_id").orderBy("_slot")
+    steps = WINDOW_SECONDS // SLIDE_SECONDS
+    sums = F.array(*[F.sum("_n").over(in_order.rangeBetween(0, k)) for k in range(steps)])
+    return (slots.select("show_id", "_slot", F.lag("_slot").over(in_order).alias("_previous"), sums.alias("_sums"))
+            .select("show_id", "_slot", "_previous", F.posexplode("_sums").alias("_k", "requests"))
+            .withColumn("slot", F.col("_slot") + F.col("_k") - (steps - 1))
+            .where("_previous IS NULL OR slot > _previous").select("show_id", "slot", "requests"))
 
 
 class SlidingDemand:
@@ -142,7 +156,7 @@ class SlidingDemand:
         windows = _moved(_slots(fresh, SLIDE_SECONDS), range(1 - slots, 1))
         counted = sliding_demand(requests_in(self.feed, _moved(windows, range(slots)), SLIDE_SECONDS))
         # The outer slots also count towards windows that lack some of their requests here.
-        whole = counted.join(windows, "slot", "left_semi")
+        whole = in_slots(counted, windows)
         _write_batch(whole.select("show_id", slot_start("slot", SLIDE_SECONDS).alias("window_start"), "requests"), batch_id, self.result)
 
 

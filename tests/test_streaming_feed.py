@@ -1,5 +1,7 @@
+import datetime as dt
 import os
 import shutil
+from collections import Counter
 
 import pytest
 
@@ -59,3 +61,16 @@ def test_sliding_counts_shuffle_counts_not_windows(spark, sf0001, capsys):
     plan = capsys.readouterr().out
     # Once by performance and quarter hour, once by performance; the four windows are added up in place.
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_no_task_gathers_all_windows_of_its_performances(spark, capsys):
+    quarters = [(1, 0), (1, 0), (1, 1), (1, 5), (1, 8), (2, -2), (2, 40), (None, 3), (None, 6), (3, None)]
+    at = lambda q: None if q is None else dt.datetime(2025, 3, 1) + dt.timedelta(minutes=15 * q, seconds=7)
+    rows = spark.createDataFrame([(show, at(q)) for show, q in quarters], "show_id long, requested_at timestamp_ntz")
+    found = feed.sliding_demand(rows.where("requested_at IS NOT NULL"))
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out.partition("Generate")[0]  # windows are complete as soon as they are listed
+    first = (dt.date(2025, 3, 1) - dt.date(1970, 1, 1)).days * 96
+    expected = Counter((show, first + q - k) for show, q in quarters if q is not None for k in range(4))
+    assert Counter({(r.show_id, r.slot): r.requests for r in found.collect()}) == expected
+    assert found.count() == len(expected)
